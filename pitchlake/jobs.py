@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.cleaning import clean_int
-from pitchlake.plans import analysis, features, staging, warehouse
+from pitchlake.plans import analysis, feeds, features, odds, staging, warehouse, weather
+from pitchlake.sources import feeds as feed_source
 from pitchlake.schemas import FACT_REPORT_COLUMNS
 from pitchlake.sources.tables import read_table
 
@@ -240,3 +241,90 @@ def orphan_catchers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.player_name_conflicts(read_table(spark, data_dir, "player_names"))
+
+
+# ---- game feeds ----------------------------------------------------------
+
+def _game_ids(raw: DataFrame) -> DataFrame:
+    """Ids of the game table: every loadable staged game."""
+    return staging.passing_rows(raw).select(clean_int("game_pk").alias("game_id")).distinct()
+
+
+def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_source.parse_game_feeds(read_table(spark, data_dir, "game_feeds"), _game_ids(_raw(spark, data_dir)))
+
+
+def parse_game_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_source.feed_summary(_docs(spark, data_dir))
+
+
+def extract_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.extract_players(_docs(spark, data_dir))
+
+
+def extract_stadiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.extract_stadiums(_docs(spark, data_dir))
+
+
+def extract_stadium_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.extract_stadium_seasons(_docs(spark, data_dir))
+
+
+def extract_feed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.extract_feed_weather(_docs(spark, data_dir))
+
+
+def games_missing_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    readable = feed_source.readable_feeds(read_table(spark, data_dir, "game_feeds"))
+    return feeds.games_missing_feeds(_game_ids(_raw(spark, data_dir)), readable)
+
+
+# ---- weather -------------------------------------------------------------
+
+def stadium_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _warehouse(spark, data_dir, zones=True)
+    return weather.stadium_locations(ws.team, read_table(spark, data_dir, "stadium_sites"))
+
+
+def team_site_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _warehouse(spark, data_dir)
+    return weather.team_site_mismatch(ws.team_ids, read_table(spark, data_dir, "stadium_sites"))
+
+
+def station_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.station_candidates(
+        read_table(spark, data_dir, "stadium_sites"), read_table(spark, data_dir, "weather_stations")
+    )
+
+
+def covered_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.covered_stations(read_table(spark, data_dir, "weather_stations"))
+
+
+def nearest_weather_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _warehouse(spark, data_dir, zones=True)
+    return weather.nearest_weather_station(
+        ws.team, read_table(spark, data_dir, "stadium_sites"), read_table(spark, data_dir, "weather_stations")
+    )
+
+
+def morning_first_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.morning_first_observation(read_table(spark, data_dir, "station_hours"))
+
+
+def game_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _warehouse(spark, data_dir, zones=True)
+    stations = weather.nearest_weather_station(
+        ws.team, read_table(spark, data_dir, "stadium_sites"), read_table(spark, data_dir, "weather_stations")
+    )
+    return weather.game_weather(ws.game, stations, read_table(spark, data_dir, "station_hours"))
+
+
+# ---- odds ----------------------------------------------------------------
+
+def consolidate_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.consolidate_odds(read_table(spark, data_dir, "odds_lines"))
+
+
+def odds_files_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.odds_files_by_name(read_table(spark, data_dir, "odds_lines"))
