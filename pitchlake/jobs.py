@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pitchlake.functions.cleaning import clean_int
 from pitchlake.plans import analysis, feeds, features, odds, staging, warehouse, weather
 from pitchlake.sources import feeds as feed_source
+from pitchlake.sources import landing
+from pitchlake.sources.workspace import fresh_dir
 from pitchlake.schemas import FACT_REPORT_COLUMNS
 from pitchlake.sources.tables import read_table
 
@@ -111,7 +113,23 @@ def flag_valid_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.star_schema_violations(_warehouse(spark, data_dir, zones=True, names=True))
+    ws = _warehouse(spark, data_dir, zones=True, names=True)
+    return warehouse.star_schema_violations(ws.game_typed, ws.fact, ws.team, ws.pitcher, ws.batter, ws.dimensions)
+
+
+def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the whole star schema (to a new folder under the shared checkpoint folder by default).
+
+    Returns rows per written table and any failed check.
+    """
+    target = out_dir or fresh_dir(spark, "star-schema")
+    return warehouse.write_star_schema(_warehouse(spark, data_dir, zones=True, names=True), target)
+
+
+def backfill_daily_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the backfill range of staging as one headed CSV file per day."""
+    target = out_dir or fresh_dir(spark, "daily-files")
+    return landing.write_daily_csv(_raw(spark, data_dir), target, BACKFILL_AFTER, BACKFILL_THROUGH)
 
 
 # ---- features ------------------------------------------------------------

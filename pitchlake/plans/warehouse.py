@@ -22,6 +22,7 @@ from pitchlake.functions.cleaning import (
     clean_int,
     encode_category,
     missing_to_null,
+    nan_to_null,
     parse_iso_date,
 )
 from pitchlake.operators import quality
@@ -179,19 +180,21 @@ def flag_valid_games(game: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def star_schema_violations(ws: "Warehouse") -> DataFrame:
-    """NOT NULL, unique and foreign-key checks over the built star schema; a clean schema gives no rows."""
-    game = ws.game_typed
-    fact = ws.fact
-    dims = ws.dimensions
+def star_schema_violations(
+    game: DataFrame, fact: DataFrame, team: DataFrame, pitcher: DataFrame, batter: DataFrame, dims: DataFrame
+) -> DataFrame:
+    """NOT NULL, unique and foreign-key checks over the built star schema; a clean schema gives no rows.
+
+    `game` carries game_type_id; `dims` is the (dimension, id, value) table.
+    """
     checks = [
         quality.check_not_null(game, "game", GAME_REQUIRED),
         quality.check_not_null(fact, "pitch", FACT_REQUIRED),
         quality.check_unique(game, "game", ["game_id"]),
-        quality.check_unique(ws.team, "team", ["team_id"]),
-        quality.check_unique(ws.team, "team", ["abbrev"]),
-        quality.check_unique(ws.pitcher, "pitcher", ["pitcher_id"]),
-        quality.check_unique(ws.batter, "batter", ["batter_id"]),
+        quality.check_unique(team, "team", ["team_id"]),
+        quality.check_unique(team, "team", ["abbrev"]),
+        quality.check_unique(pitcher, "pitcher", ["pitcher_id"]),
+        quality.check_unique(batter, "batter", ["batter_id"]),
         quality.check_unique(fact, "pitch", list(FACT_KEY)),
     ]
     for dim, _ in CODE_DIMENSIONS:
@@ -200,14 +203,14 @@ def star_schema_violations(ws: "Warehouse") -> DataFrame:
         checks.append(quality.check_unique(d, dim, ["value"]))
     checks += [
         quality.check_foreign_key(fact, "pitch", "game_id", game, "game_id"),
-        quality.check_foreign_key(fact, "pitch", "pitcher_id", ws.pitcher, "pitcher_id"),
-        quality.check_foreign_key(fact, "pitch", "batter_id", ws.batter, "batter_id"),
+        quality.check_foreign_key(fact, "pitch", "pitcher_id", pitcher, "pitcher_id"),
+        quality.check_foreign_key(fact, "pitch", "batter_id", batter, "batter_id"),
     ]
     for fact_col, dim in FACT_DICTIONARIES.items():
         checks.append(quality.check_foreign_key(fact, "pitch", fact_col, dims.where(F.col("dimension") == dim), "id"))
     checks += [
-        quality.check_foreign_key(game, "game", "home_team_id", ws.team, "team_id"),
-        quality.check_foreign_key(game, "game", "away_team_id", ws.team, "team_id"),
+        quality.check_foreign_key(game, "game", "home_team_id", team, "team_id"),
+        quality.check_foreign_key(game, "game", "away_team_id", team, "team_id"),
         quality.check_foreign_key(game, "game", "game_type_id", dims.where(F.col("dimension") == "game_type"), "id"),
     ]
     return quality.union_checks(fact.sparkSession, checks)
@@ -272,3 +275,62 @@ class Warehouse:
         if self.player_names is None:
             raise ValueError("the batter table needs the player_names table")
         return build_batter(self.fact, self.player_names)
+
+
+def merge_pitch_fact(stored: DataFrame, batch_raw: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """Stored fact rows unchanged plus the batch's pitches whose key is not stored.
+
+    The batch is built with the same dictionaries, then anti-joined on the
+    pitch key; merging the same batch twice adds nothing.
+    """
+    new = build_pitch_fact(batch_raw, dimensions)
+    fresh = new.join(stored.select(*FACT_KEY), list(FACT_KEY), "left_anti")
+    return stored.select(*FACT_COLUMNS).unionByName(fresh.select(*FACT_COLUMNS))
+
+
+# Measures once read from staging without the missing-value guard.
+NAN_PATCHED_MEASURES = ("release_spin_rate", "spin_axis", "release_extension")
+
+
+def repair_nan_measures(fact: DataFrame, columns=NAN_PATCHED_MEASURES) -> DataFrame:
+    """The same rows with floating NaN in the given measures set to NULL; row count unchanged."""
+    return fact.withColumns({c: nan_to_null(c) for c in columns})
+
+
+def write_star_schema(ws: Warehouse, out_dir: str) -> DataFrame:
+    """Write dictionaries, team, pitcher, batter, game (with is_valid and game_type_id) and the fact.
+
+    Each table goes to `out_dir/<table>`; the fact is written last, after its
+    key and foreign keys were checked. Returns (table_name, rows) per table
+    plus any violations found (table_name, check_name, column_name, violations).
+    """
+    spark = ws.raw.sparkSession
+    written: dict[str, str] = {}
+
+    def put(name: str, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        written[name] = f"{out_dir}/{name}"
+
+    for dim, _ in CODE_DIMENSIONS:
+        label = "code" if dim == "pitch_type" else "description"
+        put(dim, ws.dictionary(dim).select(F.col("id").alias(f"{dim}_id"), F.col("value").alias(label)))
+    put("team", ws.team)
+    put("pitcher", ws.pitcher)
+    put("pitch", ws.fact)
+    fact = spark.read.parquet(written["pitch"])
+    put("batter", build_batter(fact, ws.player_names))
+    valid = flag_valid_games(ws.game, fact)
+    put("game", ws.game_typed.join(valid, "game_id", "left").select(
+        "game_id", "game_date", "home_team_id", "away_team_id", "is_valid", "game_type_id"
+    ))
+    violations = star_schema_violations(
+        spark.read.parquet(written["game"]), fact, spark.read.parquet(written["team"]),
+        spark.read.parquet(written["pitcher"]), spark.read.parquet(written["batter"]), ws.dimensions,
+    )
+    summary = None
+    for n, p in written.items():
+        part = spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+        summary = part if summary is None else summary.unionByName(part)
+    return summary.join(violations, "table_name", "left").select(
+        "table_name", "rows", "check_name", "column_name", "violations"
+    )
