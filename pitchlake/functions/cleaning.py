@@ -42,7 +42,8 @@ def clean_int(c: str | Column) -> Column:
     """Staging text to int through a decimal, rounding half away from zero.
 
     '123.0' gives 123, '2.5' gives 3 and '-2.5' gives -3. NULL, 'NaN' and
-    unreadable text give NULL.
+    unreadable text give NULL. A single decimal cast is used on purpose: a
+    failed direct integer cast of '123.0' costs far more than the decimal.
     """
     return F.round(missing_to_null(c).try_cast("decimal(38,9)")).try_cast("int")
 

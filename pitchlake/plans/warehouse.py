@@ -5,9 +5,11 @@ repeated pitch keys (days loaded twice) keep one whole copy; categories are
 encoded with fixed code tables and looked up in dictionaries numbered in
 value order, so ids are reproducible whatever order the days arrived in.
 
-Small dimension tables are materialised to the shared checkpoint folder and
-broadcast only after their row count is checked; above the bound, joins fall
-back to shuffle joins chosen by adaptive execution.
+Dictionaries and the team table are small by nature (tens of codes), but
+their size comes from the data, so they are not hinted: adaptive execution
+measures them once their stage has run and broadcasts them only below
+`spark.sql.adaptive.autoBroadcastJoinThreshold`, falling back to a shuffle
+join above it. A stored star schema reads them back instead of rebuilding them.
 """
 
 from __future__ import annotations
@@ -26,13 +28,7 @@ from pitchlake.functions.cleaning import (
     parse_iso_date,
 )
 from pitchlake.operators import quality
-from pitchlake.operators.relational import (
-    any_per_key,
-    assign_surrogate_keys,
-    broadcast_within,
-    first_per_key,
-    materialize,
-)
+from pitchlake.operators.relational import any_per_key, assign_surrogate_keys, first_per_key
 from pitchlake.plans.staging import passing_rows
 from pitchlake.schemas import (
     CODE_DIMENSIONS,
@@ -46,10 +42,6 @@ from pitchlake.schemas import (
     TIME_ZONE_CODES,
 )
 
-# Largest dimension that is broadcast to every task; bigger ones are shuffle-joined.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
 def build_code_dimensions(raw: DataFrame) -> DataFrame:
     """(dimension, id, value) for the four code dictionaries, ids 1.. in ascending value order.
 
@@ -219,9 +211,8 @@ def star_schema_violations(
 class Warehouse:
     """Builds the star schema from staging once per job and shares its parts.
 
-    Dictionaries and the team table are small and are materialised, then
-    broadcast when within MAX_BROADCAST_ROWS; the fact and games stay lazy
-    plans so each query prunes the columns it needs.
+    Every part is a lazy plan, so each query prunes the columns it needs and
+    Spark reuses the exchanges that several parts share.
     """
 
     def __init__(self, raw: DataFrame, team_zones: DataFrame | None = None, player_names: DataFrame | None = None):
@@ -231,7 +222,7 @@ class Warehouse:
 
     @cached_property
     def dimensions(self) -> DataFrame:
-        return broadcast_within(materialize(build_code_dimensions(self.raw)), MAX_BROADCAST_ROWS)
+        return build_code_dimensions(self.raw)
 
     def dictionary(self, name: str) -> DataFrame:
         return self.dimensions.where(F.col("dimension") == name).select("id", "value")
@@ -240,7 +231,7 @@ class Warehouse:
     def team(self) -> DataFrame:
         if self.team_zones is None:
             raise ValueError("the team table needs the team_zones table")
-        return broadcast_within(materialize(build_team(self.raw, self.team_zones)), MAX_BROADCAST_ROWS)
+        return build_team(self.raw, self.team_zones)
 
     @cached_property
     def team_ids(self) -> DataFrame:
@@ -248,7 +239,7 @@ class Warehouse:
         if self.team_zones is not None:
             return self.team.select("team_id", "abbrev")
         codes = self.raw.select(F.explode(F.array("home_team", "away_team")).alias("abbrev"))
-        return broadcast_within(materialize(assign_surrogate_keys(codes, "abbrev", "team_id")), MAX_BROADCAST_ROWS)
+        return assign_surrogate_keys(codes, "abbrev", "team_id")
 
     @cached_property
     def pitcher(self) -> DataFrame:
