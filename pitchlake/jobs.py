@@ -18,6 +18,7 @@ from pitchlake.plans import analysis, feeds, features, odds, staging, warehouse,
 from pitchlake.sources import feeds as feed_source
 from pitchlake.sources import landing
 from pitchlake.sources.workspace import fresh_dir
+from pitchlake.operators.relational import materialize
 from pitchlake.schemas import FACT_REPORT_COLUMNS
 from pitchlake.sources.tables import read_table
 
@@ -113,8 +114,18 @@ def flag_valid_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks of a freshly built star schema.
+
+    Each table is built once and written to the shared checkpoint folder, so
+    the two dozen checks read stored tables instead of rebuilding them.
+    """
     ws = _warehouse(spark, data_dir, zones=True, names=True)
-    return warehouse.star_schema_violations(ws.game_typed, ws.fact, ws.team, ws.pitcher, ws.batter, ws.dimensions)
+    fact = materialize(ws.fact)
+    dims = materialize(ws.dimensions)
+    return warehouse.star_schema_violations(
+        materialize(ws.game_typed), fact, materialize(ws.team), materialize(ws.pitcher),
+        materialize(warehouse.build_batter(fact, ws.player_names)), dims,
+    )
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -346,3 +357,13 @@ def consolidate_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odds_files_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.odds_files_by_name(read_table(spark, data_dir, "odds_lines"))
+
+
+def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed feed rows that cannot be read, with the reason."""
+    return feed_source.feed_rejects(read_table(spark, data_dir, "game_feeds"))
+
+
+def player_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player sightings of kept feeds that cannot become player rows, with the reason."""
+    return feeds.player_rejects(_docs(spark, data_dir))

@@ -6,10 +6,12 @@ encoded with fixed code tables and looked up in dictionaries numbered in
 value order, so ids are reproducible whatever order the days arrived in.
 
 Dictionaries and the team table are small by nature (tens of codes), but
-their size comes from the data, so they are not hinted: adaptive execution
-measures them once their stage has run and broadcasts them only below
-`spark.sql.adaptive.autoBroadcastJoinThreshold`, falling back to a shuffle
-join above it. A stored star schema reads them back instead of rebuilding them.
+their size comes from the data. They are therefore written to the shared
+checkpoint folder first and counted, and only then hinted for broadcast when
+within MAX_BROADCAST_ROWS; above it the lookups are shuffle joins. Deciding
+before the fact's plan starts matters: left to adaptive execution, the fact
+side would already be shuffled for a sort-merge join by the time the small
+side's size was known.
 """
 
 from __future__ import annotations
@@ -28,7 +30,13 @@ from pitchlake.functions.cleaning import (
     parse_iso_date,
 )
 from pitchlake.operators import quality
-from pitchlake.operators.relational import any_per_key, assign_surrogate_keys, first_per_key
+from pitchlake.operators.relational import (
+    any_per_key,
+    assign_surrogate_keys,
+    broadcast_within,
+    first_per_key,
+    materialize,
+)
 from pitchlake.plans.staging import passing_rows
 from pitchlake.schemas import (
     CODE_DIMENSIONS,
@@ -42,6 +50,9 @@ from pitchlake.schemas import (
     TIME_ZONE_CODES,
 )
 
+# Largest dictionary or team table that is broadcast to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
 def build_code_dimensions(raw: DataFrame) -> DataFrame:
     """(dimension, id, value) for the four code dictionaries, ids 1.. in ascending value order.
 
@@ -129,17 +140,18 @@ def typed_pitch_rows(raw: DataFrame) -> DataFrame:
 def build_pitch_fact(raw: DataFrame, dimensions: DataFrame) -> DataFrame:
     """The 68-column pitch fact, one row per pitch key.
 
-    Parsing is narrow; the only shuffle is the de-duplication on the pitch
-    key (one whole copy of each key is kept). Dictionary ids are attached
-    after it by broadcast lookups of the materialised dictionaries.
+    Parsing and the dictionary lookups (broadcast when the dictionaries are
+    small) run in the scan stage; the only shuffle is the de-duplication on
+    the pitch key, which keeps one whole copy of each key. Every column is
+    numeric by then, so the de-duplication is a hash aggregate, not a sort.
     """
-    fact = any_per_key(typed_pitch_rows(raw), FACT_KEY)
+    rows = typed_pitch_rows(raw)
     for fact_col, dim in FACT_DICTIONARIES.items():
         lookup = dimensions.where(F.col("dimension") == dim).select(
             F.col("value").alias(f"_text_{fact_col}"), F.col("id").alias(fact_col)
         )
-        fact = fact.join(lookup, f"_text_{fact_col}", "left")
-    return fact.select(*FACT_COLUMNS)
+        rows = rows.join(lookup, f"_text_{fact_col}", "left")
+    return any_per_key(rows.select(*FACT_COLUMNS), FACT_KEY)
 
 
 def build_batter(fact: DataFrame, player_names: DataFrame) -> DataFrame:
@@ -211,8 +223,9 @@ def star_schema_violations(
 class Warehouse:
     """Builds the star schema from staging once per job and shares its parts.
 
-    Every part is a lazy plan, so each query prunes the columns it needs and
-    Spark reuses the exchanges that several parts share.
+    Dictionaries and teams are materialised and size-checked (see the module
+    notes); the fact, games and pitchers stay lazy plans, so each query
+    prunes the columns it needs.
     """
 
     def __init__(self, raw: DataFrame, team_zones: DataFrame | None = None, player_names: DataFrame | None = None):
@@ -222,7 +235,7 @@ class Warehouse:
 
     @cached_property
     def dimensions(self) -> DataFrame:
-        return build_code_dimensions(self.raw)
+        return broadcast_within(materialize(build_code_dimensions(self.raw)), MAX_BROADCAST_ROWS)
 
     def dictionary(self, name: str) -> DataFrame:
         return self.dimensions.where(F.col("dimension") == name).select("id", "value")
@@ -231,7 +244,7 @@ class Warehouse:
     def team(self) -> DataFrame:
         if self.team_zones is None:
             raise ValueError("the team table needs the team_zones table")
-        return build_team(self.raw, self.team_zones)
+        return broadcast_within(materialize(build_team(self.raw, self.team_zones)), MAX_BROADCAST_ROWS)
 
     @cached_property
     def team_ids(self) -> DataFrame:
@@ -239,7 +252,7 @@ class Warehouse:
         if self.team_zones is not None:
             return self.team.select("team_id", "abbrev")
         codes = self.raw.select(F.explode(F.array("home_team", "away_team")).alias("abbrev"))
-        return assign_surrogate_keys(codes, "abbrev", "team_id")
+        return broadcast_within(materialize(assign_surrogate_keys(codes, "abbrev", "team_id")), MAX_BROADCAST_ROWS)
 
     @cached_property
     def pitcher(self) -> DataFrame:
