@@ -48,7 +48,7 @@ def test_not_in_rules(spark):
     with_null = spark.createDataFrame([(1,), (None,)], "b int")
     assert rows(anti_not_in(probes, "c", with_null, "b"), "c") == []
     empty = spark.createDataFrame([], "b int")
-    assert len(rows(anti_not_in(probes, "c", empty, "b"), "c")) == 3
+    assert anti_not_in(probes, "c", empty, "b").count() == 3
 
 
 def test_tuple_count_includes_null_fields(spark):

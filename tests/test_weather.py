@@ -32,7 +32,7 @@ def test_coverage_is_strict(spark):
 
 
 def test_only_the_ten_nearest_are_tried(spark):
-    sites = spark.createDataFrame([("AAA", "Team", "A", 40.0, -100.0)], "venue string, team string, abbrev string, lat double, long double")
+    sites = spark.createDataFrame([("Park", "Team", "AAA", 40.0, -100.0)], "venue string, team string, abbrev string, lat double, long double")
     rows = []
     for i in range(11):
         start = dt.date(2000, 1, 1) if i == 10 else dt.date(2015, 1, 1)
