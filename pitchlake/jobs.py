@@ -222,8 +222,23 @@ def pitch_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.pitch_sequence(fact, pid if pid is not None else -1)
 
 
+def _typed_pitch_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed pitches' sequence columns, written once to the shared checkpoint folder.
+
+    The two-phase numbering reads its input twice (block totals, then rows);
+    reading a stored narrow table twice is cheaper than de-duplicating the
+    staging rows twice.
+    """
+    fact = _warehouse(spark, data_dir).fact
+    return materialize(
+        analysis.typed_pitches(fact).select(
+            "pitcher_id", "game_id", "at_bat_number", "pitch_number", "pitch_type_id", "release_speed"
+        )
+    )
+
+
 def pitcher_pitch_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.pitcher_pitch_sequences(_warehouse(spark, data_dir).fact)
+    return analysis.pitcher_pitch_sequences(_typed_pitch_columns(spark, data_dir))
 
 
 def longest_at_bat(raw: DataFrame) -> tuple[int, int] | None:
@@ -250,7 +265,7 @@ def at_bat_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pitch_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.pitch_running_average(_warehouse(spark, data_dir).fact)
+    return analysis.pitch_running_average(_typed_pitch_columns(spark, data_dir))
 
 
 def audit_missing_batter_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,3 +382,7 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player sightings of kept feeds that cannot become player rows, with the reason."""
     return feeds.player_rejects(_docs(spark, data_dir))
+
+
+def pitcher_game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.pitcher_game_summary(_warehouse(spark, data_dir).fact)

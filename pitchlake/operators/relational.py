@@ -160,3 +160,17 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str | Column], descending: Sequence[bool] | None = None) -> DataFrame:
+    """Total order by `keys`, NULLs last in both directions (a range-partitioned sort)."""
+    flags = list(descending or [False] * len(keys))
+    order = []
+    for k, desc in zip(_cols(keys), flags):
+        order.append(k.desc_nulls_last() if desc else k.asc_nulls_last())
+    return df.orderBy(*order)
+
+
+def preview(df: DataFrame, n: int, order: Sequence[str | Column]) -> DataFrame:
+    """The first `n` rows in a stated total order (a top-n, not a full sort)."""
+    return sort_rows(df, order).limit(n)

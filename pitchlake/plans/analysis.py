@@ -117,3 +117,17 @@ def player_name_conflicts(player_names: DataFrame) -> DataFrame:
         )
         .where(F.col("listings") >= 2)
     )
+
+
+def pitcher_game_summary(fact: DataFrame) -> DataFrame:
+    """Per pitcher and game: pitches, typed pitches, and mean and top release speed.
+
+    A hash aggregate with map-side combining, so a pitcher's share of the
+    pitches never meets in one task before it is reduced.
+    """
+    return fact.groupBy("pitcher_id", "game_id").agg(
+        F.count(F.lit(1)).alias("pitches"),
+        F.count("pitch_type_id").alias("typed_pitches"),
+        F.avg("release_speed").alias("mean_release_speed"),
+        F.max("release_speed").alias("max_release_speed"),
+    )

@@ -96,29 +96,35 @@ def build_pitcher(raw: DataFrame) -> DataFrame:
     return first.select("pitcher_id", "name", "throws")
 
 
-def first_game_rows(raw: DataFrame) -> DataFrame:
-    """Per game, the loadable staged row with the smallest (at-bat, pitch): date, teams and game type."""
+def pair_order(major: Column, minor: Column) -> Column:
+    """One long that orders like the pair (major, minor) of ints: major * 2^32 + (minor + 2^31)."""
+    return major.cast("long") * F.lit(1 << 32) + (minor.cast("long") + F.lit(1 << 31))
+
+
+def build_game_rows(raw: DataFrame, team: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """One row per game from its loadable staged row with the smallest (at-bat, pitch).
+
+    Team codes and the game type are turned into ids on every row first
+    (broadcast lookups), so the per-game choice is a hash aggregate of
+    fixed-width `min_by` values on one packed order key, not a sort. Copies of
+    the first pitch key are copies of the same pitch, so any copy serves.
+    """
     rows = passing_rows(raw).select(
         clean_int("game_pk").alias("game_id"),
         parse_iso_date("game_date").alias("game_date"),
         F.col("home_team"),
         F.col("away_team"),
         missing_to_null("game_type").alias("game_type"),
-        clean_int("at_bat_number").alias("_a"),
-        clean_int("pitch_number").alias("_p"),
+        pair_order(clean_int("at_bat_number"), clean_int("pitch_number")).alias("_order"),
     )
-    return first_per_key(rows, ["game_id"], ["_a", "_p"]).drop("_a", "_p")
-
-
-def build_game(first_rows: DataFrame, team: DataFrame) -> DataFrame:
-    """One row per game with its date and both team ids."""
     home = team.select(F.col("abbrev").alias("home_team"), F.col("team_id").alias("home_team_id"))
     away = team.select(F.col("abbrev").alias("away_team"), F.col("team_id").alias("away_team_id"))
-    return (
-        first_rows.join(home, "home_team", "left")
-        .join(away, "away_team", "left")
-        .select("game_id", "game_date", "home_team_id", "away_team_id", "game_type")
+    types = dimensions.where(F.col("dimension") == "game_type").select(
+        F.col("value").alias("game_type"), F.col("id").alias("game_type_id")
     )
+    ids = rows.join(home, "home_team", "left").join(away, "away_team", "left").join(types, "game_type", "left")
+    payload = ["game_date", "home_team_id", "away_team_id", "game_type_id"]
+    return ids.groupBy("game_id").agg(*[F.min_by(c, "_order").alias(c) for c in payload])
 
 
 def typed_pitch_rows(raw: DataFrame) -> DataFrame:
@@ -164,14 +170,9 @@ def build_batter(fact: DataFrame, player_names: DataFrame) -> DataFrame:
     return batters.join(names, "batter_id", "left").select("batter_id", "batter_name")
 
 
-def hoist_game_type(game: DataFrame, dimensions: DataFrame) -> DataFrame:
+def hoist_game_type(game_rows: DataFrame) -> DataFrame:
     """Games with the dictionary id of their game type; the fact carries none."""
-    lookup = dimensions.where(F.col("dimension") == "game_type").select(
-        F.col("value").alias("game_type"), F.col("id").alias("game_type_id")
-    )
-    return game.join(lookup, "game_type", "left").select(
-        "game_id", "game_date", "home_team_id", "away_team_id", "game_type_id"
-    )
+    return game_rows.select("game_id", "game_date", "home_team_id", "away_team_id", "game_type_id")
 
 
 def flag_valid_games(game: DataFrame, fact: DataFrame) -> DataFrame:
@@ -260,15 +261,15 @@ class Warehouse:
 
     @cached_property
     def game_rows(self) -> DataFrame:
-        return build_game(first_game_rows(self.raw), self.team_ids)
+        return build_game_rows(self.raw, self.team_ids, self.dimensions)
 
     @cached_property
     def game(self) -> DataFrame:
-        return self.game_rows.drop("game_type")
+        return self.game_rows.select("game_id", "game_date", "home_team_id", "away_team_id")
 
     @cached_property
     def game_typed(self) -> DataFrame:
-        return hoist_game_type(self.game_rows, self.dimensions)
+        return hoist_game_type(self.game_rows)
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.cleaning import nan_to_null
-from pitchlake.operators.relational import first_per_key, key_set_difference
+from pitchlake.operators.relational import key_set_difference
 from pitchlake.operators.spatial import nearest_k
 from pitchlake.schemas import WEATHER_MEASURES
 
@@ -70,7 +70,11 @@ def morning_first_observation(hours: DataFrame) -> DataFrame:
     day = F.to_date("obs_time")
     noon = F.col("obs_time") <= F.timestamp_add("HOUR", F.lit(MORNING_LAST_HOUR), day.cast("timestamp_ntz"))
     morning = hours.where(noon).select("station_id", day.alias("day"), "obs_time", *WEATHER_MEASURES)
-    first = first_per_key(morning, ["station_id", "day"], ["obs_time"])
+    # Readings repeating a station and hour are copies, so each measure can be
+    # taken by its own min_by: fixed-width values make this a hash aggregate.
+    first = morning.groupBy("station_id", "day").agg(
+        F.min("obs_time").alias("obs_time"), *[F.min_by(m, "obs_time").alias(m) for m in WEATHER_MEASURES]
+    )
     return first.select("station_id", "day", "obs_time", *[nan_to_null(m).alias(m) for m in WEATHER_MEASURES])
 
 

@@ -15,12 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchlake.functions.csvtext import csv_fields
 from pitchlake.schemas import RAW_COLUMNS
-
-# CSV dialect of landing files: quotes doubled inside quoted values, empty
-# field = NULL, an empty text written as "".
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+from pitchlake.sources.csv_folder import CSV_OPTIONS, file_headers, list_csv_files, read_files_with_header
 
 FILE_STATUS_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()),
@@ -66,22 +62,6 @@ def write_daily_csv(raw: DataFrame, out_dir: str, after: dt.date, through: dt.da
     )
 
 
-def file_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """(file, header) for each CSV file: the fields of its first line, NULL for an empty file.
-
-    The first line is the lowest-numbered line of the split that starts at
-    byte 0 of the file.
-    """
-    text = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.col("value"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    first = text.where(F.col("_start") == 0).groupBy("file").agg(F.min_by("value", "_pos").alias("_line"))
-    return first.select("file", csv_fields(F.col("_line")).alias("header"))
-
-
 def read_landing_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
     """Read landing CSV files as staging text.
 
@@ -103,13 +83,7 @@ def read_landing_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame
     rows = None
     for order in orders:
         files = headers.where(F.col("accepted") & (F.col("header") == F.array(*[F.lit(c) for c in order])))
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in order])
-        part = (
-            spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(paths)
-            .withColumn("file", F.col("_metadata.file_path"))
-            .join(files.select("file"), "file", "left_semi")
-            .select(*[F.col(f"`{c}`") for c in RAW_COLUMNS], "file")
-        )
+        part = read_files_with_header(spark, paths, order, files).select(*[F.col(f"`{c}`") for c in RAW_COLUMNS], "file")
         rows = part if rows is None else rows.unionByName(part)
     if rows is None:
         schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS] + [T.StructField("file", T.StringType())])
@@ -129,12 +103,8 @@ def read_landing_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame
 
 
 def csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the *.csv files in a folder and its subfolders, as the file source lists them."""
-    listing = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "true").load(folder).select("path")
-    )
-    return [r["path"] for r in listing.collect()]
+    """Paths of the *.csv files in a folder and its subfolders."""
+    return list_csv_files(spark, folder)
 
 
 def load_landing_files(spark: SparkSession, folder: str, staging_dir: str, mode: str = "append") -> DataFrame:

@@ -41,26 +41,36 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
-def _move(spark: SparkSession, paths: list[str], inbox: str, archive_dir: str) -> list[bool]:
-    """Move files from the inbox into `archive_dir`, keeping their path below the inbox; True where moved."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = hpath(inbox)
-    fs = root.getFileSystem(conf)
-    prefix = fs.makeQualified(root).toString().rstrip("/") + "/"
-    moved = []
-    for p in paths:
-        src = hpath(p)
-        qualified = fs.makeQualified(src).toString()
-        relative = qualified[len(prefix):] if qualified.startswith(prefix) else src.getName()
-        target = hpath(f"{archive_dir.rstrip('/')}/{relative}")
-        if not fs.exists(src):
-            moved.append(fs.exists(target))
-            continue
-        fs.mkdirs(target.getParent())
-        moved.append(bool(fs.rename(src, target)))
-    return moved
+class _Archive:
+    """Where an inbox file goes in the archive folder (its path below the inbox is kept)."""
+
+    def __init__(self, spark: SparkSession, inbox: str, archive_dir: str):
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        root = self._path(inbox)
+        self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._prefix = self._fs.makeQualified(root).toString().rstrip("/") + "/"
+        self._archive = archive_dir.rstrip("/")
+
+    def target(self, path: str):
+        src = self._path(path)
+        qualified = self._fs.makeQualified(src).toString()
+        relative = qualified[len(self._prefix):] if qualified.startswith(self._prefix) else src.getName()
+        return self._path(f"{self._archive}/{relative}")
+
+    def current(self, path: str) -> str:
+        """The file's present location: the inbox, or the archive when a replayed batch already moved it."""
+        if self._fs.exists(self._path(path)):
+            return path
+        target = self.target(path)
+        return self._fs.makeQualified(target).toString() if self._fs.exists(target) else path
+
+    def move(self, path: str) -> bool:
+        src, target = self._path(path), self.target(path)
+        if not self._fs.exists(src):
+            return bool(self._fs.exists(target))
+        self._fs.mkdirs(target.getParent())
+        return bool(self._fs.rename(src, target))
 
 
 def start_landing_ingest(
@@ -94,13 +104,15 @@ def start_landing_ingest(
         paths = [r["path"] for r in batch.collect()]
         if not paths:
             return
-        rows, status = read_landing_files(session, paths)
+        archive = _Archive(session, inbox, archive_dir) if archive_dir is not None else None
+        located = {archive.current(p) if archive else p: p for p in paths}
+        rows, status = read_landing_files(session, list(located))
         rows.drop("file").write.mode("overwrite").parquet(f"{staging_dir}/batch={batch_id}")
         # Materialise the per-file status before any file moves away from the inbox.
-        status = materialize(status)
-        if archive_dir is not None:
-            moved = dict(zip(paths, _move(session, paths, inbox, archive_dir)))
-            flags = session.createDataFrame(list(moved.items()), "file string, archived boolean")
+        names = session.createDataFrame(list(located.items()), "file string, _inbox_file string")
+        status = materialize(status.join(names, "file").select(F.col("_inbox_file").alias("file"), "rows", "accepted"))
+        if archive is not None:
+            flags = session.createDataFrame([(p, archive.move(p)) for p in paths], "file string, archived boolean")
             log = status.join(flags, "file", "left")
         else:
             log = status.withColumn("archived", F.lit(False))
