@@ -121,10 +121,9 @@ def star_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ws = _warehouse(spark, data_dir, zones=True, names=True)
     fact = materialize(ws.fact)
-    dims = materialize(ws.dimensions)
     return warehouse.star_schema_violations(
-        materialize(ws.game_typed), fact, materialize(ws.team), materialize(ws.pitcher),
-        materialize(warehouse.build_batter(fact, ws.player_names)), dims,
+        materialize(ws.game_typed), fact, ws.team, materialize(ws.pitcher),
+        materialize(warehouse.build_batter(fact, ws.player_names)), ws.dimensions,
     )
 
 

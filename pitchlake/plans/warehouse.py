@@ -53,14 +53,22 @@ from pitchlake.schemas import (
 # Largest dictionary or team table that is broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
 
-def build_code_dimensions(raw: DataFrame) -> DataFrame:
+TEAM_CODES = "team"
+
+
+def build_code_dimensions(raw: DataFrame, include_teams: bool = False) -> DataFrame:
     """(dimension, id, value) for the four code dictionaries, ids 1.. in ascending value order.
 
-    One scan unpivots the four source columns; the distinct values are
-    combined map-side, so only each task's distinct codes are shuffled.
+    One scan unpivots the source columns; the distinct values are combined
+    map-side, so only each task's distinct codes are shuffled. With
+    `include_teams`, team codes seen at home or away form a fifth dimension
+    named "team", numbered by the same rule as team ids.
     """
-    pairs = ", ".join(f"'{dim}', `{src}`" for dim, src in CODE_DIMENSIONS)
-    long = raw.selectExpr(f"stack({len(CODE_DIMENSIONS)}, {pairs}) AS (dimension, value)")
+    sources = list(CODE_DIMENSIONS)
+    if include_teams:
+        sources += [(TEAM_CODES, "home_team"), (TEAM_CODES, "away_team")]
+    pairs = ", ".join(f"'{dim}', `{src}`" for dim, src in sources)
+    long = raw.selectExpr(f"stack({len(sources)}, {pairs}) AS (dimension, value)")
     values = long.where(F.col("value").isNotNull() & (F.col("value") != "NaN")).distinct()
     w = Window.partitionBy("dimension").orderBy("value")
     return values.select("dimension", F.row_number().over(w).cast("int").alias("id"), "value")
@@ -75,9 +83,13 @@ def extend_code_dimension(stored: DataFrame, batch: DataFrame, source_col: str)
 def build_team(raw: DataFrame, team_zones: DataFrame) -> DataFrame:
     """Teams seen at home or away, ids 1.. in ascending code order, with a time-zone code (default 0)."""
     codes = raw.select(F.explode(F.array("home_team", "away_team")).alias("abbrev"))
-    numbered = assign_surrogate_keys(codes, "abbrev", "team_id")
+    return attach_time_zones(assign_surrogate_keys(codes, "abbrev", "team_id"), team_zones)
+
+
+def attach_time_zones(team_ids: DataFrame, team_zones: DataFrame) -> DataFrame:
+    """(team_id, abbrev) plus the zone code of the abbrev's team_zones row; 0 when absent or unknown."""
     zones = team_zones.select("abbrev", encode_category("zone", TIME_ZONE_CODES, 0).alias("_zone"))
-    return numbered.join(zones, "abbrev", "left").select(
+    return team_ids.join(zones, "abbrev", "left").select(
         "team_id", "abbrev", F.coalesce(F.col("_zone"), F.lit(0)).cast("int").alias("time_zone")
     )
 
@@ -234,26 +246,36 @@ class Warehouse:
         self.team_zones = team_zones
         self.player_names = player_names
 
+    @cached_property
+    def _codes(self) -> tuple[DataFrame, bool]:
+        """All code dictionaries plus team codes, materialised once; and whether it may be broadcast."""
+        codes = materialize(build_code_dimensions(self.raw, include_teams=True))
+        return codes, codes.count() <= MAX_BROADCAST_ROWS
+
+    def _small(self, df: DataFrame) -> DataFrame:
+        """Broadcast-hint a table derived from the codes when the codes passed the size check."""
+        return F.broadcast(df) if self._codes[1] else df
+
     @cached_property
     def dimensions(self) -> DataFrame:
-        return broadcast_within(materialize(build_code_dimensions(self.raw)), MAX_BROADCAST_ROWS)
+        """(dimension, id, value) of the dictionaries (and team codes, dimension "team")."""
+        return self._small(self._codes[0])
 
     def dictionary(self, name: str) -> DataFrame:
-        return self.dimensions.where(F.col("dimension") == name).select("id", "value")
+        return self._small(self._codes[0].where(F.col("dimension") == name).select("id", "value"))
+
+    @cached_property
+    def team_ids(self) -> DataFrame:
+        """Team ids and codes only; needs no time zones."""
+        codes = self._codes[0].where(F.col("dimension") == TEAM_CODES)
+        return self._small(codes.select(F.col("id").alias("team_id"), F.col("value").alias("abbrev")))
 
     @cached_property
     def team(self) -> DataFrame:
         if self.team_zones is None:
             raise ValueError("the team table needs the team_zones table")
-        return broadcast_within(materialize(build_team(self.raw, self.team_zones)), MAX_BROADCAST_ROWS)
-
-    @cached_property
-    def team_ids(self) -> DataFrame:
-        """Team ids and codes only; needs no time zones."""
-        if self.team_zones is not None:
-            return self.team.select("team_id", "abbrev")
-        codes = self.raw.select(F.explode(F.array("home_team", "away_team")).alias("abbrev"))
-        return broadcast_within(materialize(assign_surrogate_keys(codes, "abbrev", "team_id")), MAX_BROADCAST_ROWS)
+        # One row per team code (zone codes are unique), so it is as small as team_ids.
+        return self._small(attach_time_zones(self.team_ids, self.team_zones))
 
     @cached_property
     def pitcher(self) -> DataFrame:
@@ -321,7 +343,9 @@ def write_star_schema(ws: Warehouse, out_dir: str) -> DataFrame:
         put(dim, ws.dictionary(dim).select(F.col("id").alias(f"{dim}_id"), F.col("value").alias(label)))
     put("team", ws.team)
     put("pitcher", ws.pitcher)
-    put("pitch", ws.fact)
+    # Sorted within each file by the pitch key, so row-group statistics let a
+    # game or at-bat lookup skip most of the fact; no extra shuffle is added.
+    put("pitch", ws.fact.sortWithinPartitions(*FACT_KEY))
     fact = spark.read.parquet(written["pitch"])
     put("batter", build_batter(fact, ws.player_names))
     valid = flag_valid_games(ws.game, fact)
