@@ -20,7 +20,7 @@ from pitchlake.sources import landing
 from pitchlake.sources.workspace import fresh_dir
 from pitchlake.operators.relational import materialize
 from pitchlake.schemas import FACT_REPORT_COLUMNS
-from pitchlake.sources.tables import read_table
+from pitchlake.sources.tables import read_table, spread_small_scan
 
 # The backfill range of the pitch history: days after BACKFILL_AFTER through BACKFILL_THROUGH.
 BACKFILL_AFTER = dt.date(2008, 3, 24)
@@ -28,7 +28,7 @@ BACKFILL_THROUGH = dt.date(2023, 11, 25)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_pitches")
+    return spread_small_scan(read_table(spark, data_dir, "raw_pitches"))
 
 
 def _warehouse(spark: SparkSession, data_dir: str, zones: bool = False, names: bool = False) -> warehouse.Warehouse:

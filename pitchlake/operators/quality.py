@@ -46,13 +46,28 @@ def check_unique(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
 
 
 def check_foreign_key(child: DataFrame, table: str, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows whose non-NULL `col` has no parent; a NULL child passes."""
+    """Child rows whose non-NULL `col` has no parent; a NULL child passes.
+
+    Child rows are first counted per key value (combined map-side), so only
+    one row per distinct key meets the parent keys in the anti-join.
+    """
     parents = parent.select(F.col(parent_col).alias(col)).distinct()
-    orphans = child.select(col).where(F.col(col).isNotNull()).join(parents, col, "left_anti")
-    counts = orphans.agg(F.count(F.lit(1)).alias("c0"))
+    per_key = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = per_key.join(parents, col, "left_anti")
+    counts = orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("c0"))
     return _stack(counts, table, "foreign_key", [col])
 
 
+def check_unique_per_group(df: DataFrame, group: str, keys: list[str]) -> DataFrame:
+    """check_unique of `keys` for every value of `group` at once; the group value names the table."""
+    repeated = df.groupBy(group, *keys).count().where(F.col("count") > 1)
+    per_group = repeated.groupBy(group).agg(F.count(F.lit(1)).alias("violations"))
+    return per_group.select(
+        F.col(group).alias("table_name"), F.lit("unique").alias("check_name"),
+        F.lit(",".join(keys)).alias("column_name"), F.col("violations").cast("long").alias("violations"),
+    )
+
+
 def union_checks(spark: SparkSession, checks: Sequence[DataFrame]) -> DataFrame:
     out = spark.createDataFrame([], VIOLATION_SCHEMA)
     for c in checks:

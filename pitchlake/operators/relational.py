@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.sources.workspace import ensure_checkpoint_dir
+from pitchlake.sources.workspace import fresh_dir
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -15,9 +15,15 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a result to the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a result as a Parquet table in a new folder of the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    once (an uncached `checkpoint()` computes it twice) and stores columns
+    compressed, so later scans prune columns and push filters down.
+    """
+    path = fresh_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def broadcast_within(df: DataFrame, max_rows: int) -> DataFrame:
@@ -28,8 +34,8 @@ def broadcast_within(df: DataFrame, max_rows: int) -> DataFrame:
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Materialise a small side and broadcast it only when its row count is within `max_rows`.
 
-    The side is checkpointed to the shared checkpoint folder first, so counting
-    it does not recompute its lineage. Above the bound the side is returned
+    The side is written to the shared checkpoint folder first, so counting it
+    does not recompute its lineage. Above the bound the side is returned
     unhinted and the join falls back to a shuffle join.
     """
     return broadcast_within(materialize(df), max_rows)

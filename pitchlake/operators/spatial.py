@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.geo import EARTH_RADIUS_KM, haversine_km
-from pitchlake.sources.workspace import ensure_checkpoint_dir
+from pitchlake.operators.relational import materialize
 
 
 def _outside_bound_km(lat: F.Column, lon: F.Column, cell_deg: float, r: int) -> F.Column:
@@ -59,8 +59,6 @@ def nearest_k(
     Ranks run 1..k by (distance, point key); a site sees fewer than k rows
     only when fewer than k points exist. Sites must have distinct keys.
     """
-    spark = sites.sparkSession
-    ensure_checkpoint_dir(spark)
     cols = int(round(360.0 / cell_deg))
     min_row = math.floor(-90.0 / cell_deg)
     max_row = math.floor(90.0 / cell_deg)
@@ -96,7 +94,7 @@ def nearest_k(
         )
         w = Window.partitionBy("_sk").orderBy(F.col("distance_km"), F.col("_pk"))
         top = cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-        top = top.checkpoint(eager=True)
+        top = materialize(top)
         stats = top.groupBy("_sk", "_slat", "_slon").agg(
             F.count(F.lit(1)).alias("_n"), F.max("distance_km").alias("_kth")
         )
@@ -105,7 +103,7 @@ def nearest_k(
         done = stats.where(ok).select("_sk")
         result = top.join(done, "_sk", "left_semi").select("_sk", "rank", "_pk", "distance_km")
         settled = result if settled is None else settled.unionByName(result)
-        pending = pending.join(done, "_sk", "left_anti").checkpoint(eager=True)
+        pending = materialize(pending.join(done, "_sk", "left_anti"))
         if full or pending.isEmpty():
             break
         r = min(r * 2, int(math.ceil(180.0 / cell_deg)))

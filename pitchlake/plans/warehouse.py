@@ -214,10 +214,9 @@ def star_schema_violations(
         quality.check_unique(batter, "batter", ["batter_id"]),
         quality.check_unique(fact, "pitch", list(FACT_KEY)),
     ]
-    for dim, _ in CODE_DIMENSIONS:
-        d = dims.where(F.col("dimension") == dim)
-        checks.append(quality.check_unique(d, dim, ["id"]))
-        checks.append(quality.check_unique(d, dim, ["value"]))
+    dictionaries = dims.where(F.col("dimension").isin(*[dim for dim, _ in CODE_DIMENSIONS]))
+    checks.append(quality.check_unique_per_group(dictionaries, "dimension", ["id"]))
+    checks.append(quality.check_unique_per_group(dictionaries, "dimension", ["value"]))
     checks += [
         quality.check_foreign_key(fact, "pitch", "game_id", game, "game_id"),
         quality.check_foreign_key(fact, "pitch", "pitcher_id", pitcher, "pitcher_id"),

@@ -8,3 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `name` stored under `data_dir` (as `<name>.parquet`)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the session has cores.
+
+    Parquet splits by row group, so a small table can arrive in fewer tasks
+    than there are cores, leaving the parse-heavy scan stage mostly idle. A
+    large table has far more splits than cores and is returned unchanged, so
+    this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
