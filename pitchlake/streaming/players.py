@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchlake.operators.relational import broadcast_within, materialize
 from pitchlake.plans.feeds import player_sightings
 from pitchlake.schemas import PLAYER_COLUMNS
 from pitchlake.sources.feeds import GAME_DATA_SCHEMA, readable_feeds
 
+# Largest static game-id table broadcast to the stream's tasks.
+MAX_STATIC_ROWS = 5_000_000
+
 FEED_SCHEMA = T.StructType([
     T.StructField("game_pk", T.LongType()),
     T.StructField("fetched_at", T.TimestampNTZType()),
@@ -38,9 +42,11 @@ def start_player_stream(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     feeds = readable_feeds(reader.parquet(feeds_dir))
-    known = feeds.join(
-        F.broadcast(game_ids.select(F.col("game_id").cast("long").alias("game_pk"))), "game_pk", "left_semi"
+    # The static game ids are stored and counted once; broadcast only when small.
+    known_games = broadcast_within(
+        materialize(game_ids.select(F.col("game_id").cast("long").alias("game_pk")).distinct()), MAX_STATIC_ROWS
     )
+    known = feeds.join(known_games, "game_pk", "left_semi")
     docs = known.select(
         F.col("game_pk").alias("game_id"), "fetched_at", F.from_json("game_data", GAME_DATA_SCHEMA).alias("doc")
     )
