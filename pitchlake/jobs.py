@@ -28,12 +28,22 @@ BACKFILL_THROUGH = dt.date(2023, 11, 25)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, data_dir, "raw_pitches"))
+    return read_table(spark, data_dir, "raw_pitches")
 
 
-def _warehouse(spark: SparkSession, data_dir: str, zones: bool = False, names: bool = False) -> warehouse.Warehouse:
+def _warehouse(
+    spark: SparkSession, data_dir: str, zones: bool = False, names: bool = False, whole_rows: bool = False
+) -> warehouse.Warehouse:
+    """The star schema over the stored staging table.
+
+    `whole_rows` is for jobs that parse and store every fact column: their
+    scan is spread over all cores when the table has fewer splits than cores.
+    Jobs that read a few columns skip that, as the extra shuffle would cost
+    more than the parsing it spreads.
+    """
+    raw = _raw(spark, data_dir)
     return warehouse.Warehouse(
-        _raw(spark, data_dir),
+        spread_small_scan(raw) if whole_rows else raw,
         team_zones=read_table(spark, data_dir, "team_zones") if zones else None,
         player_names=read_table(spark, data_dir, "player_names") if names else None,
     )
@@ -119,7 +129,7 @@ def star_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table is built once and written to the shared checkpoint folder, so
     the two dozen checks read stored tables instead of rebuilding them.
     """
-    ws = _warehouse(spark, data_dir, zones=True, names=True)
+    ws = _warehouse(spark, data_dir, zones=True, names=True, whole_rows=True)
     fact = materialize(ws.fact)
     return warehouse.star_schema_violations(
         materialize(ws.game_typed), fact, ws.team, materialize(ws.pitcher),
@@ -133,7 +143,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns rows per written table and any failed check.
     """
     target = out_dir or fresh_dir(spark, "star-schema")
-    return warehouse.write_star_schema(_warehouse(spark, data_dir, zones=True, names=True), target)
+    return warehouse.write_star_schema(_warehouse(spark, data_dir, zones=True, names=True, whole_rows=True), target)
 
 
 def backfill_daily_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
