@@ -72,3 +72,20 @@ def test_player_stream_equals_batch_when_low_games_arrive_last(spark, data_root,
     batch = feeds.extract_players(feed_source.parse_game_feeds(feeds_table, games))
     cols = batch.columns
     assert bag(spark.read.parquet(f"{scratch}/players"), cols) == bag(batch, cols)
+
+
+def test_polling_ingest_picks_up_files_landed_while_running(spark, data_root, scratch):
+    raw = read_table(spark, f"{data_root}/sf0.001", "raw_pitches")
+    inbox, staging_dir = f"{scratch}/inbox", f"{scratch}/staging"
+    landing.write_daily_csv(raw, f"{inbox}/first", dt.date(2008, 3, 24), dt.date(2012, 12, 31))
+    q = landing_stream.start_landing_ingest(
+        spark, inbox, staging_dir, f"{scratch}/log", f"{scratch}/ck", available_now=False
+    )
+    try:
+        q.processAllAvailable()
+        landing.write_daily_csv(raw, f"{inbox}/second", dt.date(2012, 12, 31), dt.date(2023, 11, 25))
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    in_range = raw.where((F.col("game_date") > "2008-03-24") & (F.col("game_date") <= "2023-11-25"))
+    assert spark.read.parquet(staging_dir).count() == in_range.count()
