@@ -120,3 +120,12 @@ def load_landing_files(spark: SparkSession, folder: str, staging_dir: str, mode:
     rows, status = read_landing_files(spark, paths)
     rows.drop("file").write.mode("append" if mode == "append" else "overwrite").parquet(staging_dir)
     return status
+
+
+def read_staging(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """The staging table written by the loaders and streams, as its 82 text columns.
+
+    Stream batches are stored as `batch=<id>` folders; the batch number is a
+    storage detail and is not part of the staged rows.
+    """
+    return spark.read.parquet(staging_dir).select(*[F.col(f"`{c}`") for c in RAW_COLUMNS])
