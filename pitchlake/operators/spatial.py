@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.geo import EARTH_RADIUS_KM, haversine_km
-from pitchlake.operators.relational import materialize
+from pitchlake.operators.relational import materialize, top_k_per_group
 
 
 def _outside_bound_km(lat: F.Column, lon: F.Column, cell_deg: float, r: int) -> F.Column:
@@ -92,9 +92,7 @@ def nearest_k(
             "_sk", "_slat", "_slon", "_pk",
             haversine_km(F.col("_slat"), F.col("_slon"), F.col("_plat"), F.col("_plon")).alias("distance_km"),
         )
-        w = Window.partitionBy("_sk").orderBy(F.col("distance_km"), F.col("_pk"))
-        top = cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-        top = materialize(top)
+        top = materialize(top_k_per_group(cand, ["_sk"], [F.col("distance_km"), F.col("_pk")], k))
         stats = top.groupBy("_sk", "_slat", "_slon").agg(
             F.count(F.lit(1)).alias("_n"), F.max("distance_km").alias("_kth")
         )

@@ -30,13 +30,7 @@ from pitchlake.functions.cleaning import (
     parse_iso_date,
 )
 from pitchlake.operators import quality
-from pitchlake.operators.relational import (
-    any_per_key,
-    assign_surrogate_keys,
-    broadcast_within,
-    first_per_key,
-    materialize,
-)
+from pitchlake.operators.relational import any_per_key, assign_surrogate_keys, first_per_key, materialize
 from pitchlake.plans.staging import passing_rows
 from pitchlake.schemas import (
     CODE_DIMENSIONS,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators import quality
 from pitchlake.operators.relational import (
-    anti_not_in, assign_surrogate_keys, count_distinct_tuple, first_per_key, insert_if_absent,
-    key_set_difference, update_from,
+    anti_not_in, assign_surrogate_keys, bounded_broadcast, count_distinct_tuple, first_per_key, insert_if_absent,
+    key_set_difference, preview, sort_rows, top_k_per_group, union_distinct, update_from,
 )
 from pitchlake.operators.spatial import nearest_k
 from pitchlake.operators.windows import running_totals, sequence_positions
@@ -120,3 +120,22 @@ def test_nearest_k_matches_brute_force_including_far_and_polar_sites(spark):
         ranked = sorted(((haversine(la, lo, pla, plo), pid) for pid, pla, plo in points))[:10]
         want += [(s, i + 1, pid) for i, (_, pid) in enumerate(ranked)]
     assert rows(got, "site", "rank", "pid") == sorted(want)
+
+
+def test_sorts_place_nulls_last_and_limits_keep_order(spark):
+    df = spark.createDataFrame([(2,), (None,), (1,)], "v int")
+    assert [r.v for r in sort_rows(df, ["v"]).collect()] == [1, 2, None]
+    assert [r.v for r in sort_rows(df, ["v"], [True]).collect()] == [2, 1, None]
+    assert [r.v for r in preview(df, 2, ["v"]).collect()] == [1, 2]
+
+
+def test_top_k_union_distinct_and_bounded_broadcast(spark):
+    df = spark.createDataFrame([("a", 3), ("a", 1), ("a", 2), ("b", 5)], "g string, d int")
+    top = top_k_per_group(df, ["g"], [F.col("d")], 2)
+    assert rows(top, "g", "rank", "d") == [("a", 1, 1), ("a", 2, 2), ("b", 1, 5)]
+    home = spark.createDataFrame([("X",), ("Y",)], "c string")
+    away = spark.createDataFrame([("Y",), ("Z",), ("Z",)], "c string")
+    assert rows(union_distinct(home, away), "c") == [("X",), ("Y",), ("Z",)]
+    small = bounded_broadcast(home, 10)
+    plan = df.join(small.withColumnRenamed("c", "g"), "g").select("g")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" in plan

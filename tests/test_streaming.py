@@ -30,7 +30,8 @@ def test_ingest_restart_loads_each_file_once_and_consume_archives(spark, data_ro
     log = landing_stream.consume_landing_files(spark, inbox, staging_dir, archive, f"{scratch}/work").collect()
     assert first.count() >= 1
     in_range = raw.where((F.col("game_date") > "2008-03-24") & (F.col("game_date") <= "2023-11-25"))
-    assert spark.read.parquet(staging_dir).count() == in_range.count()
+    assert sorted(map(tuple, landing.read_staging(spark, staging_dir).collect()), key=str) == \
+        sorted(map(tuple, in_range.collect()), key=str)
     assert all(r.removed for r in log)
     assert landing.csv_files(spark, inbox) == []
     assert sum(r.rows for r in log) == in_range.count()
@@ -88,4 +89,5 @@ def test_polling_ingest_picks_up_files_landed_while_running(spark, data_root, sc
     finally:
         q.stop()
     in_range = raw.where((F.col("game_date") > "2008-03-24") & (F.col("game_date") <= "2023-11-25"))
-    assert spark.read.parquet(staging_dir).count() == in_range.count()
+    assert sorted(map(tuple, landing.read_staging(spark, staging_dir).collect()), key=str) == \
+        sorted(map(tuple, in_range.collect()), key=str)
