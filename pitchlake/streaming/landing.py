@@ -9,7 +9,8 @@ watermark is used: a late day is appended like any other.
 
 With an archive folder, each batch's files are moved there after their rows
 are written; a file left behind by a stop between the commit and the move is
-never loaded again.
+never loaded again. Spark's file scans skip zero-byte files, so those are
+found by listing the inbox and moved to the archive without loading.
 """
 
 from __future__ import annotations
@@ -65,6 +66,16 @@ class _Archive:
         target = self.target(path)
         return self._fs.makeQualified(target).toString() if self._fs.exists(target) else path
 
+    def empty_csv_files(self) -> list[str]:
+        """Zero-byte *.csv files under the inbox; Spark's file scans never deliver them."""
+        found = []
+        files = self._fs.listFiles(self._path(self._prefix), True)
+        while files.hasNext():
+            status = files.next()
+            if status.getLen() == 0 and status.getPath().getName().endswith(".csv"):
+                found.append(self._fs.makeQualified(status.getPath()).toString())
+        return found
+
     def move(self, path: str) -> bool:
         src, target = self._path(path), self.target(path)
         if not self._fs.exists(src):
@@ -113,7 +124,8 @@ def start_landing_ingest(
         status = materialize(status.join(names, "file").select(F.col("_inbox_file").alias("file"), "rows", "accepted"))
         if archive is not None:
             flags = session.createDataFrame([(p, archive.move(p)) for p in paths], "file string, archived boolean")
-            log = status.join(flags, "file", "left")
+            log = status.join(flags, "file", "left").select(*LOG_SCHEMA.fieldNames())
+            log = log.unionByName(sweep_empty_files(session, archive))
         else:
             log = status.withColumn("archived", F.lit(False))
         log.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
@@ -123,9 +135,19 @@ def start_landing_ingest(
     return writer.start()
 
 
+def sweep_empty_files(spark: SparkSession, archive: _Archive) -> DataFrame:
+    """Move zero-byte *.csv files of the inbox to the archive; log rows (file, 0, false, moved).
+
+    Landing files appear by atomic rename, so a zero-byte file is empty for
+    good and needs no checkpoint: it holds no rows to load.
+    """
+    moved = [(p, 0, False, archive.move(p)) for p in archive.empty_csv_files()]
+    return spark.createDataFrame(moved, LOG_SCHEMA)
+
+
 def ingest_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """All per-file log rows written so far (the last write of a replayed batch wins)."""
-    return spark.read.schema(LOG_SCHEMA).parquet(log_dir)
+    return spark.read.parquet(log_dir).select(*LOG_SCHEMA.fieldNames())
 
 
 def stream_ingest_landing_files(spark: SparkSession, inbox: str, staging_dir: str, work_dir: str) -> DataFrame:
@@ -145,7 +167,10 @@ def consume_landing_files(
     """
     q = start_landing_ingest(spark, inbox, staging_dir, f"{work_dir}/log", f"{work_dir}/checkpoint", archive_dir)
     q.awaitTermination()
-    log = ingest_log(spark, f"{work_dir}/log")
+    # Empty files can remain when no batch ran after they landed.
+    swept = sweep_empty_files(spark, _Archive(spark, inbox, archive_dir))
+    swept.write.mode("append").parquet(f"{work_dir}/empty_files")
+    log = ingest_log(spark, f"{work_dir}/log").unionByName(spark.read.schema(LOG_SCHEMA).parquet(f"{work_dir}/empty_files"))
     return log.groupBy("file").agg(
         F.sum("rows").cast("long").alias("rows"), F.bool_or("archived").alias("removed")
     )

@@ -25,6 +25,9 @@ def test_ingest_restart_loads_each_file_once_and_consume_archives(spark, data_ro
     landing.write_daily_csv(raw, f"{inbox}/late", dt.date(2015, 12, 31), dt.date(2023, 11, 25))
     # Made up for the test: a zero-byte file and a header-only file.
     raw.limit(0).coalesce(1).write.options(**landing.CSV_OPTIONS).csv(f"{inbox}/header_only")
+    jvm = spark.sparkContext._jvm
+    zero = jvm.org.apache.hadoop.fs.Path(f"{inbox}/empty/zero_bytes.csv")
+    zero.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(zero).close()
     first = landing_stream.consume_landing_files(spark, inbox, staging_dir, archive, f"{scratch}/work")
     landing.write_daily_csv(raw, f"{inbox}/early", dt.date(2008, 3, 24), dt.date(2015, 12, 31))
     log = landing_stream.consume_landing_files(spark, inbox, staging_dir, archive, f"{scratch}/work").collect()
@@ -33,7 +36,9 @@ def test_ingest_restart_loads_each_file_once_and_consume_archives(spark, data_ro
     assert sorted(map(tuple, landing.read_staging(spark, staging_dir).collect()), key=str) == \
         sorted(map(tuple, in_range.collect()), key=str)
     assert all(r.removed for r in log)
+    assert any(r.file.endswith("zero_bytes.csv") and r.rows == 0 for r in log)
     assert landing.csv_files(spark, inbox) == []
+    assert not zero.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(zero)
     assert sum(r.rows for r in log) == in_range.count()
 
 
