@@ -30,7 +30,13 @@ from pitchlake.functions.cleaning import (
     parse_iso_date,
 )
 from pitchlake.operators import quality
-from pitchlake.operators.relational import any_per_key, assign_surrogate_keys, first_per_key, materialize
+from pitchlake.operators.relational import (
+    any_per_key,
+    assign_surrogate_keys,
+    broadcast_within,
+    first_per_key,
+    materialize,
+)
 from pitchlake.plans.staging import passing_rows
 from pitchlake.schemas import (
     CODE_DIMENSIONS,
@@ -300,11 +306,16 @@ class Warehouse:
 def merge_pitch_fact(stored: DataFrame, batch_raw: DataFrame, dimensions: DataFrame) -> DataFrame:
     """Stored fact rows unchanged plus the batch's pitches whose key is not stored.
 
-    The batch is built with the same dictionaries, then anti-joined on the
-    pitch key; merging the same batch twice adds nothing.
+    The batch is built with the same dictionaries and stored once; the stored
+    keys are narrowed to the batch's games (a semi-join on game id, broadcast
+    when the batch's game list is small) before the anti-join, so a merge
+    shuffles the keys of the games it touches, not every stored key. Merging
+    the same batch twice adds nothing.
     """
-    new = build_pitch_fact(batch_raw, dimensions)
-    fresh = new.join(stored.select(*FACT_KEY), list(FACT_KEY), "left_anti")
+    new = materialize(build_pitch_fact(batch_raw, dimensions))
+    games = broadcast_within(materialize(new.select("game_id").distinct()), MAX_BROADCAST_ROWS)
+    stored_keys = stored.select(*FACT_KEY).join(games, "game_id", "left_semi")
+    fresh = new.join(stored_keys, list(FACT_KEY), "left_anti")
     return stored.select(*FACT_COLUMNS).unionByName(fresh.select(*FACT_COLUMNS))
 
 
@@ -318,11 +329,12 @@ def repair_nan_measures(fact: DataFrame, columns=NAN_PATCHED_MEASURES) -> DataFr
 
 
 def write_star_schema(ws: Warehouse, out_dir: str) -> DataFrame:
-    """Write dictionaries, team, pitcher, batter, game (with is_valid and game_type_id) and the fact.
+    """Write dictionaries, team, pitcher, the fact, batter and game (with is_valid and game_type_id).
 
-    Each table goes to `out_dir/<table>`; the fact is written last, after its
-    key and foreign keys were checked. Returns (table_name, rows) per table
-    plus any violations found (table_name, check_name, column_name, violations).
+    Each table goes to `out_dir/<table>`; batter and game validity are built
+    from the written fact, and the key and foreign-key checks then run over
+    the written tables. Returns (table_name, rows) per table, with any
+    violations found (check_name, column_name, violations) beside it.
     """
     spark = ws.raw.sparkSession
     written: dict[str, str] = {}
