@@ -73,3 +73,28 @@ def union_checks(spark: SparkSession, checks: Sequence[DataFrame]) -> DataFrame:
     for c in checks:
         out = out.unionByName(c)
     return out
+
+
+def check_foreign_keys(child: DataFrame, table: str, references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """check_foreign_key for several integer columns of one child table in one pass.
+
+    The child's key columns are stacked into (column, value) pairs and counted
+    per pair in one aggregation; one anti-join against the union of all
+    parent keys then finds the orphans. `references` holds
+    (child column, parent table, parent column).
+    """
+    pairs = ", ".join(f"'{col}', CAST(`{col}` AS BIGINT)" for col, _, _ in references)
+    per_value = (
+        child.selectExpr(f"stack({len(references)}, {pairs}) AS (column_name, value)")
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    parents = None
+    for col, parent, parent_col in references:
+        keys = parent.select(F.lit(col).alias("column_name"), F.col(parent_col).cast("long").alias("value"))
+        parents = keys if parents is None else parents.unionByName(keys)
+    orphans = per_value.join(parents.distinct(), ["column_name", "value"], "left_anti")
+    return orphans.groupBy("column_name").agg(F.sum("_rows").cast("long").alias("violations")).select(
+        F.lit(table).alias("table_name"), F.lit("foreign_key").alias("check_name"), "column_name", "violations"
+    )

@@ -217,18 +217,14 @@ def star_schema_violations(
     dictionaries = dims.where(F.col("dimension").isin(*[dim for dim, _ in CODE_DIMENSIONS]))
     checks.append(quality.check_unique_per_group(dictionaries, "dimension", ["id"]))
     checks.append(quality.check_unique_per_group(dictionaries, "dimension", ["value"]))
-    checks += [
-        quality.check_foreign_key(fact, "pitch", "game_id", game, "game_id"),
-        quality.check_foreign_key(fact, "pitch", "pitcher_id", pitcher, "pitcher_id"),
-        quality.check_foreign_key(fact, "pitch", "batter_id", batter, "batter_id"),
-    ]
-    for fact_col, dim in FACT_DICTIONARIES.items():
-        checks.append(quality.check_foreign_key(fact, "pitch", fact_col, dims.where(F.col("dimension") == dim), "id"))
-    checks += [
-        quality.check_foreign_key(game, "game", "home_team_id", team, "team_id"),
-        quality.check_foreign_key(game, "game", "away_team_id", team, "team_id"),
-        quality.check_foreign_key(game, "game", "game_type_id", dims.where(F.col("dimension") == "game_type"), "id"),
-    ]
+    fact_references = [("game_id", game, "game_id"), ("pitcher_id", pitcher, "pitcher_id"), ("batter_id", batter, "batter_id")]
+    fact_references += [(col, dims.where(F.col("dimension") == dim), "id") for col, dim in FACT_DICTIONARIES.items()]
+    checks.append(quality.check_foreign_keys(fact, "pitch", fact_references))
+    checks.append(quality.check_foreign_keys(game, "game", [
+        ("home_team_id", team, "team_id"),
+        ("away_team_id", team, "team_id"),
+        ("game_type_id", dims.where(F.col("dimension") == "game_type"), "id"),
+    ]))
     return quality.union_checks(fact.sparkSession, checks)
 
 

@@ -139,3 +139,16 @@ def test_top_k_union_distinct_and_bounded_broadcast(spark):
     small = bounded_broadcast(home, 10)
     plan = df.join(small.withColumnRenamed("c", "g"), "g").select("g")._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
+
+
+def test_batched_foreign_keys_match_single_checks(spark):
+    child = spark.createDataFrame([(1, 10), (2, 10), (3, None), (3, 11), (None, 12)], "a int, b int")
+    pa = spark.createDataFrame([(1,), (2,)], "id int")
+    pb = spark.createDataFrame([(10,)], "id int")
+    batched = quality.check_foreign_keys(child, "t", [("a", pa, "id"), ("b", pb, "id")])
+    single = quality.union_checks(spark, [
+        quality.check_foreign_key(child, "t", "a", pa, "id"),
+        quality.check_foreign_key(child, "t", "b", pb, "id"),
+    ])
+    cols = ["table_name", "check_name", "column_name", "violations"]
+    assert rows(batched, *cols) == rows(single, *cols) == [("t", "foreign_key", "a", 2), ("t", "foreign_key", "b", 2)]
