@@ -12,6 +12,7 @@ empty section without tokens.
 from __future__ import annotations
 
 import base64
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "last", "most")
+#: Runs of white space on which the pattern's look-ahead would exhaust the stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -29,6 +32,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Encoder:
+    """Encodes texts of any content with a vocabulary of byte tokens."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._split = tiktoken.Encoding("split", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self._sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, rank in ranks.items():
+            self._sizes[rank] = len(token)
+
+    def encode(self, text: str) -> list[int]:
+        """The text's tokens. A long run of white space is one piece but for its last character before a word, as the pattern has it."""
+        tokens, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            stop = run.end() - (run.end() < len(text))
+            tokens += self._split.encode_ordinary(text[done : run.start()])
+            tokens += self._whole.encode_ordinary(text[run.start() : stop])
+            done = stop
+        return tokens + self._split.encode_ordinary(text[done:])
+
+    def token_bytes(self, text: str) -> np.ndarray:
+        """The length in bytes of each of the text's tokens."""
+        return self._sizes[np.asarray(self.encode(text), np.int64)]
+
+
 def attribute(lengths: np.ndarray, boundaries: np.ndarray, rule: str) -> np.ndarray:
     """The section of each token, given token lengths and the sections' start offsets, the first being 0.
 
@@ -56,24 +84,19 @@ def count_section_tokens(docs: DataFrame, ranks: dict[bytes, int], rule: str = "
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    loaded: list = []
+    loaded: list[Encoder] = []
 
     @F.arrow_udf("array<bigint>")
     def count(texts: pa.Array) -> pa.Array:
         if not loaded:
-            loaded.append(tiktoken.Encoding("given", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={}))
-            sizes = np.zeros(max(shared.value.values()) + 1, np.int64)
-            for token, rank in shared.value.items():
-                sizes[rank] = len(token)
-            loaded.append(sizes)
-        encoding, sizes = loaded
+            loaded.append(Encoder(shared.value))
         counts = []
         for text in texts:
             text = text.as_py() or ""
             data = np.frombuffer(text.encode(), np.uint8)
             boundaries = np.r_[0, np.flatnonzero(data == 10) + 1]
-            tokens = np.asarray(encoding.encode_ordinary(text), np.int64)
-            counts.append(np.bincount(attribute(sizes[tokens], boundaries, rule), minlength=len(boundaries)))
+            owners = attribute(loaded[0].token_bytes(text), boundaries, rule)
+            counts.append(np.bincount(owners, minlength=len(boundaries)))
         return pa.array(counts, pa.list_(pa.int64()))
 
     return docs.withColumn("section_tokens", count.asNondeterministic()(F.col(text_col)))

@@ -91,6 +91,16 @@ def test_section_tokens_add_up(spark, ranks, rule):
         assert sum(r["section_tokens"]) == len(encoding.encode_ordinary(text))
 
 
+def test_long_white_space(ranks):
+    import tiktoken
+
+    plain = tiktoken.Encoding("test", pat_str=token_counts.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder = token_counts.Encoder(ranks)
+    for text in ("a" + " " * 5000 + "b", "a" + "\n" * 5000 + "b", " \t" * 3000, "a" + " " * 4096 + "\n!" + " " * 4097 + "1"):
+        assert encoder.encode(text) == plain.encode_ordinary(text)
+    assert encoder.token_bytes(" " * 1_000_000 + "x").sum() == 1_000_001
+
+
 def test_tokens_across_boundaries():
     lengths, boundaries = np.array([2, 5, 1]), np.array([0, 3, 4])
     assert token_counts.attribute(lengths, boundaries, "first").tolist() == [0, 0, 2]
