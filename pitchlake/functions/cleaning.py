@@ -14,8 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MISSING_TEXT = "NaN"
-INT_TEXT_PATTERN = r"^-?[0-9]+$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_TEXT_PATTERN = r"^-?[0-9]+\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -45,7 +45,7 @@ def clean_int(c: str | Column) -> Column:
     unreadable text give NULL. A single decimal cast is used on purpose: a
     failed direct integer cast of '123.0' costs far more than the decimal.
     """
-    return F.round(missing_to_null(c).try_cast("decimal(38,9)")).try_cast("int")
+    return F.round(missing_to_null(c).try_cast("decimal(38,27)")).try_cast("int")
 
 
 def strict_int_text(c: str | Column) -> Column:
@@ -77,7 +77,7 @@ def encode_category(c: str | Column, mapping: Mapping[str, int], default: int |
 def height_to_inches(c: str | Column) -> Column:
     """A height like 6' 2" (a backslash may precede the apostrophe) to inches; else NULL."""
     c = _col(c)
-    pattern = r"^([0-9]+)\\?' ([0-9]+)\"$"
+    pattern = r"^([0-9]+)\\?' ([0-9]+)\"\z"
     feet = F.regexp_extract(c, pattern, 1)
     inches = F.regexp_extract(c, pattern, 2)
     return F.when(c.rlike(pattern), feet.try_cast("int") * 12 + inches.try_cast("int"))
@@ -86,7 +86,7 @@ def height_to_inches(c: str | Column) -> Column:
 def int_or_null(c: str | Column) -> Column:
     """A code to int when it is all digits, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def days_between(later: str | Column, earlier: str | Column) -> Column:

@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every field follows a comma once the line is prefixed with one; a field is
-# quoted (quotes doubled inside) or runs to the next comma.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# quoted (quotes doubled inside) or runs to the next comma. The possessive
+# repeats keep the matcher from recursing, whatever the length of a field.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def csv_fields(line: Column) -> Column:

@@ -51,8 +51,16 @@ def _warehouse(
 
 # ---- staging -------------------------------------------------------------
 
-def quarantine_bad_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.quarantine_bad_raw_rows(_raw(spark, data_dir))
+def _store(df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write a table to `out_dir`, or to a new folder under the shared checkpoint folder, and read it back."""
+    target = out_dir or fresh_dir(df.sparkSession, name)
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def quarantine_bad_raw_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Staging rows that cannot be loaded, written to a table of their own."""
+    return _store(staging.quarantine_bad_raw_rows(_raw(spark, data_dir)), "quarantine", out_dir)
 
 
 def profile_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +138,7 @@ def star_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     the two dozen checks read stored tables instead of rebuilding them.
     """
     ws = _warehouse(spark, data_dir, zones=True, names=True, whole_rows=True)
-    fact = materialize(ws.fact)
+    fact = materialize(ws.fact.select(*warehouse.CHECKED_FACT_COLUMNS))
     return warehouse.star_schema_violations(
         materialize(ws.game_typed), fact, ws.team, materialize(ws.pitcher),
         materialize(warehouse.build_batter(fact, ws.player_names)), ws.dimensions,
@@ -140,9 +148,11 @@ def star_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the whole star schema (to a new folder under the shared checkpoint folder by default).
 
-    Returns rows per written table and any failed check.
+    Rows that cannot be loaded go to its `quarantine` table. Returns rows per
+    written table of the schema and any failed check.
     """
     target = out_dir or fresh_dir(spark, "star-schema")
+    quarantine_bad_raw_rows(spark, data_dir, f"{target}/quarantine")
     return warehouse.write_star_schema(_warehouse(spark, data_dir, zones=True, names=True, whole_rows=True), target)
 
 
@@ -288,8 +298,9 @@ def audit_missing_pitcher_names(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def orphan_catchers(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = _warehouse(spark, data_dir, names=True)
-    return analysis.orphan_catchers(ws.fact, ws.batter)
+    # One pass over the fact gives both id sets; the batter table holds the fact's batters.
+    ids = materialize(_warehouse(spark, data_dir).fact.select("batter_id", "fielder_2_1").distinct())
+    return analysis.orphan_catchers(ids, ids.select("batter_id").where(F.col("batter_id").isNotNull()).distinct())
 
 
 def player_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,11 +318,15 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_source.parse_game_feeds(read_table(spark, data_dir, "game_feeds"), _game_ids(_raw(spark, data_dir)))
 
 
-def parse_game_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_game_feeds(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """A summary of each kept feed document; unreadable rows are written to a rejects table."""
+    _store(feed_rejects(spark, data_dir), "feed-rejects", rejects_dir)
     return feed_source.feed_summary(_docs(spark, data_dir))
 
 
-def extract_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_players(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """One row per player; sightings that can't become players are written to a rejects table."""
+    _store(player_rejects(spark, data_dir), "player-rejects", rejects_dir)
     return feeds.extract_players(_docs(spark, data_dir))
 
 

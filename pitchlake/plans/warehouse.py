@@ -197,6 +197,10 @@ def flag_valid_games(game: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+# The fact columns that the schema checks read.
+CHECKED_FACT_COLUMNS = list(dict.fromkeys([*FACT_REQUIRED, *FACT_KEY, "pitcher_id", "batter_id", *FACT_DICTIONARIES]))
+
+
 def star_schema_violations(
     game: DataFrame, fact: DataFrame, team: DataFrame, pitcher: DataFrame, batter: DataFrame, dims: DataFrame
 ) -> DataFrame:

@@ -8,7 +8,7 @@ order, and the groups are stacked by name (absent columns are NULL).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,16 +16,31 @@ from pitchlake.functions.csvtext import csv_fields
 
 # CSV dialect: quotes doubled inside quoted values, an empty field is NULL,
 # an empty text is written as "".
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the *.csv files in a folder and its subfolders (file names only are read)."""
-    listing = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "true").load(folder).select("path")
-    )
-    return [r["path"] for r in listing.collect()]
+    """Paths of the *.csv files in a folder and its subfolders, empty files included.
+
+    Names that start with a dot or an underscore, and all below them, are not data.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix, found = fs.makeQualified(root).toString().rstrip("/") + "/", []
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        path = files.next().getPath().toString()
+        if path.endswith(".csv") and not any(part[0] in "._" for part in path[len(prefix):].split("/")):
+            found.append(path)
+    return sorted(found)
+
+
+def file_of_row() -> Column:
+    """The path of the file a scanned row comes from, spelled as in a listing (the scan's own column is URL-encoded)."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def file_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -35,7 +50,7 @@ def file_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     byte 0 of the file.
     """
     text = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file"),
+        file_of_row().alias("file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.col("value"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -49,7 +64,7 @@ def read_files_with_header(spark: SparkSession, paths: list[str], header: list[s
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     return (
         spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(paths)
-        .withColumn("file", F.col("_metadata.file_path"))
+        .withColumn("file", file_of_row())
         .join(files.select("file"), "file", "left_semi")
     )
 

@@ -31,7 +31,8 @@ def write_daily_csv(raw: DataFrame, out_dir: str, after: dt.date, through: dt.da
     Files land under `out_dir/day=YYYY-MM-DD/`; a rerun replaces only the
     days it writes (dynamic partition overwrite) and never appends. The day
     is a copy of game_date, so game_date stays a column inside each file.
-    Returns one row per written day: game_date, rows, file.
+    Returns one row per written day: game_date, staged rows, file. A day that has
+    no rows any more is not written and not returned; its earlier file stays.
     """
     spark = raw.sparkSession
     lo, hi = after.isoformat(), through.isoformat()
@@ -50,15 +51,10 @@ def write_daily_csv(raw: DataFrame, out_dir: str, after: dt.date, through: dt.da
         )
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    written = spark.read.options(**CSV_OPTIONS).schema(
-        T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS] + [T.StructField("day", T.StringType())])
-    ).csv(out_dir)
-    lo_hi = (F.col("day") > lo) & (F.col("day") <= hi)
-    return (
-        written.where(lo_hi)
-        .groupBy(F.to_date("day").alias("game_date"), F.col("_metadata.file_path").alias("file"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("game_date", "rows", "file")
+    files = [(path.rpartition("/day=")[2].partition("/")[0], path) for path in list_csv_files(spark, out_dir)]
+    rows = days.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+    return rows.join(spark.createDataFrame(files, "day string, file string"), "day").select(
+        F.to_date("day").alias("game_date"), "rows", "file"
     )
 
 

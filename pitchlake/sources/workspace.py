@@ -2,7 +2,8 @@
 
 On a cluster this is the folder named by `spark.checkpoint.dir`, which every
 executor can reach. Only when the session names none (a local run or a test)
-is a fresh local folder created and registered as the checkpoint folder.
+is a fresh local folder created and registered as the checkpoint folder; a
+session on a cluster must name one, as its executors share no local folder.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, registering a fresh local one only when none is set."""
     base = checkpoint_base(spark)
     if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="pitchlake-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)

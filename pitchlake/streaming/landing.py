@@ -10,7 +10,9 @@ watermark is used: a late day is appended like any other.
 With an archive folder, each batch's files are moved there after their rows
 are written; a file left behind by a stop between the commit and the move is
 never loaded again. Spark's file scans skip zero-byte files, so those are
-found by listing the inbox and moved to the archive without loading.
+found by listing the inbox and moved to the archive's `zero_byte` folder without
+loading. One that has content later, as its writer had only created it, goes
+back to the inbox's `filled` folder, a path the stream hasn't seen, and is loaded.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from pitchlake.sources.landing import read_landing_files
 
 IDLE_POLL = "5 seconds"
 MAX_FILES_PER_BATCH = 1000
+ZERO_BYTE = "zero_byte/"
+FILLED = "filled/"
 
 # The fixed schema of the binaryFile source; only `path` is ever read.
 BINARY_FILE_SCHEMA = T.StructType([
@@ -53,11 +57,11 @@ class _Archive:
         self._prefix = self._fs.makeQualified(root).toString().rstrip("/") + "/"
         self._archive = archive_dir.rstrip("/")
 
-    def target(self, path: str):
+    def target(self, path: str, folder: str = ""):
         src = self._path(path)
         qualified = self._fs.makeQualified(src).toString()
         relative = qualified[len(self._prefix):] if qualified.startswith(self._prefix) else src.getName()
-        return self._path(f"{self._archive}/{relative}")
+        return self._path(f"{self._archive}/{folder}{relative}")
 
     def current(self, path: str) -> str:
         """The file's present location: the inbox, or the archive when a replayed batch already moved it."""
@@ -76,8 +80,24 @@ class _Archive:
                 found.append(self._fs.makeQualified(status.getPath()).toString())
         return found
 
-    def move(self, path: str) -> bool:
-        src, target = self._path(path), self.target(path)
+    def return_grown_files(self) -> None:
+        """Move archived zero-byte files that have content by now back to the inbox, below `filled`.
+
+        The stream remembers paths, so it would pass over the old one.
+        """
+        root = self._path(f"{self._archive}/{ZERO_BYTE}")
+        if not self._fs.exists(root):
+            return
+        prefix, files = self._fs.makeQualified(root).toString().rstrip("/") + "/", self._fs.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            back = self._path(self._prefix + FILLED + status.getPath().toString()[len(prefix):])
+            if status.getLen() > 0 and not self._fs.exists(back):
+                self._fs.mkdirs(back.getParent())
+                self._fs.rename(status.getPath(), back)
+
+    def move(self, path: str, folder: str = "") -> bool:
+        src, target = self._path(path), self.target(path, folder)
         if not self._fs.exists(src):
             return bool(self._fs.exists(target))
         self._fs.mkdirs(target.getParent())
@@ -138,10 +158,10 @@ def start_landing_ingest(
 def sweep_empty_files(spark: SparkSession, archive: _Archive) -> DataFrame:
     """Move zero-byte *.csv files of the inbox to the archive; log rows (file, 0, false, moved).
 
-    Landing files appear by atomic rename, so a zero-byte file is empty for
-    good and needs no checkpoint: it holds no rows to load.
+    Those moved earlier that have been filled since go back to the inbox first.
     """
-    moved = [(p, 0, False, archive.move(p)) for p in archive.empty_csv_files()]
+    archive.return_grown_files()
+    moved = [(p, 0, False, archive.move(p, ZERO_BYTE)) for p in archive.empty_csv_files()]
     return spark.createDataFrame(moved, LOG_SCHEMA)
 
 
@@ -165,6 +185,7 @@ def consume_landing_files(
 
     Returns one row per file seen: file, rows loaded, removed.
     """
+    _Archive(spark, inbox, archive_dir).return_grown_files()
     q = start_landing_ingest(spark, inbox, staging_dir, f"{work_dir}/log", f"{work_dir}/checkpoint", archive_dir)
     q.awaitTermination()
     # Empty files can remain when no batch ran after they landed.

@@ -1,9 +1,9 @@
 """The player table maintained while game feeds arrive as a stream.
 
-Per player the kept sighting is the one in the lowest game id (then the
-earliest fetch), whatever order the feeds arrive in: the stream keeps a
-`min_by` aggregate per player in the state store, and every batch republishes
-the complete table, so the final table equals the batch extraction.
+Per game only the earliest readable fetch counts, whatever order the feeds
+arrive in: the stream keeps that fetch's players in the state store. Every batch
+runs the batch extraction over the kept fetches and republishes the complete
+table, so the final table equals the batch result.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlake.operators.relational import broadcast_within, materialize
-from pitchlake.plans.feeds import player_sightings
-from pitchlake.schemas import PLAYER_COLUMNS
+from pitchlake.plans.feeds import extract_players
 from pitchlake.sources.feeds import GAME_DATA_SCHEMA, readable_feeds
 
 # Largest static game-id table broadcast to the stream's tasks.
@@ -47,19 +46,14 @@ def start_player_stream(
         materialize(game_ids.select(F.col("game_id").cast("long").alias("game_pk")).distinct()), MAX_STATIC_ROWS
     )
     known = feeds.join(known_games, "game_pk", "left_semi")
-    docs = known.select(
-        F.col("game_pk").alias("game_id"), "fetched_at", F.from_json("game_data", GAME_DATA_SCHEMA).alias("doc")
-    )
-    ok = player_sightings(docs).where(F.col("reject_reason").isNull())
-    attrs = [c for c in PLAYER_COLUMNS if c != "player_id"]
-    best = ok.groupBy("player_id").agg(
-        F.min_by(F.struct(*attrs), F.struct("game_id", "fetched_at")).alias("_p")
-    )
-    table = best.select("player_id", *[F.col(f"_p.{c}").alias(c) for c in attrs])
+    players = F.from_json("game_data", GAME_DATA_SCHEMA)["players"]
+    fetches = known.select("game_pk", "fetched_at", F.struct(players.alias("players")).alias("doc"))
+    kept = fetches.groupBy("game_pk").agg(F.min("fetched_at").alias("fetched_at"), F.min_by("doc", "fetched_at").alias("doc"))
+    games = kept.select(F.col("game_pk").alias("game_id"), "fetched_at", "doc")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        extract_players(batch).write.mode("overwrite").parquet(out_dir)
 
-    w = table.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
+    w = games.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
     return w.start()

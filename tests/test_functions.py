@@ -53,3 +53,16 @@ def test_iso_dates_only(spark):
 ])
 def test_csv_fields(spark, line, fields):
     assert one_col(spark, [line], csv_fields) == [fields]
+
+
+def test_long_quoted_fields(spark):
+    long = "x" * 100_000
+    doubled = '""' * 50_000
+    assert one_col(spark, [f'a,"{long}",b', f'"{doubled}",', 'a,"b"'], csv_fields) == [["a", long, "b"], ['"' * 50_000, None], ["a", "b"]]
+
+
+def test_integers_are_rounded_once_and_strict_text_ends_with_its_digits(spark):
+    from pitchlake.functions.cleaning import strict_int_text
+
+    assert one_col(spark, ["2.4999999999", "-2147483648", "2147483647.4"], clean_int) == [2, -2147483648, 2147483647]
+    assert one_col(spark, ["12", "-12", "12\n", "1 2", None], strict_int_text) == [True, True, False, False, False]

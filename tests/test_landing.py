@@ -52,3 +52,46 @@ def test_load_matches_by_header_name_and_rejects_bad_headers(spark, data_root, s
     assert as_bag(loaded) == sorted(as_bag(sample) * 2)
     landing.load_landing_files(spark, inbox, staging_dir, mode="replace")
     assert spark.read.parquet(staging_dir).count() == 2 * sample.count()
+
+
+def test_values_keep_spaces_and_line_breaks(spark, data_root, scratch):
+    sample, days = staging_sample(spark, data_root)
+    changed = sample.where(F.col("game_date") == days[0]).limit(5).withColumn("des", F.lit(' padded, "quoted"\nsecond line '))
+    day = dt.date.fromisoformat(days[0])
+    written = landing.write_daily_csv(changed, scratch, day - dt.timedelta(days=1), day).collect()
+    assert [(r.game_date, r.rows) for r in written] == [(day, 5)]
+    rows, status = landing.read_landing_files(spark, landing.csv_files(spark, scratch))
+    assert as_bag(rows) == as_bag(changed)
+    assert [r.rows for r in status.collect()] == [5]
+    # a day without rows is not reported again
+    assert landing.write_daily_csv(changed.limit(0), scratch, day - dt.timedelta(days=1), day).collect() == []
+
+
+def test_empty_files_and_names_with_spaces_are_reported(spark, data_root, scratch, tmp_path):
+    sample, _ = staging_sample(spark, data_root)
+    sample.coalesce(1).write.options(**landing.CSV_OPTIONS).csv(f"{scratch}/made")
+    made = landing.csv_files(spark, f"{scratch}/made")[0].removeprefix("file:")
+    (tmp_path / "day one+%.csv").write_bytes(open(made, "rb").read())
+    (tmp_path / "empty.csv").touch()
+    status = landing.load_landing_files(spark, str(tmp_path), f"{scratch}/staging").collect()
+    assert {r.file.rpartition("/")[2]: (r.rows, r.accepted) for r in status} == {
+        "day one+%.csv": (sample.count(), True), "empty.csv": (0, False)}
+
+
+def test_a_file_filled_after_its_first_sighting_is_loaded(spark, data_root, scratch, tmp_path):
+    from pitchlake.streaming.landing import consume_landing_files
+
+    sample, _ = staging_sample(spark, data_root)
+    sample.coalesce(1).write.options(**landing.CSV_OPTIONS).csv(f"{scratch}/made")
+    content = open(landing.csv_files(spark, f"{scratch}/made")[0].removeprefix("file:"), "rb").read()
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "other.csv").write_bytes(content)
+    folders = (str(inbox), f"{scratch}/staging", str(tmp_path / "archive"), f"{scratch}/work")
+    with open(inbox / "slow.csv", "wb") as writer:
+        first = {r.file.rpartition("/")[2]: (r.rows, r.removed) for r in consume_landing_files(spark, *folders).collect()}
+        assert first == {"other.csv": (sample.count(), True), "slow.csv": (0, True)}
+        writer.write(content)
+    second = {r.file.removeprefix(f"file:{inbox}/"): r.rows for r in consume_landing_files(spark, *folders).collect()}
+    assert second == {"other.csv": sample.count(), "slow.csv": 0, "filled/slow.csv": sample.count()}
+    assert landing.read_staging(spark, folders[1]).count() == 2 * sample.count()
