@@ -9,9 +9,9 @@ EARTH_RADIUS_KM = 6371.0
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Haversine distance in km between two points given in degrees."""
+    """Haversine distance in km between two points given in degrees; NULL when a coordinate is."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(a > 1, 1.0).otherwise(a)))

@@ -118,6 +118,17 @@ def build_pitch_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _warehouse(spark, data_dir).fact.select(*FACT_REPORT_COLUMNS)
 
 
+def pitch_fact_partitioned(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the whole pitch fact by season with each pitch's game date; a season filter reads that season's files only."""
+    ws = _warehouse(spark, data_dir)
+    target = out_dir or fresh_dir(spark, "pitch-by-season")
+    dated = ws.fact.join(ws.game.select("game_id", "game_date"), "game_id").withColumn("season", F.year("game_date"))
+    # Rebalancing gives each season few files and splits a season that is too large for one task.
+    dated.hint("rebalance", F.col("season")).write.mode("overwrite").partitionBy("season").parquet(target)
+    shown = list(FACT_REPORT_COLUMNS)
+    return spark.read.parquet(target).select(*shown[:3], "game_date", "season", *shown[3:])
+
+
 def build_batter(spark: SparkSession, data_dir: str) -> DataFrame:
     return _warehouse(spark, data_dir, names=True).batter
 
@@ -169,6 +180,12 @@ def team_rest_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.team_rest_travel(ws.game, ws.team)
 
 
+def team_miles_travelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miles each team travelled to each of its games, for models of fatigue."""
+    ws = _warehouse(spark, data_dir, zones=True)
+    return features.team_miles_travelled(ws.game, weather.stadium_locations(ws.team, read_table(spark, data_dir, "stadium_sites")))
+
+
 def home_game_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.home_game_gaps(_warehouse(spark, data_dir).game)
 
@@ -297,6 +314,11 @@ def audit_missing_pitcher_names(spark: SparkSession, data_dir: str) -> DataFrame
     return analysis.audit_missing_pitcher_names(ws.fact, ws.pitcher)
 
 
+def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average runs still to come in a half-inning by outs and occupied bases."""
+    return analysis.run_expectancy(_warehouse(spark, data_dir).fact)
+
+
 def orphan_catchers(spark: SparkSession, data_dir: str) -> DataFrame:
     # One pass over the fact gives both id sets; the batter table holds the fact's batters.
     ids = materialize(_warehouse(spark, data_dir).fact.select("batter_id", "fielder_2_1").distinct())

@@ -100,6 +100,26 @@ def audit_missing_pitcher_names(fact: DataFrame, pitcher: DataFrame) -> DataFram
     return typed_pitches(fact).join(unnamed, "pitcher_id", "left_semi").select(*PITCH_ORDER, "pitcher_id")
 
 
+def run_expectancy(fact: DataFrame) -> DataFrame:
+    """Average runs still scored in a half-inning from each state of outs and occupied bases.
+
+    An at-bat counts once, by its first pitch. Its runs are the batting team's
+    highest score after a pitch of the half-inning less its score at that first
+    pitch. Half-innings without any score after a pitch are left out.
+    """
+    half = ["game_id", "inning", "inning_topbot"]
+    away = F.col("inning_topbot") == 1
+    bases = F.concat(*[F.when(F.col(c).isNotNull(), "1").otherwise("0") for c in ("on_1b", "on_2b", "on_3b")])
+    start = F.struct(F.col("outs_when_up").alias("outs"), bases.alias("bases"),
+                     F.when(away, F.col("away_score")).otherwise(F.col("home_score")).alias("score"))
+    after = F.when(away, F.col("post_away_score")).otherwise(F.col("post_home_score"))
+    at_bats = fact.groupBy(*half, "at_bat_number").agg(F.min_by(start, "pitch_number").alias("start"), F.max(after).alias("after"))
+    final = F.max("after").over(Window.partitionBy(*half))
+    runs = at_bats.select("start.outs", "start.bases", (final - F.col("start.score")).alias("runs"), final.alias("final"))
+    return runs.where(F.col("final").isNotNull()).groupBy("outs", "bases").agg(
+        F.count("*").alias("at_bats"), F.avg("runs").alias("avg_runs"))
+
+
 def orphan_catchers(fact: DataFrame, batter: DataFrame) -> DataFrame:
     """Distinct catcher ids that are NOT IN the batter ids (SQL NULL rules)."""
     catchers = fact.select(F.col("fielder_2_1").alias("catcher_id")).where(F.col("catcher_id").isNotNull()).distinct()

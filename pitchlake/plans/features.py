@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlake.functions.geo import haversine_km
 from pitchlake.operators.windows import change_since_previous, days_since_previous
 
 FIRST_GAME = 999
+KM_PER_MILE = 1.609344
 
 
 def team_game_rows(game: DataFrame) -> DataFrame:
@@ -37,6 +39,22 @@ def team_rest_travel(game: DataFrame, team: DataFrame) -> DataFrame:
     return rows.select("game_id", "game_date", "team_id", "days_break", "tz_change")
 
 
+def team_miles_travelled(game: DataFrame, parks: DataFrame) -> DataFrame:
+    """Two rows per game with the miles each team travelled from the park of its previous game.
+
+    `parks` has team_id, lat and long. Miles are 0 when the park is the same one,
+    and NULL for a team's first game and when either park has no location.
+    """
+    located = parks.select(F.col("team_id").alias("home_team_id"), "lat", "long")
+    rows = team_game_rows(game).join(located, "home_team_id", "left")
+    schedule = Window.partitionBy("team_id").orderBy("game_date", "game_id")
+    before = {c: F.lag(c).over(schedule) for c in ("home_team_id", "lat", "long")}
+    rows = rows.withColumns({f"_{c}": column for c, column in before.items()})
+    apart = haversine_km(F.col("_lat"), F.col("_long"), F.col("lat"), F.col("long")) / KM_PER_MILE
+    stayed = (F.col("_home_team_id") == F.col("home_team_id")) & F.col("lat").isNotNull() & F.col("long").isNotNull()
+    return rows.select("game_id", "team_id", "game_date", F.when(stayed, F.lit(0.0)).otherwise(apart).alias("miles"))
+
+
 def home_game_gaps(game: DataFrame) -> DataFrame:
     """Days since the home team's previous home game, 999 for its first."""
     out = days_since_previous(game, ["home_team_id"], "game_date", ["game_id"], "days_since_home", FIRST_GAME)

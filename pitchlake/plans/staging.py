@@ -67,8 +67,13 @@ def raw_value_domains(raw: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:
 
 
 def duplicate_pitch_keys(raw: DataFrame) -> DataFrame:
-    """Pitch keys (as text) found in two or more staging rows, with copies and distinct whole rows."""
-    whole = F.struct(*[F.col(f"`{c}`") for c in raw.columns])
+    """Pitch keys (as text) found in two or more staging rows, with copies and distinct whole rows.
+
+    Rows are compared by a 256-bit digest in which every value follows its
+    length and NULL has none, so only keys and digests are shuffled.
+    """
+    texts = [F.col(f"`{c}`").cast("string") for c in raw.columns]
+    whole = F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
     return (
         raw.groupBy(*RAW_KEY)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(whole).alias("distinct_rows"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.cleaning import nan_to_null
-from pitchlake.operators.relational import key_set_difference
+from pitchlake.operators.relational import bounded_broadcast, key_set_difference
 from pitchlake.operators.spatial import nearest_k
 from pitchlake.schemas import WEATHER_MEASURES
 
@@ -78,10 +78,14 @@ def morning_first_observation(hours: DataFrame) -> DataFrame:
     return first.select("station_id", "day", "obs_time", *[nan_to_null(m).alias(m) for m in WEATHER_MEASURES])
 
 
+# Chosen stations are broadcast up to this number.
+MAX_STATIONS = 1_000_000
+
+
 def game_weather(game: DataFrame, station_of_team: DataFrame, hours: DataFrame) -> DataFrame:
     """Every game with its home park station's first morning reading on the game date."""
     stations = station_of_team.where(F.col("station_id").isNotNull()).select("station_id").distinct()
-    relevant = hours.join(F.broadcast(stations), "station_id", "left_semi")  # at most one station per team
+    relevant = hours.join(bounded_broadcast(stations, MAX_STATIONS), "station_id", "left_semi")
     morning = morning_first_observation(relevant)
     with_station = game.join(
         station_of_team.select(F.col("team_id").alias("home_team_id"), "station_id"), "home_team_id", "left"
