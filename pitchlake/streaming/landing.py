@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlake.operators.relational import materialize
+from pitchlake.sources.csv_folder import list_csv_files
 from pitchlake.sources.landing import read_landing_files
 
 IDLE_POLL = "5 seconds"
@@ -171,11 +172,13 @@ def ingest_log(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def stream_ingest_landing_files(spark: SparkSession, inbox: str, staging_dir: str, work_dir: str) -> DataFrame:
-    """Drain the inbox into staging; returns (file, rows) for files that added rows."""
+    """Drain the inbox into staging; returns (file, rows) for every *.csv file that arrived, 0 for those without rows."""
     q = start_landing_ingest(spark, inbox, staging_dir, f"{work_dir}/log", f"{work_dir}/checkpoint")
     q.awaitTermination()
     log = ingest_log(spark, f"{work_dir}/log")
-    return log.where(F.col("rows") > 0).groupBy("file").agg(F.sum("rows").cast("long").alias("rows"))
+    loaded = log.groupBy("file").agg(F.sum("rows").cast("long").alias("rows"))
+    arrived = spark.createDataFrame([(path,) for path in list_csv_files(spark, inbox)], "file string")
+    return arrived.join(loaded, "file", "full").select("file", F.coalesce("rows", F.lit(0).cast("long")).alias("rows"))
 
 
 def consume_landing_files(

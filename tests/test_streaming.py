@@ -96,3 +96,14 @@ def test_polling_ingest_picks_up_files_landed_while_running(spark, data_root, sc
     in_range = raw.where((F.col("game_date") > "2008-03-24") & (F.col("game_date") <= "2023-11-25"))
     assert sorted(map(tuple, landing.read_staging(spark, staging_dir).collect()), key=str) == \
         sorted(map(tuple, in_range.collect()), key=str)
+
+
+def test_ingest_lists_every_file(spark, data_root, scratch, tmp_path):
+    from pitchlake.schemas import RAW_COLUMNS
+    from pitchlake.streaming.landing import stream_ingest_landing_files
+
+    (tmp_path / "header only.csv").write_text(",".join(RAW_COLUMNS) + "\n")
+    (tmp_path / "zero.csv").touch()
+    (tmp_path / "one row.csv").write_text(",".join(RAW_COLUMNS) + "\n" + ",".join("x" for _ in RAW_COLUMNS) + "\n")
+    found = stream_ingest_landing_files(spark, str(tmp_path), f"{scratch}/staging", f"{scratch}/work").collect()
+    assert {r.file.rpartition("/")[2]: r.rows for r in found} == {"header only.csv": 0, "zero.csv": 0, "one row.csv": 1}
