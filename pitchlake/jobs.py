@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.cleaning import clean_int
-from pitchlake.plans import analysis, feeds, features, odds, staging, warehouse, weather
+from pitchlake.plans import analysis, feeds, features, odds, staging, stored_schema, warehouse, weather
 from pitchlake.sources import feeds as feed_source
 from pitchlake.sources import landing
 from pitchlake.sources.workspace import fresh_dir
@@ -167,6 +167,34 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
     return warehouse.write_star_schema(_warehouse(spark, data_dir, zones=True, names=True, whole_rows=True), target)
 
 
+def stored_pitch_details(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    """Every pitch in words, answered from the stored star schema at `schema_dir`; without one, a schema is stored first."""
+    if schema_dir is None:
+        schema_dir = fresh_dir(spark, "star-schema")
+        build_star_schema(spark, data_dir, schema_dir)
+    return stored_schema.pitch_details(stored_schema.StoredStarSchema(spark, schema_dir))
+
+
+def incremental_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load staging season by season into a stored star schema and report the rows that each season added."""
+    return stored_schema.load_by_season(
+        _raw(spark, data_dir), out_dir or fresh_dir(spark, "star-schema"),
+        read_table(spark, data_dir, "team_zones"), read_table(spark, data_dir, "player_names"),
+    )
+
+
+def reconcile_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fact and the quarantined rows, and account per game for every staging row; fails if any is lost."""
+    target = out_dir or fresh_dir(spark, "load")
+    quarantined = quarantine_bad_raw_rows(spark, data_dir, f"{target}/quarantine")
+    fact = _store(_warehouse(spark, data_dir, whole_rows=True).fact, "pitch", f"{target}/pitch")
+    report = materialize(staging.reconcile_load(_raw(spark, data_dir), quarantined, fact))
+    lost = report.where("staged <> quarantined + repeats + loaded").count()
+    if lost:
+        raise RuntimeError(f"the load at {target} doesn't account for every staged row of {lost} games")
+    return report
+
+
 def backfill_daily_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the backfill range of staging as one headed CSV file per day."""
     target = out_dir or fresh_dir(spark, "daily-files")
@@ -319,6 +347,18 @@ def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.run_expectancy(_warehouse(spark, data_dir).fact)
 
 
+def batter_hot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batter's pitches and hits per zone over the five games before each game."""
+    ws = _warehouse(spark, data_dir)
+    return analysis.batter_hot_zones(ws.fact, ws.game, ws.dictionary("play_event"))
+
+
+def pitch_type_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each pitcher throws against how each batter faced by them fares with it."""
+    ws = _warehouse(spark, data_dir)
+    return analysis.pitch_type_matchups(ws.fact, ws.dimensions)
+
+
 def orphan_catchers(spark: SparkSession, data_dir: str) -> DataFrame:
     # One pass over the fact gives both id sets; the batter table holds the fact's batters.
     ids = materialize(_warehouse(spark, data_dir).fact.select("batter_id", "fielder_2_1").distinct())
@@ -410,6 +450,24 @@ def game_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.game_weather(ws.game, stations, read_table(spark, data_dir, "station_hours"))
 
 
+def game_time_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather in the hours after each game's scheduled start."""
+    ws = _warehouse(spark, data_dir, zones=True)
+    stations = weather.nearest_weather_station(
+        ws.team, read_table(spark, data_dir, "stadium_sites"), read_table(spark, data_dir, "weather_stations")
+    )
+    hours, starts = read_table(spark, data_dir, "station_hours"), read_table(spark, data_dir, "game_starts")
+    return weather.game_time_weather(ws.game, stations, hours, starts)
+
+
+def game_park_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wind at game time along and across the field."""
+    # Documents are parsed once; only their venues are stored.
+    docs = materialize(_docs(spark, data_dir).select("game_id", "fetched_at", F.struct("doc.venue").alias("doc")))
+    venues = docs.select("game_id", F.col("doc.venue.id").alias("venue_id"))
+    return weather.game_park_wind(game_time_weather(spark, data_dir), venues, feeds.extract_stadiums(docs))
+
+
 # ---- odds ----------------------------------------------------------------
 
 def consolidate_odds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,6 +478,12 @@ def odds_files_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.odds_files_by_name(read_table(spark, data_dir, "odds_lines"))
 
 
+def game_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Betting odds with the games they were offered for."""
+    ws = _warehouse(spark, data_dir)
+    return odds.game_odds(odds_files_by_name(spark, data_dir), ws.game, ws.team_ids, read_table(spark, data_dir, "odds_team_codes"))
+
+
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed feed rows that cannot be read, with the reason."""
     return feed_source.feed_rejects(read_table(spark, data_dir, "game_feeds"))

@@ -8,10 +8,12 @@ and game first, then within a game) rather than by one window per pitcher.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.operators.relational import anti_not_in
+from pitchlake.operators.relational import anti_not_in, materialize
 from pitchlake.operators.windows import mean_or_null, running_totals, sequence_positions
 from pitchlake.schemas import FACT_KEY
 
@@ -151,3 +153,52 @@ def pitcher_game_summary(fact: DataFrame) -> DataFrame:
         F.avg("release_speed").alias("mean_release_speed"),
         F.max("release_speed").alias("max_release_speed"),
     )
+
+
+HITS = ("single", "double", "triple", "home_run")
+# A batter's form is taken from this many games before the current one.
+FORM_GAMES = 5
+
+
+def _outcome_ids(play_event: DataFrame, outcomes: Sequence[str]) -> DataFrame:
+    return play_event.where(F.col("value").isin(*outcomes)).select(F.col("id").alias("play_event_id"), F.lit(1).alias("_found"))
+
+
+def batter_hot_zones(fact: DataFrame, game: DataFrame, play_event: DataFrame) -> DataFrame:
+    """Before each game of a batter: pitches and hits per zone over the batter's five games before it.
+
+    The fact is read once into counts per batter, game and zone. Each count is
+    then handed to the five games after its own, found by their number in the
+    batter's schedule, so no window runs over pitches.
+    """
+    marked = fact.join(_outcome_ids(play_event, HITS), "play_event_id", "left")
+    counts = materialize(marked.groupBy("batter_id", "game_id", "zone").agg(F.count("*").alias("pitches"), F.count("_found").alias("hits")))
+    schedule = Window.partitionBy("batter_id").orderBy("game_date", "game_id")
+    games = counts.select("batter_id", "game_id").distinct().join(game.select("game_id", "game_date"), "game_id").select(
+        "batter_id", "game_id", F.row_number().over(schedule).alias("_n"))
+    later = F.explode(F.sequence(F.col("_n") + 1, F.col("_n") + FORM_GAMES))
+    form = counts.where(F.col("zone").isNotNull()).join(games, ["batter_id", "game_id"]).select(
+        "batter_id", "zone", "pitches", "hits", later.alias("_n"))
+    sums = form.groupBy("batter_id", "_n", "zone").agg(F.sum("pitches").alias("pitches"), F.sum("hits").alias("hits"))
+    return sums.join(games, ["batter_id", "_n"]).select("batter_id", "game_id", "zone", "pitches", "hits")
+
+
+def pitch_type_matchups(fact: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """For each pitcher and batter who met: the pitcher's share of each pitch type and how the batter fares against it.
+
+    The fact is read once into counts per pitcher, batter and type; shares and
+    the batter's record are sums of those.
+    """
+    events = dimensions.where(F.col("dimension") == "play_event")
+    types = dimensions.where(F.col("dimension") == "pitch_type").select(F.col("id").alias("pitch_type_id"), F.col("value").alias("pitch_type"))
+    marked = typed_pitches(fact).join(_outcome_ids(events, ["home_run"]), "play_event_id", "left")
+    counts = materialize(marked.groupBy("pitcher_id", "batter_id", "pitch_type_id").agg(F.count("*").alias("n"), F.count("_found").alias("runs")))
+    thrown = counts.groupBy("pitcher_id", "pitch_type_id").agg(F.sum("n").alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("pitcher_id"))
+    shares = thrown.select("pitcher_id", "pitch_type_id", share.alias("pitcher_share")).join(types, "pitch_type_id")
+    faced = counts.groupBy("batter_id", "pitch_type_id").agg(F.sum("n").alias("_faced"), F.sum("runs").alias("_runs"))
+    met = counts.select("pitcher_id", "batter_id").distinct()
+    return met.join(shares, "pitcher_id").join(faced, ["batter_id", "pitch_type_id"], "left").select(
+        "pitcher_id", "batter_id", "pitch_type", "pitcher_share",
+        F.coalesce("_faced", F.lit(0)).alias("batter_pitches"), F.coalesce("_runs", F.lit(0)).alias("batter_home_runs"),
+    )

@@ -13,11 +13,14 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent
 PRELUDE = "star_schema_views"
 FAMILIES = {
-    "nearest_station_views": ("nearest_weather_station", "morning_first_observation", "game_weather"),
-    "odds_views": ("odds_files_by_name", "consolidate_odds"),
+    "nearest_station_views": (
+        "nearest_weather_station", "morning_first_observation", "game_weather", "game_time_weather", "game_park_wind",
+    ),
+    "game_time_views": ("game_time_weather", "game_park_wind"),
+    "odds_views": ("odds_files_by_name", "consolidate_odds", "game_odds"),
     "feed_views": (
         "parse_game_feeds", "extract_players", "extract_stadiums", "extract_stadium_seasons",
-        "extract_feed_weather", "games_missing_feeds",
+        "extract_feed_weather", "games_missing_feeds", "game_park_wind",
     ),
 }
 SHARED = {PRELUDE, *FAMILIES}

@@ -135,3 +135,22 @@ def pitcher_hand_conflicts(raw: DataFrame) -> DataFrame:
         .agg(F.count_distinct("hand").alias("hands"), F.count_distinct("name").alias("names"))
         .where((F.col("hands") > 1) | (F.col("names") > 1))
     )
+
+
+def reconcile_load(raw: DataFrame, quarantined: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per game: staged rows, and how many of them were quarantined, dropped as repeats of a pitch, or loaded.
+
+    Staged rows and repeats are counted in staging, the others in the written
+    tables, so a lost or doubled row shows as a difference. Rows whose game id
+    isn't an integer share one row without game id.
+    """
+    game_id = F.when(strict_int_text("game_pk"), clean_int("game_pk")).alias("game_id")
+    key = [game_id, clean_int("at_bat_number").alias("_a"), clean_int("pitch_number").alias("_p"), quarantine_reason().isNull().alias("_ok")]
+    copies = raw.select(*key).groupBy("game_id", "_a", "_p", "_ok").agg(F.count("*").alias("_n"))
+    staged = copies.groupBy("game_id").agg(
+        F.sum("_n").alias("staged"), F.sum(F.when(F.col("_ok"), F.col("_n") - 1).otherwise(0)).alias("repeats"))
+    parts = staged.select("game_id", "staged", F.lit(0).alias("quarantined"), "repeats", F.lit(0).alias("loaded")).unionByName(
+        quarantined.groupBy(game_id).agg(F.count("*").alias("quarantined")), allowMissingColumns=True).unionByName(
+        fact.groupBy("game_id").agg(F.count("*").alias("loaded")), allowMissingColumns=True)
+    counts = ["staged", "quarantined", "repeats", "loaded"]
+    return parts.groupBy("game_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])

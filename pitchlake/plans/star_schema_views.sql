@@ -58,6 +58,7 @@ typed AS (
     CAST(round(TRY_CAST(nullif(balls, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS balls,
     CAST(round(TRY_CAST(nullif(strikes, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS strikes,
     CAST(round(TRY_CAST(nullif(fielder_2_1, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS fielder_2_1,
+    CAST(round(TRY_CAST(nullif(zone, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS zone,
     TRY_CAST(nullif(release_spin_rate, 'NaN') AS DOUBLE) AS release_spin_rate,
     TRY_CAST(nullif(spin_axis, 'NaN') AS DOUBLE) AS spin_axis,
     TRY_CAST(nullif(release_extension, 'NaN') AS DOUBLE) AS release_extension
@@ -67,7 +68,7 @@ fact AS (
   SELECT t.game_id, t.at_bat_number, t.pitch_number, t.pitcher_id, t.batter_id, t.inning_topbot,
     t.if_fielding_alignment, t.of_fielding_alignment, t.stand, pt.id AS pitch_type_id,
     t.pitch_outcome_type, pe.id AS play_event_id, pd.id AS play_description_id, t.bb_type,
-    t.release_speed, t.balls, t.strikes, t.fielder_2_1
+    t.release_speed, t.balls, t.strikes, t.fielder_2_1, t.zone
   FROM (
     SELECT *, row_number() OVER (PARTITION BY game_id, at_bat_number, pitch_number) AS copy_no FROM typed
   ) AS t

@@ -80,6 +80,8 @@ def morning_first_observation(hours: DataFrame) -> DataFrame:
 
 # Chosen stations are broadcast up to this number.
 MAX_STATIONS = 1_000_000
+# A reading counts as weather at game time up to this many hours after the start.
+GAME_HOURS = 12
 
 
 def game_weather(game: DataFrame, station_of_team: DataFrame, hours: DataFrame) -> DataFrame:
@@ -93,3 +95,46 @@ def game_weather(game: DataFrame, station_of_team: DataFrame, hours: DataFrame)
     return with_station.join(
         morning.withColumnRenamed("day", "game_date"), ["station_id", "game_date"], "left"
     ).select("game_id", "station_id", "obs_time", *WEATHER_MEASURES)
+
+
+def game_time_weather(game: DataFrame, station_of_team: DataFrame, hours: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every game with its home park station's first reading from the scheduled start to twelve hours later.
+
+    Games meet readings by station and day (the day of the start and, past
+    midnight, the next), so each game is compared with two days of readings at
+    most. Measures are NULL when the start, the station or a reading is missing.
+    """
+    start = starts.groupBy(F.col("game_pk").alias("game_id")).agg(F.min("start_time").alias("start_time"))
+    stations = station_of_team.select(F.col("team_id").alias("home_team_id"), "station_id")
+    games = game.join(start, "game_id", "left").join(stations, "home_team_id", "left").select("game_id", "start_time", "station_id")
+
+    until = F.timestamp_add("HOUR", F.lit(GAME_HOURS), F.col("start_time"))
+    days = F.array_distinct(F.array(F.to_date("start_time"), F.to_date(until)))
+    wanted = games.where(F.col("station_id").isNotNull()).select("*", until.alias("_until"), F.explode(days).alias("_day"))
+    chosen = bounded_broadcast(stations.select("station_id").where(F.col("station_id").isNotNull()).distinct(), MAX_STATIONS)
+    readings = hours.join(chosen, "station_id", "left_semi").withColumn("_day", F.to_date("obs_time"))
+    near = wanted.join(readings, ["station_id", "_day"]).where(F.col("obs_time").between(F.col("start_time"), F.col("_until")))
+    first = near.groupBy("game_id").agg(
+        F.min("obs_time").alias("obs_time"), *[F.min_by(m, "obs_time").alias(m) for m in WEATHER_MEASURES]
+    )
+    return games.join(first, "game_id", "left").select(
+        "game_id", "start_time", "station_id", "obs_time", *[nan_to_null(m).alias(m) for m in WEATHER_MEASURES]
+    )
+
+
+def game_park_wind(weather: DataFrame, venue_of_game: DataFrame, stadiums: DataFrame) -> DataFrame:
+    """Wind at game time along and across the line from home plate to centre field.
+
+    `wdir` is where the wind comes from and `azimuth` where centre field lies,
+    both in degrees clockwise from north. `wind_out` is positive when blowing
+    towards centre field, `wind_across` when blowing from left to right field.
+    """
+    parks = venue_of_game.select("game_id", "venue_id").join(
+        stadiums.select(F.col("stadium_id").alias("venue_id"), "azimuth"), "venue_id", "left"
+    )
+    angle = F.radians(F.col("wdir") - F.col("azimuth"))
+    return weather.join(parks, "game_id", "left").select(
+        "game_id", "venue_id", "azimuth",
+        (-F.col("wspd") * F.cos(angle)).alias("wind_out"),
+        (-F.col("wspd") * F.sin(angle)).alias("wind_across"),
+    )
