@@ -11,13 +11,14 @@ how much a batch added can be read from the tables themselves.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.cleaning import clean_int, parse_iso_date
-from pitchlake.operators.relational import broadcast_within, materialize
+from pitchlake.operators.relational import materialize
 from pitchlake.plans import warehouse
 from pitchlake.plans.staging import passing_rows, quarantine_bad_raw_rows
 from pitchlake.schemas import CODE_DIMENSIONS, FACT_KEY, FACT_SPEC
@@ -36,8 +37,8 @@ TABLES = {
 class StoredStarSchema:
     """The tables stored below `folder`; a table that isn't there yet is empty.
 
-    Tables that are joined to the fact are broadcast when their stored row
-    count is within the limit.
+    Spark knows the size of stored tables, so joins broadcast the small ones
+    by themselves and shuffle the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,16 +48,13 @@ class StoredStarSchema:
     def table(self, name: str) -> DataFrame:
         return read_or_empty(self.spark, f"{self.folder}/{name}", TABLES[name])
 
-    def _small(self, df: DataFrame) -> DataFrame:
-        return broadcast_within(df, warehouse.MAX_BROADCAST_ROWS)
-
     @cached_property
     def fact(self) -> DataFrame:
         return self.table("pitch")
 
     @cached_property
     def game_typed(self) -> DataFrame:
-        return self._small(self.table("game"))
+        return self.table("game")
 
     @property
     def game(self) -> DataFrame:
@@ -64,15 +62,15 @@ class StoredStarSchema:
 
     @cached_property
     def pitcher(self) -> DataFrame:
-        return self._small(self.table("pitcher"))
+        return self.table("pitcher")
 
     @cached_property
     def batter(self) -> DataFrame:
-        return self._small(self.table("batter"))
+        return self.table("batter")
 
     @cached_property
     def team(self) -> DataFrame:
-        return self._small(self.table("team"))
+        return self.table("team")
 
     @property
     def team_ids(self) -> DataFrame:
@@ -80,7 +78,7 @@ class StoredStarSchema:
 
     def dictionary(self, name: str) -> DataFrame:
         id_col, text_col = DICTIONARIES[name]
-        return self._small(self.table(name).select(F.col(id_col).alias("id"), F.col(text_col).alias("value")))
+        return self.table(name).select(F.col(id_col).alias("id"), F.col(text_col).alias("value"))
 
     @cached_property
     def dimensions(self) -> DataFrame:
@@ -89,7 +87,7 @@ class StoredStarSchema:
         for name, (id_col, text_col) in DICTIONARIES.items():
             part = self.table(name).select(F.lit(name).alias("dimension"), F.col(id_col).alias("id"), F.col(text_col).alias("value"))
             parts = part if parts is None else parts.unionByName(part)
-        return self._small(parts)
+        return parts
 
 
 def pitch_details(schema: StoredStarSchema) -> DataFrame:
@@ -142,14 +140,19 @@ def load_batch(folder: str, label: int, batch: DataFrame, team_zones: DataFrame,
             append(name, new.select(F.col("id").alias(id_col), F.col("value").alias(text_col)))
 
     stored = StoredStarSchema(spark, folder)
-    append("pitch", warehouse.new_pitches(stored.fact, batch, stored.dimensions))
-    append("pitcher", warehouse.build_pitcher(batch).join(stored.pitcher, "pitcher_id", "left_anti"))
+    games = materialize(warehouse.build_game_rows(batch, stored.team_ids, stored.dimensions))
     batters = batch.select(clean_int("batter").alias("batter_id")).join(stored.batter, "batter_id", "left_anti")
-    append("batter", warehouse.build_batter(batters, player_names))
-    games = warehouse.build_game_rows(batch, stored.team_ids, stored.dimensions).join(stored.game, "game_id", "left_anti")
+    new = {
+        "pitch": lambda: warehouse.unseen_pitches(warehouse.build_pitch_fact(batch, stored.dimensions), stored.fact, games),
+        "pitcher": lambda: warehouse.build_pitcher(batch).join(stored.pitcher, "pitcher_id", "left_anti"),
+        "batter": lambda: warehouse.build_batter(batters, player_names),
+    }
+    # The three tables don't depend on each other, so their jobs share the cluster.
+    with ThreadPoolExecutor(len(new)) as pool:
+        list(pool.map(lambda table: append(table, new[table]()), new))
     # All pitches of a new game came with this batch.
-    valid = warehouse.flag_valid_games(games, spark.read.parquet(f"{folder}/pitch/season={label}"))
-    append("game", games.join(valid, "game_id"))
+    valid = warehouse.flag_valid_games(games, read_or_empty(spark, f"{folder}/pitch/season={label}", TABLES["pitch"]))
+    append("game", games.join(stored.game, "game_id", "left_anti").join(valid, "game_id"))
 
 
 def load_by_season(raw: DataFrame, folder: str, team_zones: DataFrame, player_names: DataFrame) -> DataFrame:

@@ -303,23 +303,24 @@ class Warehouse:
         return build_batter(self.fact, self.player_names)
 
 
-def new_pitches(stored: DataFrame, batch_raw: DataFrame, dimensions: DataFrame) -> DataFrame:
-    """The batch's fact rows whose key is not stored.
+def unseen_pitches(new: DataFrame, stored: DataFrame, games: DataFrame) -> DataFrame:
+    """Rows of `new` whose pitch key is not stored.
 
-    The batch is built with the same dictionaries and stored once; the stored
-    keys are narrowed to the batch's games (a semi-join on game id, broadcast
-    when the batch's game list is small) before the anti-join, so a merge
-    shuffles the keys of the games it touches, not every stored key.
+    The stored keys are narrowed to `games`, the games of the new rows, before
+    the anti-join, so it shuffles the keys of those games and not every stored key.
     """
-    new = materialize(build_pitch_fact(batch_raw, dimensions))
-    games = broadcast_within(materialize(new.select("game_id").distinct()), MAX_BROADCAST_ROWS)
-    stored_keys = stored.select(*FACT_KEY).join(games, "game_id", "left_semi")
+    stored_keys = stored.select(*FACT_KEY).join(games.select("game_id"), "game_id", "left_semi")
     return new.join(stored_keys, list(FACT_KEY), "left_anti").select(*FACT_COLUMNS)
 
 
 def merge_pitch_fact(stored: DataFrame, batch_raw: DataFrame, dimensions: DataFrame) -> DataFrame:
-    """Stored fact rows unchanged plus the batch's new pitches; merging the same batch twice adds nothing."""
-    return stored.select(*FACT_COLUMNS).unionByName(new_pitches(stored, batch_raw, dimensions))
+    """Stored fact rows unchanged plus the batch's pitches whose key is not stored.
+
+    The batch is built with the same dictionaries and stored once. Merging the same batch twice adds nothing.
+    """
+    new = materialize(build_pitch_fact(batch_raw, dimensions))
+    games = broadcast_within(materialize(new.select("game_id").distinct()), MAX_BROADCAST_ROWS)
+    return stored.select(*FACT_COLUMNS).unionByName(unseen_pitches(new, stored, games))
 
 
 # Measures once read from staging without the missing-value guard.

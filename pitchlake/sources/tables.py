@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,5 +30,4 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if not target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
         return spark.createDataFrame([], schema)
-    table = spark.read.schema(schema).parquet(path)
-    return table.select(*spark.createDataFrame([], schema).columns)
+    return spark.read.schema(schema).parquet(path).select(*T.StructType.fromDDL(schema).names)
