@@ -258,7 +258,7 @@ def count_typed_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.count_at_bats(_warehouse(spark, data_dir).fact)
+    return analysis.count_at_bats(_warehouse(spark, data_dir).fact_without_codes)
 
 
 def busiest_pitcher(raw: DataFrame) -> int | None:
@@ -344,7 +344,7 @@ def audit_missing_pitcher_names(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average runs still to come in a half-inning by outs and occupied bases."""
-    return analysis.run_expectancy(_warehouse(spark, data_dir).fact)
+    return analysis.run_expectancy(_warehouse(spark, data_dir).fact_without_codes)
 
 
 def batter_hot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,7 +361,7 @@ def pitch_type_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_catchers(spark: SparkSession, data_dir: str) -> DataFrame:
     # One pass over the fact gives both id sets; the batter table holds the fact's batters.
-    ids = materialize(_warehouse(spark, data_dir).fact.select("batter_id", "fielder_2_1").distinct())
+    ids = materialize(_warehouse(spark, data_dir).fact_without_codes.select("batter_id", "fielder_2_1").distinct())
     return analysis.orphan_catchers(ids, ids.select("batter_id").where(F.col("batter_id").isNotNull()).distinct())
 
 
@@ -376,8 +376,10 @@ def _game_ids(raw: DataFrame) -> DataFrame:
     return staging.passing_rows(raw).select(clean_int("game_pk").alias("game_id")).distinct()
 
 
-def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_source.parse_game_feeds(read_table(spark, data_dir, "game_feeds"), _game_ids(_raw(spark, data_dir)))
+def _docs(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    """One document per known game with the named parts, or all."""
+    parts = parts or tuple(feed_source.GAME_DATA_SCHEMA.names)
+    return feed_source.parse_game_feeds(read_table(spark, data_dir, "game_feeds"), _game_ids(_raw(spark, data_dir)), parts)
 
 
 def parse_game_feeds(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
@@ -389,19 +391,19 @@ def parse_game_feeds(spark: SparkSession, data_dir: str, rejects_dir: str | None
 def extract_players(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
     """One row per player; sightings that can't become players are written to a rejects table."""
     _store(player_rejects(spark, data_dir), "player-rejects", rejects_dir)
-    return feeds.extract_players(_docs(spark, data_dir))
+    return feeds.extract_players(_docs(spark, data_dir, "players"))
 
 
 def extract_stadiums(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.extract_stadiums(_docs(spark, data_dir))
+    return feeds.extract_stadiums(_docs(spark, data_dir, "venue"))
 
 
 def extract_stadium_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.extract_stadium_seasons(_docs(spark, data_dir))
+    return feeds.extract_stadium_seasons(_docs(spark, data_dir, "venue"))
 
 
 def extract_feed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.extract_feed_weather(_docs(spark, data_dir))
+    return feeds.extract_feed_weather(_docs(spark, data_dir, "weather"))
 
 
 def games_missing_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,8 +464,7 @@ def game_time_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_park_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind at game time along and across the field."""
-    # Documents are parsed once; only their venues are stored.
-    docs = materialize(_docs(spark, data_dir).select("game_id", "fetched_at", F.struct("doc.venue").alias("doc")))
+    docs = materialize(_docs(spark, data_dir, "venue"))
     venues = docs.select("game_id", F.col("doc.venue.id").alias("venue_id"))
     return weather.game_park_wind(game_time_weather(spark, data_dir), venues, feeds.extract_stadiums(docs))
 
@@ -491,7 +492,7 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player sightings of kept feeds that cannot become player rows, with the reason."""
-    return feeds.player_rejects(_docs(spark, data_dir))
+    return feeds.player_rejects(_docs(spark, data_dir, "players"))
 
 
 def pitcher_game_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,12 +80,6 @@ def extend_code_dimension(stored: DataFrame, batch: DataFrame, source_col: str)
     return assign_surrogate_keys(values, "value", "id", existing=stored.select("id", "value"))
 
 
-def build_team(raw: DataFrame, team_zones: DataFrame) -> DataFrame:
-    """Teams seen at home or away, ids 1.. in ascending code order, with a time-zone code (default 0)."""
-    codes = raw.select(F.explode(F.array("home_team", "away_team")).alias("abbrev"))
-    return attach_time_zones(assign_surrogate_keys(codes, "abbrev", "team_id"), team_zones)
-
-
 def attach_time_zones(team_ids: DataFrame, team_zones: DataFrame) -> DataFrame:
     """(team_id, abbrev) plus the zone code of the abbrev's team_zones row; 0 when absent or unknown."""
     zones = team_zones.select("abbrev", encode_category("zone", TIME_ZONE_CODES, 0).alias("_zone"))
@@ -95,16 +89,20 @@ def attach_time_zones(team_ids: DataFrame, team_zones: DataFrame) -> DataFrame:
 
 
 def build_pitcher(raw: DataFrame) -> DataFrame:
-    """One row per pitcher: name and hand from the pitcher's first loadable staged pitch."""
+    """One row per pitcher: name and hand from the pitcher's first loadable staged pitch.
+
+    Pitches are first hash-aggregated to one row per pitcher, spelling and
+    game; choosing among texts sorts, so it works on that smaller table.
+    """
     rows = passing_rows(raw).select(
         clean_int("pitcher").alias("pitcher_id"),
         missing_to_null("player_name").alias("name"),
         F.when(F.col("p_throws") == "R", F.lit(0)).otherwise(F.lit(1)).alias("throws"),
         clean_int("game_pk").alias("_g"),
-        clean_int("at_bat_number").alias("_a"),
-        clean_int("pitch_number").alias("_p"),
+        pair_order(clean_int("at_bat_number"), clean_int("pitch_number")).alias("_order"),
     )
-    first = first_per_key(rows, ["pitcher_id"], ["_g", "_a", "_p"])
+    games = rows.groupBy("pitcher_id", "name", "throws", "_g").agg(F.min("_order").alias("_order"))
+    first = first_per_key(games, ["pitcher_id"], ["_g", "_order"])
     return first.select("pitcher_id", "name", "throws")
 
 
@@ -155,8 +153,8 @@ def typed_pitch_rows(raw: DataFrame) -> DataFrame:
     return rows.select(*exprs)
 
 
-def build_pitch_fact(raw: DataFrame, dimensions: DataFrame) -> DataFrame:
-    """The 68-column pitch fact, one row per pitch key.
+def build_pitch_fact(raw: DataFrame, dimensions: DataFrame | None) -> DataFrame:
+    """The 68-column pitch fact, one row per pitch key; without `dimensions`, it has no dictionary ids.
 
     Parsing and the dictionary lookups (broadcast when the dictionaries are
     small) run in the scan stage; the only shuffle is the de-duplication on
@@ -164,6 +162,8 @@ def build_pitch_fact(raw: DataFrame, dimensions: DataFrame) -> DataFrame:
     numeric by then, so the de-duplication is a hash aggregate, not a sort.
     """
     rows = typed_pitch_rows(raw)
+    if dimensions is None:
+        return any_per_key(rows.select(*[c for c in FACT_COLUMNS if c not in FACT_DICTIONARIES]), FACT_KEY)
     for fact_col, dim in FACT_DICTIONARIES.items():
         lookup = dimensions.where(F.col("dimension") == dim).select(
             F.col("value").alias(f"_text_{fact_col}"), F.col("id").alias(fact_col)
@@ -296,11 +296,16 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return build_pitch_fact(self.raw, self.dimensions)
 
+    @cached_property
+    def fact_without_codes(self) -> DataFrame:
+        """The fact for questions that need no dictionary id, so no dictionary is built."""
+        return build_pitch_fact(self.raw, None)
+
     @cached_property
     def batter(self) -> DataFrame:
         if self.player_names is None:
             raise ValueError("the batter table needs the player_names table")
-        return build_batter(self.fact, self.player_names)
+        return build_batter(self.fact_without_codes, self.player_names)
 
 
 def unseen_pitches(new: DataFrame, stored: DataFrame, games: DataFrame) -> DataFrame:

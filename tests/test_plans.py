@@ -31,3 +31,9 @@ def test_fact_build_has_one_shuffle(spark, data_root):
     plan = physical_plan(jobs.build_pitch_fact(spark, f"{data_root}/sf0.001"))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SortAggregate" not in plan
+
+
+def test_stadiums_shuffle_no_document_text(spark, data_root):
+    plan = jobs.extract_stadiums(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate(" in line]
+    assert aggregates and not any("game_data" in line.partition("functions=")[2] for line in aggregates)
