@@ -124,7 +124,7 @@ def pitch_fact_partitioned(spark: SparkSession, data_dir: str, out_dir: str | No
     target = out_dir or fresh_dir(spark, "pitch-by-season")
     dated = ws.fact.join(ws.game.select("game_id", "game_date"), "game_id").withColumn("season", F.year("game_date"))
     # Rebalancing gives each season few files and splits a season that is too large for one task.
-    dated.hint("rebalance", F.col("season")).write.mode("overwrite").partitionBy("season").parquet(target)
+    dated.hint("rebalance", F.col("season")).write.partitionBy("season").parquet(target)
     shown = list(FACT_REPORT_COLUMNS)
     return spark.read.parquet(target).select(*shown[:3], "game_date", "season", *shown[3:])
 

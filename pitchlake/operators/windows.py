@@ -51,6 +51,7 @@ def running_totals(
     order: Sequence[str],
     values: Sequence[str] = (),
     prefix: str = "prior",
+    counted_from: DataFrame | None = None,
 ) -> DataFrame:
     """Exclusive running totals per `partition` in `order`, computed in two phases.
 
@@ -59,7 +60,8 @@ def running_totals(
     over the much smaller block table; phase two adds the running totals
     inside each block, whose rows are few. Adds `<prefix>_rows` (earlier rows)
     and, per value column v, `<prefix>_sum_<v>` and `<prefix>_count_<v>` over
-    earlier rows with a non-NULL v.
+    earlier rows with a non-NULL v. `counted_from` may name a cheaper source of the
+    same rows for phase one.
     """
     partition = list(partition)
     keys = partition + [block]
@@ -67,7 +69,7 @@ def running_totals(
     for v in values:
         aggs += [F.sum(F.col(v)).alias(f"_sum_{v}"), F.count(F.col(v)).alias(f"_count_{v}")]
     sums = ["_rows"] + [f"_{kind}_{v}" for v in values for kind in ("sum", "count")]
-    blocks = df.groupBy(*keys).agg(*aggs)
+    blocks = (df if counted_from is None else counted_from).groupBy(*keys).agg(*aggs)
     offsets = _exclusive_prefix(blocks, partition, block, sums)
 
     inner = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)

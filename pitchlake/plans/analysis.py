@@ -74,19 +74,17 @@ def pitch_running_average(fact: DataFrame) -> DataFrame:
     """For each typed pitch: earlier pitches of its pitcher, their mean speed, and the mean for the same type."""
     rows = typed_pitches(fact).select("pitcher_id", *PITCH_ORDER, "pitch_type_id", "release_speed")
     overall = running_totals(rows, ["pitcher_id"], "game_id", PITCH_ORDER, ["release_speed"], prefix="all")
-    same = running_totals(rows, ["pitcher_id", "pitch_type_id"], "game_id", PITCH_ORDER, ["release_speed"], prefix="same")
-    same = same.select(
-        *PITCH_ORDER,
-        mean_or_null(F.col("same_sum_release_speed"), F.col("same_count_release_speed")).alias("prior_avg_same_type"),
+    both = running_totals(
+        overall, ["pitcher_id", "pitch_type_id"], "game_id", PITCH_ORDER, ["release_speed"], prefix="same", counted_from=rows
     )
-    return overall.join(same, PITCH_ORDER).select(
+    return both.select(
         "pitcher_id",
         (F.col("all_rows") + 1).cast("long").alias("seq"),
         *PITCH_ORDER,
         "pitch_type_id",
         F.col("all_rows").cast("long").alias("prior_pitches"),
         mean_or_null(F.col("all_sum_release_speed"), F.col("all_count_release_speed")).alias("prior_avg_speed"),
-        "prior_avg_same_type",
+        mean_or_null(F.col("same_sum_release_speed"), F.col("same_count_release_speed")).alias("prior_avg_same_type"),
     )
 
 

@@ -11,6 +11,7 @@ how much a batch added can be read from the tables themselves.
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -23,6 +24,7 @@ from pitchlake.plans import warehouse
 from pitchlake.plans.staging import passing_rows, quarantine_bad_raw_rows
 from pitchlake.schemas import CODE_DIMENSIONS, FACT_KEY, FACT_SPEC
 from pitchlake.sources.tables import read_or_empty
+from pitchlake.sources.versions import PublishedTable
 
 DICTIONARIES = {dim: (f"{dim}_id", "code" if dim == "pitch_type" else "description") for dim, _ in CODE_DIMENSIONS}
 TABLES = {
@@ -160,18 +162,20 @@ def load_by_season(raw: DataFrame, folder: str, team_zones: DataFrame, player_na
 
     Staging is split by season once, and each load reads its own part. Rows
     that cannot be loaded go to `quarantine`, failed checks of the loaded
-    schema to `violations`.
+    schema to `violations`; each run publishes a new version of both.
     """
     spark = raw.sparkSession
-    quarantine_bad_raw_rows(raw).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    run = int(time.time())
+    PublishedTable(f"{folder}/quarantine").publish(quarantine_bad_raw_rows(raw), run)
     batches = materialize(passing_rows(raw).withColumn("season", F.year(parse_iso_date("game_date"))), partition_by="season")
     seasons = sorted(r["season"] for r in batches.select("season").distinct().collect())
     for season in seasons:
         load_batch(folder, season, batches.where(F.col("season") == season).drop("season"), team_zones, player_names)
     schema = StoredStarSchema(spark, folder)
-    warehouse.star_schema_violations(
+    violations = warehouse.star_schema_violations(
         schema.game_typed, schema.fact, schema.team, schema.pitcher, schema.batter, schema.dimensions
-    ).write.mode("overwrite").parquet(f"{folder}/violations")
+    )
+    PublishedTable(f"{folder}/violations").publish(violations, run)
     return added_per_season(spark, folder, seasons)
 
 

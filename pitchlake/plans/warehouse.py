@@ -340,7 +340,7 @@ def repair_nan_measures(fact: DataFrame, columns=NAN_PATCHED_MEASURES) -> DataFr
 def write_star_schema(ws: Warehouse, out_dir: str) -> DataFrame:
     """Write dictionaries, team, pitcher, the fact, batter and game (with is_valid and game_type_id).
 
-    Each table goes to `out_dir/<table>`; batter and game validity are built
+    Each table goes to `out_dir/<table>`, which must not exist yet; batter and game validity are built
     from the written fact, and the key and foreign-key checks then run over
     the written tables. Returns (table_name, rows) per table, with any
     violations found (check_name, column_name, violations) beside it.
@@ -349,7 +349,7 @@ def write_star_schema(ws: Warehouse, out_dir: str) -> DataFrame:
     written: dict[str, str] = {}
 
     def put(name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
         written[name] = f"{out_dir}/{name}"
 
     for dim, _ in CODE_DIMENSIONS:

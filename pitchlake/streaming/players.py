@@ -2,8 +2,9 @@
 
 Per game only the earliest readable fetch counts, whatever order the feeds
 arrive in: the stream keeps that fetch's players in the state store. Every batch
-runs the batch extraction over the kept fetches and republishes the complete
-table, so the final table equals the batch result.
+runs the batch extraction over the kept fetches and publishes the complete table
+as a new version, so the final table equals the batch result. Read it with
+`sources.versions.read_published`.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchlake.operators.relational import broadcast_within, materialize
 from pitchlake.plans.feeds import extract_players
 from pitchlake.sources.feeds import GAME_DATA_SCHEMA, readable_feeds
+from pitchlake.sources.versions import PublishedTable
 
 # Largest static game-id table broadcast to the stream's tasks.
 MAX_STATIC_ROWS = 5_000_000
@@ -51,8 +53,10 @@ def start_player_stream(
     kept = fetches.groupBy("game_pk").agg(F.min("fetched_at").alias("fetched_at"), F.min_by("doc", "fetched_at").alias("doc"))
     games = kept.select(F.col("game_pk").alias("game_id"), "fetched_at", "doc")
 
+    table = PublishedTable(out_dir)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        extract_players(batch).write.mode("overwrite").parquet(out_dir)
+        table.publish(extract_players(batch), batch_id)
 
     w = games.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")

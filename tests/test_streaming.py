@@ -10,6 +10,7 @@ from pitchlake.schemas import FACT_COLUMNS
 from pitchlake.sources import feeds as feed_source
 from pitchlake.sources import landing
 from pitchlake.sources.tables import read_table
+from pitchlake.sources.versions import read_published
 from pitchlake.streaming import landing as landing_stream
 from pitchlake.streaming import pitch as pitch_stream
 from pitchlake.streaming import players as player_stream
@@ -61,7 +62,7 @@ def test_stream_fact_and_outcomes_equal_batch(spark, data_root, scratch):
     key = ["game_id", "at_bat_number", "pitch_number"]
     assert streamed.count() == streamed.select(*key).distinct().count() == ws.fact.count()
     assert spark.read.parquet(f"{scratch}/bad").count() == staging.quarantine_bad_raw_rows(raw).count()
-    streamed_outcomes = dict(spark.read.parquet(f"{scratch}/outcomes").select("outcome", "pitches").collect())
+    streamed_outcomes = dict(read_published(spark, f"{scratch}/outcomes").select("outcome", "pitches").collect())
     fact = streamed.join(ws.dictionary("play_event").select(F.col("id").alias("play_event_id"), F.col("value").alias("outcome")), "play_event_id")
     assert streamed_outcomes == dict(fact.groupBy("outcome").count().collect())
     assert set(FACT_COLUMNS) == set(streamed.columns)
@@ -77,7 +78,7 @@ def test_player_stream_equals_batch_when_low_games_arrive_last(spark, data_root,
         player_stream.start_player_stream(spark, f"{scratch}/feeds", games, f"{scratch}/players", f"{scratch}/ck").awaitTermination()
     batch = feeds.extract_players(feed_source.parse_game_feeds(feeds_table, games))
     cols = batch.columns
-    assert bag(spark.read.parquet(f"{scratch}/players"), cols) == bag(batch, cols)
+    assert bag(read_published(spark, f"{scratch}/players"), cols) == bag(batch, cols)
 
 
 def test_polling_ingest_picks_up_files_landed_while_running(spark, data_root, scratch):
