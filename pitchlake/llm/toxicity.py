@@ -7,6 +7,7 @@ pairs of neighbouring words and pairs with one word between them.
 
 NULL and empty texts have no features and get the score of the bias alone.
 Training rows with a NULL label are left out. Repeated rows are separate examples.
+Without a single training row nothing is known to be toxic, and every text scores 0.
 """
 
 from __future__ import annotations
@@ -73,10 +74,10 @@ class Ftrl:
 
 
 def train(examples: DataFrame, epochs: int = 1) -> DataFrame:
-    """The non-zero weights (slot, weight) learnt from (text, label), read in a hashed order.
+    """The bias and the non-zero weights (slot, weight) learnt from (text, label), read in a hashed order.
 
     One model sees every example, so give it a bounded sample. Rows are streamed
-    and never held together.
+    and never held together. Without examples there are no rows, not even the bias.
     """
 
     @F.arrow_udf("array<int>")
@@ -84,12 +85,13 @@ def train(examples: DataFrame, epochs: int = 1) -> DataFrame:
         return pa.array([hashed_features(t.as_py()).astype(np.int32) for t in texts], pa.list_(pa.int32()))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Ftrl()
+        model, examples = Ftrl(), 0
         for batch in batches:
+            examples += batch.num_rows
             for slots, label in zip(batch.column(0), batch.column(1).to_pylist()):
                 model.learn(slots.values.to_numpy(), label)
         weights = model.weights(np.arange(SLOTS))
-        kept = np.flatnonzero(weights)
+        kept = np.union1d([0], np.flatnonzero(weights)) if examples else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int32()), pa.array(weights[kept])], ["slot", "weight"])
 
     hashed = examples.where(F.col("label").isNotNull()).select(
@@ -102,9 +104,11 @@ def train(examples: DataFrame, epochs: int = 1) -> DataFrame:
 
 
 def scorer(weights: DataFrame):
-    """A column function giving the probability of label 1 for a text; the weights are at most one per slot."""
-    table = np.zeros(SLOTS)
-    for row in weights.collect():
+    """A column function giving the probability of label 1 for a text, 0 without weights; they are at most one per slot."""
+    table, rows = np.zeros(SLOTS), weights.collect()
+    if not rows:
+        return lambda text: F.lit(0.0)
+    for row in rows:
         table[row["slot"]] = row["weight"]
     kept = np.flatnonzero(table)
     shared = weights.sparkSession.sparkContext.broadcast((kept.astype(np.int32), table[kept]))
@@ -135,11 +139,11 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, label_col: str = "toxic"
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 16000) -> DataFrame:
-    """Each document with `toxicity`, from 0 to 1, learnt from the labelled documents."""
+    """Each document with `toxicity`, from 0 to 1, learnt from the labelled documents; 0 if none has a usable label."""
     return docs.withColumn("toxicity", scorer(train_on_labels(docs, labels, max_examples=max_examples))("text"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below `threshold`, unchanged."""
+    """The documents that score below `threshold`, unchanged; all of them if none has a usable label."""
     score, name = scorer(train_on_labels(docs, labels))("text"), unused_name(docs, "toxicity")
     return docs.withColumn(name, score).where(F.col(name) < threshold).select(*docs.columns)

@@ -52,6 +52,14 @@ def test_toxic_words_are_learnt(spark):
     assert kept.columns == docs.columns and kept.where("toxicity = 'z'").count() == kept.count() < len(scored)
 
 
+@pytest.mark.parametrize("labels", [[], [(i, None) for i in range(20)], [(i, 1) for i in range(900, 920)]])
+def test_nothing_is_toxic_without_usable_labels(spark, labels):
+    docs = documents(spark, [prose(i, 20) for i in range(20)] + ODD_TEXTS)
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    assert {r["toxicity"] for r in toxicity.score_toxicity(docs, labels).collect()} == {0.0}
+    assert toxicity.drop_toxic(docs, labels).count() == docs.count()
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = read_table(spark, f"{data_root}/sf0.1", "documents")
     found = jobs.languages(spark, f"{data_root}/sf0.1").join(docs.select("doc_id", "lang", "text"), "doc_id").collect()
