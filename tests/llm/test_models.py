@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.llm import jobs, language_id, license_scan, permutation_index, token_counts, toxicity
-from pitchlake.llm.license_texts import ISC, MIT
+from pitchlake.llm.license_texts import ISC, MIT, full_texts
 from pitchlake.sources.tables import read_table
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -82,6 +82,13 @@ def test_licenses(spark):
     assert found == {(0, None, "MIT"), (2, 1, "Apache-2.0"), (3, 0, "MIT"), (3, None, "MIT")}
 
 
+def test_whole_texts_of_common_licenses(spark):
+    texts = full_texts()
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"} <= set(texts)
+    found = license_scan.find_licenses(documents(spark, list(texts.values()))).where("line is null")
+    assert {(r["doc_id"], r["license"]) for r in found.collect()} == set(enumerate(texts))
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
