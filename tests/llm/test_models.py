@@ -1,6 +1,8 @@
 """Operators that learn or approximate: recall, held-out accuracy, exact round trips and odd rows."""
 
 import os
+import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -89,6 +91,32 @@ def test_whole_texts_of_common_licenses(spark):
     assert {(r["doc_id"], r["license"]) for r in found.collect()} == set(enumerate(texts))
 
 
+def test_forms_of_one_license(spark):
+    """The holders are made up for the test, but for the first."""
+    body, bsd = MIT.partition("\n")[2], full_texts()["BSD-3-Clause"].partition("\n")[2]
+    texts = [
+        "Copyright Joyent, Inc. and other Node contributors.\n" + body, "The MIT License (MIT)\n\nCopyright (c) 2020 Nobody\n" + body,
+        "BSD 3-Clause License\n\nCopyright 2020, Nobody\n" + bsd.replace("the University", "the copyright holder").replace("THE REGENTS", "THE COPYRIGHT HOLDERS"),
+        full_texts()["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"),
+    ]
+    found = license_scan.find_licenses(documents(spark, texts)).where("line is null").collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == {(0, "MIT"), (1, "MIT"), (2, "BSD-3-Clause"), (3, "GPL-2.0-only")}
+
+
+def test_spellings_of_several_words(spark):
+    known = {"X": ["Fifty per cent of noncommercial copies"]}
+    texts = ["fifty percent of non-commercial copies", "Fifty per\ncent of non\ncommercial copies"]
+    assert {tuple(r) for r in license_scan.find_licenses(documents(spark, texts), known).collect()} == {(0, 0, "X"), (0, None, "X"), (1, None, "X")}
+
+
+def test_line_breaks_do_not_matter():
+    for name, text in full_texts().items():
+        paragraphs = [p for p in re.split(r"\n\s*\n", text) if not re.search(r"copyright\s+(\(c\)|\[)", p, re.I)]
+        whole = license_scan.canonical_words("\n\n".join(" ".join(p.split()) for p in paragraphs).encode())
+        for width in range(20, 100):
+            assert license_scan.canonical_words("\n\n".join(textwrap.fill(p, width, break_long_words=False) for p in paragraphs).encode()) == whole, (name, width)
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
