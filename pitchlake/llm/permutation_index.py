@@ -3,8 +3,10 @@
 Every vector is represented by the order in which it ranks a fixed set of
 pivots. A block of vectors keeps one inverted file per pivot with the rank that
 each vector gives it. A query adds up, over the pivots' files, how far its own
-ranks are from theirs (Spearman's footrule), and the share of the block that is
-closest by that distance is compared with the query exactly.
+ranks are from theirs (Spearman's footrule). Ranks tell only the direction of a
+vector, while its inner product with the query also grows with its length. So the
+distance short of the largest possible one is multiplied by the length, and the
+share of the block with the highest products is compared with the query exactly.
 
 Vectors that are NULL, zero, of another length than most, or hold a NULL or
 non-finite component take no part. Of rows with equal ids, one takes part.
@@ -49,17 +51,18 @@ def pivot_ranks(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def search_block(queries: tuple, vectors: tuple, pivots: np.ndarray, k: int, share: float) -> pa.Table:
-    """Each query's `k` best vectors among the block's `share` that is nearest by footrule distance."""
+    """Each query's `k` best vectors among the block's `share` that is most promising by footrule distance and length."""
     (query_ids, query), (ids, data) = queries, vectors
     files = np.ascontiguousarray(pivot_ranks(data, pivots).T)
     ranks = pivot_ranks(query, pivots)
+    lengths, farthest = np.linalg.norm(data, axis=1), len(pivots) ** 2 // 2
     examined = min(len(ids), max(4 * k, int(np.ceil(share * len(ids)))))
     out: list[list[np.ndarray]] = [[], [], []]
     for own, vector, rank in zip(query_ids, query, ranks):
         footrule = np.zeros(len(ids), np.int32)
         for file, r in zip(files, rank):
             footrule += np.abs(file - r)
-        near = np.argpartition(footrule, examined - 1)[:examined] if examined < len(ids) else np.arange(len(ids))
+        near = np.argpartition(lengths * (footrule - farthest), examined - 1)[:examined] if examined < len(ids) else np.arange(len(ids))
         near = near[ids[near] != own]
         if not len(near):
             continue

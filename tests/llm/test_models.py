@@ -33,6 +33,20 @@ def test_neighbours_are_mostly_the_nearest(spark, data_root):
     assert hits / (20 * len(found)) >= 0.9
 
 
+@pytest.mark.parametrize("spread", ["a few long", "smooth"])
+def test_neighbours_among_vectors_of_spread_lengths(spark, spread):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(4000, 64))
+    lengths = np.where(rng.random(4000) < 0.01, 100, 1) if spread == "a few long" else np.exp(2 * rng.normal(size=4000))
+    vectors *= (lengths / np.linalg.norm(vectors, axis=1))[:, None]
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = permutation_index.nearest_neighbours(rows, F.col("vec_id") % 40 == 0, k=20).collect()
+    scores = vectors[::40] @ vectors.T
+    scores[np.arange(100), np.arange(0, 4000, 40)] = -np.inf
+    nearest = {(40 * i, int(v)) for i, row in enumerate(scores) for v in np.argsort(-row)[:20]}
+    assert len(nearest & {(r["query_id"], r["vec_id"]) for r in found}) / len(nearest) >= 0.95
+
+
 def test_neighbours_of_odd_vectors(spark):
     same = [1.0, 2.0]
     rows = [(0, same), (20, same), (1, same), (2, same), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]), (6, [1.0]), (7, [None, 1.0]), (2, same), (8, [3.0, 3.0]), (None, same)]
