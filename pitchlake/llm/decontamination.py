@@ -14,14 +14,20 @@ window; an item without words matches nothing. Items with equal ids count as one
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from pitchlake.llm.words import unused_name, words_of
+from pitchlake.sources.workspace import fresh_dir
 
 ITEM_BYTES_PER_PASS = 8 << 20
 PAIRS_AT_ONCE = 1 << 20
@@ -150,20 +156,20 @@ def find_passages(texts: list[bytes | None], items: Items) -> tuple[list[int], n
     return sizes, covered, found
 
 
-MATCHES = "array<struct<item: int, start: bigint, length: bigint>>"
 RUNS = "array<struct<start: bigint, stop: bigint>>"
 
 
-def _search(spark, texts: list[bytes | None], first: int, window: int):
-    shared = spark.sparkContext.broadcast(texts)
+def _search(shared: Broadcast, window: int, kind: DataType):
+    """A column function that searches texts for the items of one part, a broadcast (ids, texts)."""
     loaded: list[Items] = []
-    match = pa.struct([("item", pa.int32()), ("start", pa.int64()), ("length", pa.int64())])
+    match = pa.struct([("item_id", to_arrow_type(kind)), ("start", pa.int64()), ("length", pa.int64())])
     run = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
-    @F.arrow_udf(f"struct<n_words: bigint, hits: {RUNS}, matches: {MATCHES}>")
+    @F.arrow_udf(f"struct<n_words: bigint, hits: {RUNS}, matches: array<struct<item_id: {kind.simpleString()}, start: bigint, length: bigint>>>")
     def search(column: pa.Array) -> pa.Array:
+        ids, texts = shared.value
         if not loaded:
-            loaded.append(Items.of(shared.value, window))
+            loaded.append(Items.of(texts, window))
         n_words, runs, matches = [], [], []
         for i in range(0, len(column), 512):
             sizes, covered, found = find_passages(column[i : i + 512].to_pylist(), loaded[0])
@@ -171,7 +177,7 @@ def _search(spark, texts: list[bytes | None], first: int, window: int):
             for size, of_items in zip(sizes, found):
                 edges = np.flatnonzero(np.diff(covered[begin : begin + size].astype(np.int8), prepend=0, append=0)) if of_items else []
                 runs.append([{"start": int(a), "stop": int(b)} for a, b in zip(edges[::2], edges[1::2])])
-                matches.append([{"item": first + k, "start": a, "length": n} for k, (a, n) in sorted(of_items.items())])
+                matches.append([{"item_id": ids[k], "start": a, "length": n} for k, (a, n) in sorted(of_items.items())])
                 begin += size + 1
             n_words += sizes
         arrays = [pa.array(n_words, pa.int64()), pa.array(runs, pa.list_(run)), pa.array(matches, pa.list_(match))]
@@ -180,6 +186,33 @@ def _search(spark, texts: list[bytes | None], first: int, window: int):
     return search.asNondeterministic()
 
 
+def _parts(items: DataFrame) -> Iterator[tuple[list, list[bytes]]]:
+    """Ids and texts of the items in parts of at most ITEM_BYTES_PER_PASS, or of one larger item; one part at least."""
+    ids, texts, size = [], [], 0
+    for row in items.orderBy("id", "text").toLocalIterator():
+        text = bytes(row["text"] or b"")
+        if texts and size + len(text) > ITEM_BYTES_PER_PASS:
+            yield ids, texts
+            ids, texts, size = [], [], 0
+        ids.append(row["id"])
+        texts.append(text)
+        size += len(text)
+    yield ids, texts
+
+
+def _search_in_passes(docs: DataFrame, text: Column, parts: Iterator[tuple[list, list[bytes]]], window: int, kind: DataType) -> DataFrame:
+    """(key, hits, matches) of the texts that hold passages, by the digest of the text; one pass and one broadcast at a time."""
+    spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "passages")
+    for part in parts:
+        shared = spark.sparkContext.broadcast(part)
+        found = docs.select(F.sha2(text, 256).alias("key"), _search(shared, window, kind)(text).alias("found"))
+        found = found.where(F.size("found.matches") > 0).select("key", "found.hits", "found.matches")
+        found.dropDuplicates(["key"]).write.mode("append").parquet(path)
+        shared.destroy()
+    gathered = [F.flatten(F.collect_list(c)).alias(c) for c in ("hits", "matches")]
+    return spark.read.parquet(path).groupBy("key").agg(*gathered)
+
+
 def _covered_words(runs):
     """Words inside any of the runs, which may overlap."""
     start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("end"))
@@ -197,39 +230,29 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_
 
     n_hit counts words inside an occurrence of any item window. `matches` has one
     entry per item with an occurring window: item_id, and start and length in
-    words of the longest verbatim match. The benchmark is the query set: it is sent
-    to the executors in parts of at most 8 MB of text, or of one item that is
-    larger, and each part searches all documents.
+    words of the longest verbatim match. The benchmark is searched for in parts of
+    at most 8 MB of text, or of one item that is larger. A single part is searched
+    for when the result is read. Of several, each is sent to the executors alone and
+    searched for in a pass of its own, and what was found is joined to the documents.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("binary").alias("text"))
-    blocks, ids, size = [[]], [], 0
-    for row in items.orderBy("id", "text").toLocalIterator():
-        size += len(row["text"] or b"")
-        if size > ITEM_BYTES_PER_PASS and blocks[-1]:
-            blocks.append([])
-            size = len(row["text"] or b"")
-        blocks[-1].append(bytes(row["text"] or b""))
-        ids.append(row["id"])
-    columns, out, first = [c for c in docs.columns if c != out_col], docs, 0
-    marks = []
-    for n, texts in enumerate(blocks):
-        name = unused_name(out, f"found_{n}")
-        out = out.withColumn(name, _search(spark, texts, first, window)(F.col(text_col).cast("binary")))
-        marks.append(F.col(name))
-        first += len(texts)
-    hits, matches = F.concat(*[m["hits"] for m in marks]), F.concat(*[m["matches"] for m in marks])
-    names = F.lit(None) if not ids else F.array(*[F.lit(i) for i in ids])
-    kind = benchmark.schema[item_col].dataType
-    named = F.transform(matches, lambda m: F.struct(
-        (F.get(names, m["item"]) if ids else F.lit(None)).cast(kind).alias("item_id"), m["start"].alias("start"), m["length"].alias("length")))
-    best = F.filter(named, lambda m, i: ~F.exists(named, lambda o: o["item_id"].eqNullSafe(m["item_id"]) & (
+    kind, text = benchmark.schema[item_col].dataType, F.col(text_col).cast("binary")
+    parts = _parts(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("binary").alias("text")))
+    first, second = next(parts), next(parts, None)
+    columns, name = [c for c in docs.columns if c != out_col], unused_name(docs, "found")
+    only = ([], []) if second else first
+    out = docs.withColumn(name, _search(docs.sparkSession.sparkContext.broadcast(only), window, kind)(text))
+    found = F.col(name)
+    hits, matches = found["hits"], found["matches"]
+    if second:
+        passes = _search_in_passes(docs, text, chain([first, second], parts), window, kind)
+        key, others = unused_name(out, "key"), unused_name(out, "passes")
+        passes = passes.select(F.col("key").alias(key), F.struct("hits", "matches").alias(others))
+        out = out.withColumn(key, F.sha2(text, 256)).join(passes, key, "left")
+        hits, matches = (F.coalesce(F.col(others)[c], found[c]) for c in ("hits", "matches"))
+    best = F.filter(matches, lambda m: ~F.exists(matches, lambda o: o["item_id"].eqNullSafe(m["item_id"]) & (
         (o["length"] > m["length"]) | ((o["length"] == m["length"]) & (o["start"] < m["start"])))))
-    passages = F.struct(marks[0]["n_words"].alias("n_words"), _covered_words(hits).alias("n_hit"),
-                        F.array_distinct(best).alias("matches"))
-    return out.select(*columns, F.when(F.size(matches) > 0, passages).otherwise(F.struct(
-        marks[0]["n_words"].alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
-        F.array().cast(f"array<struct<item_id: {kind.simpleString()}, start: bigint, length: bigint>>").alias("matches"))).alias(out_col))
+    passages = F.struct(found["n_words"].alias("n_words"), _covered_words(hits).alias("n_hit"), F.array_distinct(best).alias("matches"))
+    return out.select(*columns, passages.alias(out_col))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

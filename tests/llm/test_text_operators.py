@@ -191,6 +191,19 @@ def test_benchmark_passages_in_built_rows(spark, monkeypatch, bytes_per_pass):
     assert {r["doc_id"] for r in clean.collect()} == {i for i, r in found.items() if not r["passages"]["n_hit"]}
 
 
+@pytest.mark.parametrize("bytes_per_pass", [8 << 20, 400])
+def test_plan_does_not_grow_with_the_benchmark(spark, monkeypatch, capsys, bytes_per_pass):
+    monkeypatch.setattr(decontamination, "ITEM_BYTES_PER_PASS", bytes_per_pass)
+    docs, sizes = documents(spark, [prose(i, 40) for i in range(5)]), []
+    for n in (9, 40):
+        benchmark = spark.createDataFrame([(700_000 + i, prose(i, 20)) for i in range(n)], "item_id long, text string")
+        decontamination.mark_passages(docs, benchmark).explain()
+        plan = capsys.readouterr().out
+        assert "700001" not in plan
+        sizes.append(plan.count("ArrowEvalPython"))
+    assert sizes[0] == sizes[1] == 1
+
+
 def plain_base_spans(text):
     text = text or ""
 
