@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm import (
+    centroid_clustering,
+    collocations,
     decontamination,
     language_id,
     license_scan,
@@ -16,6 +18,7 @@ from pitchlake.llm import (
     personal_data,
     simhash_dedup,
     source_mixing,
+    suffix_tree,
     token_counts,
     toxicity,
 )
@@ -91,3 +94,22 @@ def line_token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None
     counted = token_counts.count_section_tokens(docs, token_counts.read_ranks(path))
     total = F.aggregate("section_tokens", F.lit(0).cast("long"), lambda n, x: n + x)
     return counted.select("doc_id", total.alias("n_tokens"), "section_tokens")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a suffix tree learnt from four fifths of the ids, and under single words alone."""
+    fifth = F.crc32(F.col("doc_id").cast("string")) % 5
+    scored = suffix_tree.score_texts(read_table(spark, data_dir, "documents"), fifth != 1)
+    return scored.select("doc_id", (fifth == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words of each language."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k-means cluster of every embedding, the distances summed up, and a digest of its centroid."""
+    found = centroid_clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
