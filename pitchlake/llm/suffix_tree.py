@@ -125,7 +125,7 @@ def _score_part(texts: list[bytes], frequent: FrequentSequences, marks: Marks, l
     text_of = np.cumsum(tokens.is_break) - tokens.is_break
     place = frequent.find(tokens.distinct.cast(pa.binary()).cast(pa.string()))[tokens.ids]
     found = place >= 0
-    add_up = lambda at, weights=None: np.bincount(at, weights, minlength=len(texts))
+    add_up = lambda at, weights=None: np.bincount(at, weights, minlength=len(texts)).astype(float)
     known, base = add_up(text_of[found]), add_up(text_of[found], frequent.base[place[found]])
     gain = add_up(text_of[found], frequent.value[place[found]])
     rare, rare_of = [tokens.phrases(np.flatnonzero(~found), 1)], [text_of[~found]]
