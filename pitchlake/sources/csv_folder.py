@@ -1,29 +1,35 @@
 """Reading a folder of headed CSV files whose headers differ, aligned by column name.
 
 One Spark CSV read aligns columns by position, so files with reordered
-headers would silently swap values. Here each file's header is read first;
-files are then read in groups that share a header, each with its own column
-order, and the groups are stacked by name (absent columns are NULL).
+headers would silently swap values. Here the first line of each file is read
+first; files are then read in groups that share a header, each with its own
+column order, so that every file is parsed once.
+
+A row that has more or fewer fields than its header would be cut or filled up.
+Such a row is kept whole instead, as its text in the column `MISFIT`.
 """
 
 from __future__ import annotations
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchlake.functions.csvtext import csv_fields
-
 # CSV dialect: quotes doubled inside quoted values, an empty field is NULL,
 # an empty text is written as "".
 CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
+# The text of a row whose number of fields isn't its header's; NULL for all other rows.
+MISFIT = "_misfit"
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the *.csv files in a folder and its subfolders, empty files included.
+def list_csv_files(spark: SparkSession, folder: str, empty: bool = True) -> list[str]:
+    """Paths of the *.csv files in a folder and its subfolders, those without content only if `empty`.
 
     Names that start with a dot or an underscore, and all below them, are not data.
     """
@@ -32,8 +38,9 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
     prefix, found = fs.makeQualified(root).toString().rstrip("/") + "/", []
     files = fs.listFiles(root, True)
     while files.hasNext():
-        path = files.next().getPath().toString()
-        if path.endswith(".csv") and not any(part[0] in "._" for part in path[len(prefix):].split("/")):
+        status = files.next()
+        path = status.getPath().toString()
+        if (empty or status.getLen() > 0) and path.endswith(".csv") and not any(part[0] in "._" for part in path[len(prefix):].split("/")):
             found.append(path)
     return sorted(found)
 
@@ -43,46 +50,40 @@ def file_of_row() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def file_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """(file, header) for each CSV file: the fields of its first line; empty files have none.
+def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
+    """The fields of each file's first line; () for an empty file. Reads no further than that line."""
+    io, hadoop = spark.sparkContext._jvm.java.io, spark.sparkContext._jsc.hadoopConfiguration()
 
-    The first line is the lowest-numbered line of the split that starts at
-    byte 0 of the file.
-    """
-    text = spark.read.text(paths).select(
-        file_of_row().alias("file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.col("value"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    first = text.where(F.col("_start") == 0).groupBy("file").agg(F.min_by("value", "_pos").alias("_line"))
-    return first.select("file", csv_fields(F.col("_line")).alias("header"))
-
-
-def read_files_with_header(spark: SparkSession, paths: list[str], header: list[str], files: DataFrame) -> DataFrame:
-    """Rows of the `files` (column `file`) among `paths` that carry exactly `header`, read as text."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    return (
-        spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(paths)
-        .withColumn("file", file_of_row())
-        .join(files.select("file"), "file", "left_semi")
-    )
+    def header(path: str) -> tuple[str, ...]:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        reader = io.BufferedReader(io.InputStreamReader(target.getFileSystem(hadoop).open(target), "UTF-8"))
+        try:
+            return tuple(next(csv.reader([reader.readLine() or ""]), ()))
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip(paths, pool.map(header, paths)))
+
+
+def read_files_with_header(spark: SparkSession, paths: list[str], header: tuple[str, ...]) -> DataFrame:
+    """Rows of files that all carry `header`, read as text, with their `file` and `MISFIT`."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*header, MISFIT)])
+    reader = spark.read.options(**CSV_OPTIONS).options(multiLine="true", columnPruning="false", columnNameOfCorruptRecord=MISFIT)
+    return reader.schema(schema).csv(paths).withColumn("file", file_of_row())
 
 
 def read_csv_by_header(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows of all *.csv files of a folder as text, stacked by header name, with a `file` column.
+    """All fitting rows of all *.csv files of a folder as text, stacked by header name, with a `file` column.
 
     Non-CSV files are ignored; header-only and empty files add nothing.
     """
-    paths = list_csv_files(spark, folder)
-    if not paths:
-        return spark.createDataFrame([], "file string")
-    headers = file_headers(spark, paths).where(F.col("header").isNotNull())
-    # Distinct header lines: a handful of short strings, read to plan one scan per header.
-    orders = [r["header"] for r in headers.select("header").distinct().collect()]
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, header in file_headers(spark, list_csv_files(spark, folder)).items():
+        groups.setdefault(header, []).append(path)
     out = None
-    for order in orders:
-        files = headers.where(F.col("header") == F.array(*[F.lit(c) for c in order]))
-        part = read_files_with_header(spark, paths, order, files)
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    for header, paths in groups.items():
+        if header:
+            part = read_files_with_header(spark, paths, header).where(F.col(MISFIT).isNull()).drop(MISFIT)
+            out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out if out is not None else spark.createDataFrame([], "file string")

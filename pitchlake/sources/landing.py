@@ -5,6 +5,7 @@ and `load_landing_files` load a folder of them back into the all-text staging
 table. Files are matched to staging by header name: a file whose header is
 not exactly the staging column set is rejected as a whole, and a file with
 reordered columns is read in its own order, so values never shift columns.
+Single rows with too few or too many fields go to a table of rejects.
 """
 
 from __future__ import annotations
@@ -13,16 +14,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from pitchlake.functions.cleaning import parse_iso_date
+from pitchlake.functions.csvtext import csv_fields
+from pitchlake.operators.relational import materialize
 from pitchlake.schemas import RAW_COLUMNS
-from pitchlake.sources.csv_folder import CSV_OPTIONS, file_headers, list_csv_files, read_files_with_header
-
-FILE_STATUS_SCHEMA = T.StructType([
-    T.StructField("file", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("accepted", T.BooleanType()),
-])
+from pitchlake.sources.csv_folder import CSV_OPTIONS, MISFIT, file_headers, list_csv_files, read_files_with_header
 
 
 def write_daily_csv(raw: DataFrame, out_dir: str, after: dt.date, through: dt.date) -> DataFrame:
@@ -30,27 +27,16 @@ def write_daily_csv(raw: DataFrame, out_dir: str, after: dt.date, through: dt.da
 
     Files land under `out_dir/day=YYYY-MM-DD/`; a rerun replaces only the
     days it writes (dynamic partition overwrite) and never appends. The day
-    is a copy of game_date, so game_date stays a column inside each file.
+    is a copy of game_date, so game_date stays a column inside each file. Rows
+    whose game_date isn't a valid YYYY-MM-DD date belong to no day.
     Returns one row per written day: game_date, staged rows, file. A day that has
     no rows any more is not written and not returned; its earlier file stays.
     """
     spark = raw.sparkSession
-    lo, hi = after.isoformat(), through.isoformat()
-    days = raw.where((F.col("game_date") > lo) & (F.col("game_date") <= hi)).select(
-        *[F.col(f"`{c}`") for c in RAW_COLUMNS], F.col("game_date").alias("day")
-    )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            days.repartition("day")
-            .write.mode("overwrite")
-            .partitionBy("day")
-            .options(**CSV_OPTIONS)
-            .csv(out_dir)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    day = parse_iso_date("game_date")
+    days = raw.where((day > F.lit(after)) & (day <= F.lit(through))).select(*[F.col(f"`{c}`") for c in RAW_COLUMNS], F.col("game_date").alias("day"))
+    writer = days.repartition("day").write.mode("overwrite").partitionBy("day").options(**CSV_OPTIONS)
+    writer.option("partitionOverwriteMode", "dynamic").csv(out_dir)
     files = [(path.rpartition("/day=")[2].partition("/")[0], path) for path in list_csv_files(spark, out_dir)]
     rows = days.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
     return rows.join(spark.createDataFrame(files, "day string, file string"), "day").select(
@@ -58,44 +44,35 @@ def write_daily_csv(raw: DataFrame, out_dir: str, after: dt.date, through: dt.da
     )
 
 
-def read_landing_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Read landing CSV files as staging text.
+def read_landing_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Read landing CSV files as staging text; each file is parsed once and the result stored.
 
-    Returns (rows, status): rows are staging rows with a `file` column from
-    accepted files; status has one row per file (file, rows, accepted).
-    Files whose header is not exactly the staging column set load nothing.
+    Returns (rows, rejects, status). `rows` are staging rows with their `file`. `rejects`
+    are rows that don't have a field for each column: file, their number of fields and
+    their text. `status` has one row per file: file, rows (all data rows read), accepted,
+    too_short and too_long. Files whose header is not exactly the staging column set
+    are not accepted and load nothing.
     """
-    if not paths:
-        empty = spark.createDataFrame([], FILE_STATUS_SCHEMA)
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS] + [T.StructField("file", T.StringType())])
-        return spark.createDataFrame([], schema), empty
-    wanted = sorted(RAW_COLUMNS)
-    headers = file_headers(spark, paths).withColumn(
-        "accepted",
-        F.coalesce((F.array_sort(F.col("header")) == F.array(*[F.lit(c) for c in wanted])) & (F.size("header") == len(wanted)), F.lit(False)),
-    )
-    # Distinct accepted header orders: a handful of short strings, read to plan one scan per order.
-    orders = [r["header"] for r in headers.where("accepted").select("header").distinct().collect()]
-    rows = None
-    for order in orders:
-        files = headers.where(F.col("accepted") & (F.col("header") == F.array(*[F.lit(c) for c in order])))
-        part = read_files_with_header(spark, paths, order, files).select(*[F.col(f"`{c}`") for c in RAW_COLUMNS], "file")
-        rows = part if rows is None else rows.unionByName(part)
-    if rows is None:
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS] + [T.StructField("file", T.StringType())])
-        rows = spark.createDataFrame([], schema)
-    counts = rows.groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
-    listed = spark.createDataFrame([(p,) for p in paths], "file string")
-    status = (
-        listed.join(headers.select("file", "accepted"), "file", "left")
-        .join(counts, "file", "left")
-        .select(
-            "file",
-            F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-            F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"),
-        )
-    )
-    return rows, status
+    orders: dict[tuple[str, ...], list[str]] = {}
+    for path, header in file_headers(spark, paths).items():
+        if sorted(header) == sorted(RAW_COLUMNS):
+            orders.setdefault(header, []).append(path)
+    parsed = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in (*RAW_COLUMNS, MISFIT, "file")))
+    for header, members in orders.items():
+        parsed = parsed.unionByName(read_files_with_header(spark, members, header))
+    parsed = materialize(parsed)
+    rows = parsed.where(F.col(MISFIT).isNull()).drop(MISFIT)
+    rejects = parsed.where(F.col(MISFIT).isNotNull()).select("file", F.size(csv_fields(F.col(MISFIT))).alias("fields"), F.col(MISFIT).alias("text"))
+
+    accepted = {path for members in orders.values() for path in members}
+    listed = spark.createDataFrame([(p, p in accepted) for p in paths], "file string, accepted boolean")
+    read = parsed.groupBy("file").agg(F.count("*").alias("rows"))
+    misfits = rejects.groupBy("file").agg(
+        F.count_if(F.col("fields") < len(RAW_COLUMNS)).alias("too_short"), F.count_if(F.col("fields") > len(RAW_COLUMNS)).alias("too_long"))
+    count = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
+    status = listed.join(read, "file", "left").join(misfits, "file", "left").select(
+        "file", count("rows"), "accepted", count("too_short"), count("too_long"))
+    return rows, rejects, status
 
 
 def csv_files(spark: SparkSession, folder: str) -> list[str]:
@@ -103,21 +80,28 @@ def csv_files(spark: SparkSession, folder: str) -> list[str]:
     return list_csv_files(spark, folder)
 
 
-def load_landing_files(spark: SparkSession, folder: str, staging_dir: str, mode: str = "append") -> DataFrame:
+def load_landing_files(spark: SparkSession, folder: str, staging_dir: str, mode: str = "append", rejects_dir: str | None = None) -> DataFrame:
     """Load every *.csv file of `folder` into the staging table at `staging_dir`.
 
     mode 'append' keeps earlier staging rows; 'replace' empties staging first
     (the table is rewritten with only this load). Rows are appended as they
-    are, repeats kept. Returns one row per .csv file: file, rows read, accepted.
+    are, repeats kept. Rows with too few or too many fields are appended to the
+    table at `rejects_dir` (by default `<staging_dir>-rejects`) with their file and text.
+    Returns the files' status, see `read_landing_files`.
     """
     if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
-    paths = csv_files(spark, folder)
-    rows, status = read_landing_files(spark, paths)
+    rows, rejects, status = read_landing_files(spark, csv_files(spark, folder))
     rows.drop("file").write.mode("append" if mode == "append" else "overwrite").parquet(staging_dir)
+    rejects.write.mode("append").parquet(rejects_dir or rejects_path(staging_dir))
     return status
 
 
+def rejects_path(staging_dir: str) -> str:
+    """Where rejected rows go unless told otherwise."""
+    return f"{staging_dir.rstrip('/')}-rejects"
+
+
 def read_staging(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The staging table written by the loaders and streams, as its 82 text columns.
 

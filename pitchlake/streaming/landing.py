@@ -7,6 +7,11 @@ that folder if the batch is replayed after a failure. The checkpoint records
 which files were seen, so a restart neither repeats nor skips a file. No
 watermark is used: a late day is appended like any other.
 
+A file's writer may create it first and fill it later. The file stream remembers
+paths and never delivers such a file. So without an archive folder, a batch
+loads every file of the inbox that has content and isn't in the log yet, and
+files delivered later are passed over if they are.
+
 With an archive folder, each batch's files are moved there after their rows
 are written; a file left behind by a stop between the commit and the move is
 never loaded again. Spark's file scans skip zero-byte files, so those are
@@ -24,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchlake.operators.relational import materialize
 from pitchlake.sources.csv_folder import list_csv_files
-from pitchlake.sources.landing import read_landing_files
+from pitchlake.sources.landing import read_landing_files, rejects_path
+from pitchlake.sources.tables import read_or_empty
 
 IDLE_POLL = "5 seconds"
 MAX_FILES_PER_BATCH = 1000
@@ -117,8 +123,9 @@ def start_landing_ingest(
     """Start the ingest stream; with `available_now` it stops once the inbox is drained.
 
     Otherwise it keeps running and polls the inbox every 5 seconds when idle.
-    Each batch also writes its per-file log (file, rows, accepted, archived)
-    to `log_dir/batch=<id>`.
+    Each batch also writes its per-file log (file, rows loaded, accepted, archived)
+    to `log_dir/batch=<id>`, and rows with too few or too many fields to `batch=<id>`
+    of the rejects table beside staging.
     """
     listing = (
         spark.readStream.format("binaryFile")
@@ -132,30 +139,44 @@ def start_landing_ingest(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        # File names of this micro-batch (bounded by MAX_FILES_PER_BATCH), not their contents.
-        paths = [r["path"] for r in batch.collect()]
-        if not paths:
-            return
-        archive = _Archive(session, inbox, archive_dir) if archive_dir is not None else None
-        located = {archive.current(p) if archive else p: p for p in paths}
-        rows, status = read_landing_files(session, list(located))
-        rows.drop("file").write.mode("overwrite").parquet(f"{staging_dir}/batch={batch_id}")
-        # Materialise the per-file status before any file moves away from the inbox.
-        names = session.createDataFrame(list(located.items()), "file string, _inbox_file string")
-        status = materialize(status.join(names, "file").select(F.col("_inbox_file").alias("file"), "rows", "accepted"))
-        if archive is not None:
-            flags = session.createDataFrame([(p, archive.move(p)) for p in paths], "file string, archived boolean")
-            log = status.join(flags, "file", "left").select(*LOG_SCHEMA.fieldNames())
-            log = log.unionByName(sweep_empty_files(session, archive))
+        # File names of this micro-batch, not their contents.
+        if archive_dir is None:
+            load_files(session, outstanding_files(session, inbox, log_dir, batch_id), staging_dir, log_dir, batch_id)
         else:
-            log = status.withColumn("archived", F.lit(False))
-        log.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+            load_files(session, [r["path"] for r in batch.collect()], staging_dir, log_dir, batch_id, _Archive(session, inbox, archive_dir))
 
     writer = listing.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=IDLE_POLL)
     return writer.start()
 
 
+def outstanding_files(spark: SparkSession, inbox: str, log_dir: str, batch_id: int) -> list[str]:
+    """Files of the inbox with content that no other batch has logged. A replayed batch finds its own files again."""
+    logged = read_or_empty(spark, log_dir, "file string, batch int").where(F.col("batch") != batch_id)
+    landed = spark.createDataFrame([(path,) for path in list_csv_files(spark, inbox, empty=False)], "file string")
+    return [r["file"] for r in landed.join(logged, "file", "left_anti").collect()]
+
+
+def load_files(spark: SparkSession, paths: list[str], staging_dir: str, log_dir: str, batch_id: int, archive: _Archive | None = None) -> None:
+    """Write the files' rows, rejects and log as one batch, replacing what an earlier attempt at it wrote."""
+    if not paths:
+        return
+    located = {archive.current(p) if archive else p: p for p in paths}
+    rows, rejects, status = read_landing_files(spark, list(located))
+    rows.drop("file").write.mode("overwrite").parquet(f"{staging_dir}/batch={batch_id}")
+    rejects.write.mode("overwrite").parquet(f"{rejects_path(staging_dir)}/batch={batch_id}")
+    # Store the status before any file moves away from the inbox.
+    names = spark.createDataFrame(list(located.items()), "file string, _inbox_file string")
+    loaded = F.col("rows") - F.col("too_short") - F.col("too_long")
+    log = materialize(status.join(names, "file").select(F.col("_inbox_file").alias("file"), loaded.alias("rows"), "accepted"))
+    if archive is not None:
+        flags = spark.createDataFrame([(p, archive.move(p)) for p in paths], "file string, archived boolean")
+        log = log.join(flags, "file", "left").select(*LOG_SCHEMA.fieldNames()).unionByName(sweep_empty_files(spark, archive))
+    else:
+        log = log.withColumn("archived", F.lit(False))
+    log.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+
+
 def sweep_empty_files(spark: SparkSession, archive: _Archive) -> DataFrame:
     """Move zero-byte *.csv files of the inbox to the archive; log rows (file, 0, false, moved).
 
@@ -168,13 +189,17 @@ def sweep_empty_files(spark: SparkSession, archive: _Archive) -> DataFrame:
 
 def ingest_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """All per-file log rows written so far (the last write of a replayed batch wins)."""
-    return spark.read.parquet(log_dir).select(*LOG_SCHEMA.fieldNames())
+    return read_or_empty(spark, log_dir, "file string, rows bigint, accepted boolean, archived boolean")
 
 
 def stream_ingest_landing_files(spark: SparkSession, inbox: str, staging_dir: str, work_dir: str) -> DataFrame:
     """Drain the inbox into staging; returns (file, rows) for every *.csv file that arrived, 0 for those without rows."""
     q = start_landing_ingest(spark, inbox, staging_dir, f"{work_dir}/log", f"{work_dir}/checkpoint")
     q.awaitTermination()
+    # Files that were filled while no new one arrived, so that no batch ran. Stream batches are numbered from 0, these from -1
+    # down; a load that was cut short isn't logged, so the next one takes its number and replaces it.
+    first = read_or_empty(spark, f"{work_dir}/log", "batch int").agg(F.least(F.min("batch"), F.lit(0))).first()[0]
+    load_files(spark, outstanding_files(spark, inbox, f"{work_dir}/log", first - 1), staging_dir, f"{work_dir}/log", first - 1)
     log = ingest_log(spark, f"{work_dir}/log")
     loaded = log.groupBy("file").agg(F.sum("rows").cast("long").alias("rows"))
     arrived = spark.createDataFrame([(path,) for path in list_csv_files(spark, inbox)], "file string")

@@ -26,12 +26,12 @@ def test_daily_files_round_trip_and_rerun_replaces(spark, data_root, scratch):
     written = landing.write_daily_csv(sample, scratch, first, last).collect()
     assert sorted(r.game_date.isoformat() for r in written) == sorted(days)
     assert len({r.file for r in written}) == len(days)
-    rows, status = landing.read_landing_files(spark, landing.csv_files(spark, scratch))
+    rows, _, status = landing.read_landing_files(spark, landing.csv_files(spark, scratch))
     assert as_bag(rows) == as_bag(sample)
     assert all(r.accepted for r in status.collect())
     # A rerun for the same days replaces their files instead of appending.
     landing.write_daily_csv(sample, scratch, first, last).collect()
-    rows, _ = landing.read_landing_files(spark, landing.csv_files(spark, scratch))
+    rows, *_ = landing.read_landing_files(spark, landing.csv_files(spark, scratch))
     assert as_bag(rows) == as_bag(sample)
 
 
@@ -60,7 +60,7 @@ def test_values_keep_spaces_and_line_breaks(spark, data_root, scratch):
     day = dt.date.fromisoformat(days[0])
     written = landing.write_daily_csv(changed, scratch, day - dt.timedelta(days=1), day).collect()
     assert [(r.game_date, r.rows) for r in written] == [(day, 5)]
-    rows, status = landing.read_landing_files(spark, landing.csv_files(spark, scratch))
+    rows, _, status = landing.read_landing_files(spark, landing.csv_files(spark, scratch))
     assert as_bag(rows) == as_bag(changed)
     assert [r.rows for r in status.collect()] == [5]
     # a day without rows is not reported again
@@ -95,3 +95,54 @@ def test_a_file_filled_after_its_first_sighting_is_loaded(spark, data_root, scra
     second = {r.file.removeprefix(f"file:{inbox}/"): r.rows for r in consume_landing_files(spark, *folders).collect()}
     assert second == {"other.csv": sample.count(), "slow.csv": 0, "filled/slow.csv": sample.count()}
     assert landing.read_staging(spark, folders[1]).count() == 2 * sample.count()
+
+
+def test_only_valid_dates_get_a_file(spark, data_root, scratch):
+    """The three malformed dates are made up for the test."""
+    sample, _ = staging_sample(spark, data_root)
+    dates = ["2016-02-30", "2016-5-1", "2016/05/01", "NaN", None, "2016-05-01"]
+    rows = sample.limit(1).drop("game_date").crossJoin(spark.createDataFrame([(d,) for d in dates], "game_date string"))
+    written = landing.write_daily_csv(rows, scratch, dt.date(2016, 1, 1), dt.date(2016, 12, 31)).collect()
+    assert [(r.game_date, r.rows) for r in written] == [(dt.date(2016, 5, 1), 1)]
+    assert len(landing.csv_files(spark, scratch)) == 1
+
+
+def test_rows_that_do_not_fit_their_header_are_set_aside(spark, scratch, tmp_path):
+    """File contents are made up for the test: commas, quotes and line breaks within quotes don't separate fields."""
+    header, n = ",".join(RAW_COLUMNS), len(RAW_COLUMNS)
+    good = ",".join(['"a, ""b""\nc"', *["1"] * (n - 2), ""])
+    short, long, quoted = ",".join(["2"] * (n - 5)), ",".join(["3"] * (n + 2)), ",".join(['"x,y\nz"', *["4"] * n])
+    (tmp_path / "mixed.csv").write_text("\n".join([header, good, short, good, long, quoted, short]) + "\n")
+    (tmp_path / "reversed.csv").write_text("\n".join([",".join(reversed(RAW_COLUMNS)), ",".join(map(str, range(n))), "one"]) + "\n")
+    status = landing.load_landing_files(spark, str(tmp_path), f"{scratch}/staging").collect()
+    name = lambda r: r.file.rpartition("/")[2]
+    assert {name(r): (r.rows, r.accepted, r.too_short, r.too_long) for r in status} == {"mixed.csv": (6, True, 2, 2), "reversed.csv": (2, True, 1, 0)}
+    staged = landing.read_staging(spark, f"{scratch}/staging").collect()
+    assert sorted((r[RAW_COLUMNS[0]], r[RAW_COLUMNS[1]], r[RAW_COLUMNS[-1]]) for r in staged if r[-1] is None) == [('a, "b"\nc', "1", None)] * 2
+    assert [(r[RAW_COLUMNS[0]], r[RAW_COLUMNS[-1]]) for r in staged if r[-1] is not None] == [(str(n - 1), "0")]
+    rejects = spark.read.parquet(f"{scratch}/staging-rejects").collect()
+    assert sorted((name(r), r.fields, r.text) for r in rejects) == sorted(
+        [("mixed.csv", n - 5, short)] * 2 + [("mixed.csv", n + 2, long), ("mixed.csv", n + 1, quoted), ("reversed.csv", 1, "one")])
+
+
+def test_the_stream_loads_files_filled_after_their_first_sighting(spark, data_root, scratch, tmp_path):
+    from pitchlake.streaming.landing import stream_ingest_landing_files
+
+    sample, _ = staging_sample(spark, data_root)
+    sample.coalesce(1).write.options(**landing.CSV_OPTIONS).csv(f"{scratch}/made")
+    content = open(landing.csv_files(spark, f"{scratch}/made")[0].removeprefix("file:"), "rb").read()
+    folders = (str(tmp_path), f"{scratch}/staging", f"{scratch}/work")
+    seen = lambda: {r.file.rpartition("/")[2]: r.rows for r in stream_ingest_landing_files(spark, *folders).collect()}
+    (tmp_path / "slow.csv").touch()
+    assert seen() == {"slow.csv": 0}
+    (tmp_path / "first.csv").write_bytes(content)
+    assert seen() == {"slow.csv": 0, "first.csv": sample.count()}
+    (tmp_path / "slow.csv").write_bytes(content)
+    for _ in range(2):
+        assert seen() == {"slow.csv": sample.count(), "first.csv": sample.count()}
+    (tmp_path / "slower.csv").touch()
+    assert seen()["slower.csv"] == 0
+    for late in ("slower.csv", "last.csv"):
+        (tmp_path / late).write_bytes(content)
+    assert set(seen().values()) == {sample.count()}
+    assert landing.read_staging(spark, folders[1]).count() == 4 * sample.count()
