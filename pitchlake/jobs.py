@@ -4,6 +4,9 @@ stored tables (`<name>.parquet`) and returns the job's result DataFrame.
 These are the entry points a scheduler calls. They read whole tables; the few
 jobs that need a parameter (one pitcher, one at-bat, one team) choose it from
 the data as described in their docstrings.
+
+Analyses take `schema_dir`, the folder of a star schema stored by `build_star_schema`
+or `incremental_star_load`. They then read it instead of building the schema from staging.
 """
 
 from __future__ import annotations
@@ -32,15 +35,17 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warehouse(
-    spark: SparkSession, data_dir: str, zones: bool = False, names: bool = False, whole_rows: bool = False
-) -> warehouse.Warehouse:
-    """The star schema over the stored staging table.
+    spark: SparkSession, data_dir: str, zones: bool = False, names: bool = False, whole_rows: bool = False, schema_dir: str | None = None
+) -> warehouse.Warehouse | stored_schema.StoredStarSchema:
+    """The star schema over the stored staging table, or the one stored at `schema_dir`, which needs no staging.
 
     `whole_rows` is for jobs that parse and store every fact column: their
     scan is spread over all cores when the table has fewer splits than cores.
     Jobs that read a few columns skip that, as the extra shuffle would cost
     more than the parsing it spreads.
     """
+    if schema_dir is not None:
+        return stored_schema.StoredStarSchema(spark, schema_dir)
     raw = _raw(spark, data_dir)
     return warehouse.Warehouse(
         spread_small_scan(raw) if whole_rows else raw,
@@ -137,8 +142,8 @@ def hoist_game_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return _warehouse(spark, data_dir).game_typed
 
 
-def flag_valid_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = _warehouse(spark, data_dir)
+def flag_valid_games(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    ws = _warehouse(spark, data_dir, schema_dir=schema_dir)
     return warehouse.flag_valid_games(ws.game, ws.fact)
 
 
@@ -203,8 +208,8 @@ def backfill_daily_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # ---- features ------------------------------------------------------------
 
-def team_rest_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = _warehouse(spark, data_dir, zones=True)
+def team_rest_travel(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    ws = _warehouse(spark, data_dir, zones=True, schema_dir=schema_dir)
     return features.team_rest_travel(ws.game, ws.team)
 
 
@@ -214,8 +219,8 @@ def team_miles_travelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.team_miles_travelled(ws.game, weather.stadium_locations(ws.team, read_table(spark, data_dir, "stadium_sites")))
 
 
-def home_game_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.home_game_gaps(_warehouse(spark, data_dir).game)
+def home_game_gaps(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    return features.home_game_gaps(_warehouse(spark, data_dir, schema_dir=schema_dir).game)
 
 
 def busiest_home_team(game: DataFrame, team: DataFrame) -> str | None:
@@ -241,24 +246,24 @@ def doubleheaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.doubleheaders(_warehouse(spark, data_dir).game)
 
 
-def games_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = _warehouse(spark, data_dir)
+def games_per_season(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    ws = _warehouse(spark, data_dir, schema_dir=schema_dir)
     return features.games_per_season(ws.game_typed, ws.dictionary("game_type"))
 
 
 # ---- analysis ------------------------------------------------------------
 
-def outcome_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = _warehouse(spark, data_dir)
+def outcome_frequencies(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    ws = _warehouse(spark, data_dir, schema_dir=schema_dir)
     return analysis.outcome_frequencies(ws.fact, ws.dictionary("play_event"))
 
 
-def count_typed_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.count_typed_pitches(_warehouse(spark, data_dir).fact)
+def count_typed_pitches(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    return analysis.count_typed_pitches(_warehouse(spark, data_dir, schema_dir=schema_dir).fact)
 
 
-def count_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.count_at_bats(_warehouse(spark, data_dir).fact_without_codes)
+def count_at_bats(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    return analysis.count_at_bats(_warehouse(spark, data_dir, schema_dir=schema_dir).fact_without_codes)
 
 
 def busiest_pitcher(raw: DataFrame) -> int | None:
@@ -273,27 +278,32 @@ def busiest_pitcher(raw: DataFrame) -> int | None:
     return None if row is None else row["pitcher_id"]
 
 
-def pitch_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pitch sequence of the busiest pitcher.
+def pitch_sequence(spark: SparkSession, data_dir: str, schema_dir: str | None = None, pitcher_id: int | None = None) -> DataFrame:
+    """The pitch sequence of one pitcher, by default the busiest.
 
-    Staged rows are narrowed to that pitcher before the de-duplication
-    shuffle; the dictionaries still come from the whole staging table.
+    On a stored schema, row groups without the pitcher are skipped. From staging, rows are narrowed to
+    that pitcher before the de-duplication shuffle; the dictionaries still come from the whole table.
     """
-    ws = _warehouse(spark, data_dir)
-    pid = busiest_pitcher(ws.raw)
+    ws = _warehouse(spark, data_dir, schema_dir=schema_dir)
+    if schema_dir is not None:
+        if pitcher_id is None:
+            busiest = ws.fact.groupBy("pitcher_id").count().orderBy(F.desc("count"), "pitcher_id").first()
+            pitcher_id = busiest["pitcher_id"] if busiest else -1
+        return analysis.pitch_sequence(ws.fact, pitcher_id)
+    pid = busiest_pitcher(ws.raw) if pitcher_id is None else pitcher_id
     mine = ws.raw.where(clean_int("pitcher") == F.lit(pid))
     fact = warehouse.build_pitch_fact(mine, ws.dimensions)
     return analysis.pitch_sequence(fact, pid if pid is not None else -1)
 
 
-def _typed_pitch_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def _typed_pitch_columns(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
     """The typed pitches' sequence columns, written once to the shared checkpoint folder.
 
     The two-phase numbering reads its input twice (block totals, then rows);
     reading a stored narrow table twice is cheaper than de-duplicating the
     staging rows twice.
     """
-    fact = _warehouse(spark, data_dir).fact
+    fact = _warehouse(spark, data_dir, schema_dir=schema_dir).fact
     return materialize(
         analysis.typed_pitches(fact).select(
             "pitcher_id", "game_id", "at_bat_number", "pitch_number", "pitch_type_id", "release_speed"
@@ -301,8 +311,8 @@ def _typed_pitch_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pitcher_pitch_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.pitcher_pitch_sequences(_typed_pitch_columns(spark, data_dir))
+def pitcher_pitch_sequences(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    return analysis.pitcher_pitch_sequences(_typed_pitch_columns(spark, data_dir, schema_dir))
 
 
 def longest_at_bat(raw: DataFrame) -> tuple[int, int] | None:
@@ -328,40 +338,49 @@ def at_bat_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.at_bat_pitches(fact, *pick)
 
 
-def pitch_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.pitch_running_average(_typed_pitch_columns(spark, data_dir))
+def pitch_running_average(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    return analysis.pitch_running_average(_typed_pitch_columns(spark, data_dir, schema_dir))
 
 
-def audit_missing_batter_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = _warehouse(spark, data_dir, names=True)
+def audit_missing_batter_names(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    ws = _warehouse(spark, data_dir, names=True, schema_dir=schema_dir)
     return analysis.audit_missing_batter_names(ws.fact, ws.batter)
 
 
-def audit_missing_pitcher_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = _warehouse(spark, data_dir)
+def audit_missing_pitcher_names(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    ws = _warehouse(spark, data_dir, schema_dir=schema_dir)
     return analysis.audit_missing_pitcher_names(ws.fact, ws.pitcher)
 
 
-def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_expectancy(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
     """Average runs still to come in a half-inning by outs and occupied bases."""
-    return analysis.run_expectancy(_warehouse(spark, data_dir).fact_without_codes)
+    return analysis.run_expectancy(_warehouse(spark, data_dir, schema_dir=schema_dir).fact_without_codes)
 
 
-def batter_hot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def batter_hot_zones(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
     """Each batter's pitches and hits per zone over the five games before each game."""
-    ws = _warehouse(spark, data_dir)
+    ws = _warehouse(spark, data_dir, schema_dir=schema_dir)
     return analysis.batter_hot_zones(ws.fact, ws.game, ws.dictionary("play_event"))
 
 
-def pitch_type_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+def pitch_type_matchups(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
     """What each pitcher throws against how each batter faced by them fares with it."""
-    ws = _warehouse(spark, data_dir)
+    ws = _warehouse(spark, data_dir, schema_dir=schema_dir)
     return analysis.pitch_type_matchups(ws.fact, ws.dimensions)
 
 
-def orphan_catchers(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_run_aftermath(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    """What the next two batters do after a home run, answered from the stored star schema; without one, a schema is stored first."""
+    if schema_dir is None:
+        schema_dir = fresh_dir(spark, "star-schema")
+        build_star_schema(spark, data_dir, schema_dir)
+    schema = stored_schema.StoredStarSchema(spark, schema_dir)
+    return analysis.home_run_aftermath(schema.fact, schema.dictionary("play_event"))
+
+
+def orphan_catchers(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
     # One pass over the fact gives both id sets; the batter table holds the fact's batters.
-    ids = materialize(_warehouse(spark, data_dir).fact_without_codes.select("batter_id", "fielder_2_1").distinct())
+    ids = materialize(_warehouse(spark, data_dir, schema_dir=schema_dir).fact_without_codes.select("batter_id", "fielder_2_1").distinct())
     return analysis.orphan_catchers(ids, ids.select("batter_id").where(F.col("batter_id").isNotNull()).distinct())
 
 
@@ -495,5 +514,5 @@ def player_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.player_rejects(_docs(spark, data_dir, "players"))
 
 
-def pitcher_game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.pitcher_game_summary(_warehouse(spark, data_dir).fact)
+def pitcher_game_summary(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    return analysis.pitcher_game_summary(_warehouse(spark, data_dir, schema_dir=schema_dir).fact)

@@ -200,3 +200,22 @@ def pitch_type_matchups(fact: DataFrame, dimensions: DataFrame) -> DataFrame:
         "pitcher_id", "batter_id", "pitch_type", "pitcher_share",
         F.coalesce("_faced", F.lit(0)).alias("batter_pitches"), F.coalesce("_runs", F.lit(0)).alias("batter_home_runs"),
     )
+
+
+def home_run_aftermath(fact: DataFrame, play_event: DataFrame) -> DataFrame:
+    """What the next two batters of the half-inning did after each home run, and how many runners it brought in.
+
+    An at-bat is described by its last pitch. Pitches are first combined per at-bat; only then are the few at-bats of
+    a half-inning put in order.
+    """
+    runners = sum(F.col(base).isNotNull().cast("int") for base in ("on_1b", "on_2b", "on_3b"))
+    last = F.struct("inning", "inning_topbot", "pitcher_id", "batter_id", "play_event_id", runners.alias("runners"))
+    at_bats = fact.groupBy("game_id", "at_bat_number").agg(F.max_by(last, "pitch_number").alias("last"), F.count("*").alias("pitches"))
+    named = at_bats.select("game_id", "at_bat_number", "last.*", "pitches").join(
+        play_event.select(F.col("id").alias("play_event_id"), F.col("value").alias("outcome")), "play_event_id", "left")
+    order = Window.partitionBy("game_id", "inning", "inning_topbot").orderBy("at_bat_number")
+    before = [F.lag(F.struct("at_bat_number", "outcome", "runners", "pitcher_id"), k).over(order) for k in (1, 2)]
+    pairs = named.withColumn("before", F.array(*before)).select("*", F.posexplode("before").alias("place", "hit"))
+    return pairs.where(F.col("hit.outcome") == "home_run").select(
+        "game_id", F.col("hit.at_bat_number").alias("at_bat_number"), (F.col("place") + 1).alias("position"), F.col("hit.runners").alias("runners"),
+        "batter_id", "outcome", "pitches", (~F.col("pitcher_id").eqNullSafe(F.col("hit.pitcher_id"))).alias("pitcher_changed"))

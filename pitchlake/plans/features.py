@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.geo import haversine_km
+from pitchlake.operators.relational import materialize
 from pitchlake.operators.windows import change_since_previous, days_since_previous
+from pitchlake.sources.keyed_table import KeyedTable
 
 FIRST_GAME = 999
 KM_PER_MILE = 1.609344
@@ -39,6 +41,28 @@ def team_rest_travel(game: DataFrame, team: DataFrame) -> DataFrame:
     return rows.select("game_id", "game_date", "team_id", "days_break", "tz_change")
 
 
+REST_TRAVEL_SCHEMA = "game_id int, game_date date, team_id int, days_break int, tz_change int"
+
+
+def add_late_games(stored: KeyedTable, known: DataFrame, late: DataFrame, team: DataFrame) -> DataFrame:
+    """Bring stored rest and travel features up to date with games that arrived late, and return what changed.
+
+    `stored` holds `team_rest_travel` of the games known so far, split by team. Only teams with a late game are worked
+    out again, and only their changed rows and new ones are stored. Returns them with the values stored before (NULL for
+    late games). Late games that are stored already change nothing.
+    """
+    teams = team_game_rows(late).select("team_id").distinct()
+    games = known.unionByName(late.join(known, "game_id", "left_anti"))
+    theirs = team_game_rows(games).join(teams, "team_id", "left_semi").select("game_id").distinct()
+    fresh = team_rest_travel(games.join(theirs, "game_id", "left_semi"), team).join(teams, "team_id", "left_semi")
+    before = stored.read().select("game_id", "team_id", F.struct("days_break", "tz_change").alias("old"))
+    compared = fresh.join(before, ["game_id", "team_id"], "left")
+    changed = materialize(compared.where(~F.col("old").eqNullSafe(F.struct("days_break", "tz_change"))))
+    stored.put(changed)
+    return changed.select("game_id", "team_id", F.col("old").isNull().alias("late"), "days_break", "tz_change",
+                          F.col("old.days_break").alias("old_days_break"), F.col("old.tz_change").alias("old_tz_change"))
+
+
 def team_miles_travelled(game: DataFrame, parks: DataFrame) -> DataFrame:
     """Two rows per game with the miles each team travelled from the park of its previous game.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.cleaning import encode_category, height_to_inches, int_or_null
-from pitchlake.operators.relational import first_per_key, insert_if_absent, key_set_difference
+from pitchlake.operators.relational import first_per_key, insert_if_absent, key_set_difference, materialize, update_from
 from pitchlake.schemas import (
     PLAYER_BATS_CODES,
     PLAYER_COLUMNS,
@@ -21,6 +21,7 @@ from pitchlake.schemas import (
     STADIUM_COLUMNS,
     STADIUM_SEASON_COLUMNS,
 )
+from pitchlake.sources.keyed_table import KeyedTable
 
 
 def player_sightings(docs: DataFrame) -> DataFrame:
@@ -141,6 +142,23 @@ def upsert_stadium_seasons(stored: DataFrame, new_docs: DataFrame) -> DataFrame:
     return insert_if_absent(stored.select(*STADIUM_SEASON_COLUMNS), extract_stadium_seasons(new_docs), keys, keys)
 
 
+BATTER_SCHEMA = "batter_id int, batter_name string"
+
+
+def correct_batter_names(batters: KeyedTable, players: DataFrame) -> DataFrame:
+    """Give stored batters the names that the feeds' players have, and return the whole table with `changed`.
+
+    A player's name counts as it is, also when it is NULL. Batters who aren't among the players keep their row, and
+    players who aren't batters are not added. Only parts of the table with a changed name are written.
+    """
+    names = players.select(F.col("player_id").alias("batter_id"), "name")
+    before = batters.read().withColumn("old", F.col("batter_name"))
+    updated = update_from(before, names, ["batter_id"], {"batter_name": "name"}, ["name"])
+    updated = materialize(updated.select("batter_id", "batter_name", (~F.col("batter_name").eqNullSafe(F.col("old"))).alias("changed")))
+    batters.put(updated.where("changed"))
+    return updated
+
+
 def games_missing_feeds(game_ids: DataFrame, feed_game_ids: DataFrame) -> DataFrame:
     """Ids in exactly one of: games ('no_feed') and games with a readable feed ('no_game')."""
     a = game_ids.select(F.col("game_id").cast("long").alias("game_id"))

@@ -55,6 +55,10 @@ typed AS (
     CAST(CASE bb_type WHEN 'fly_ball' THEN 0 WHEN 'ground_ball' THEN 1
       WHEN 'line_drive' THEN 2 WHEN 'popup' THEN 2 END AS INTEGER) AS bb_type,
     TRY_CAST(nullif(release_speed, 'NaN') AS DOUBLE) AS release_speed,
+    CAST(round(TRY_CAST(nullif(inning, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS inning,
+    CAST(round(TRY_CAST(nullif(on_1b, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS on_1b,
+    CAST(round(TRY_CAST(nullif(on_2b, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS on_2b,
+    CAST(round(TRY_CAST(nullif(on_3b, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS on_3b,
     CAST(round(TRY_CAST(nullif(balls, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS balls,
     CAST(round(TRY_CAST(nullif(strikes, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS strikes,
     CAST(round(TRY_CAST(nullif(fielder_2_1, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS fielder_2_1,
@@ -68,7 +72,7 @@ fact AS (
   SELECT t.game_id, t.at_bat_number, t.pitch_number, t.pitcher_id, t.batter_id, t.inning_topbot,
     t.if_fielding_alignment, t.of_fielding_alignment, t.stand, pt.id AS pitch_type_id,
     t.pitch_outcome_type, pe.id AS play_event_id, pd.id AS play_description_id, t.bb_type,
-    t.release_speed, t.balls, t.strikes, t.fielder_2_1, t.zone
+    t.release_speed, t.balls, t.strikes, t.fielder_2_1, t.zone, t.inning, t.on_1b, t.on_2b, t.on_3b
   FROM (
     SELECT *, row_number() OVER (PARTITION BY game_id, at_bat_number, pitch_number) AS copy_no FROM typed
   ) AS t

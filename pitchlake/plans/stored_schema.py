@@ -54,6 +54,10 @@ class StoredStarSchema:
     def fact(self) -> DataFrame:
         return self.table("pitch")
 
+    @property
+    def fact_without_codes(self) -> DataFrame:
+        return self.fact
+
     @cached_property
     def game_typed(self) -> DataFrame:
         return self.table("game")
@@ -130,7 +134,8 @@ def load_batch(folder: str, label: int, batch: DataFrame, team_zones: DataFrame,
     spark = batch.sparkSession
 
     def append(table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{folder}/{table}/season={label}")
+        options = warehouse.PLAYER_FILTERS if table == "pitch" else {}
+        rows.write.mode("append").options(**options).parquet(f"{folder}/{table}/season={label}")
 
     codes = materialize(new_codes(batch, StoredStarSchema(spark, folder)))
     for name in [r["dimension"] for r in codes.select("dimension").distinct().collect()]:

@@ -337,6 +337,10 @@ def repair_nan_measures(fact: DataFrame, columns=NAN_PATCHED_MEASURES) -> DataFr
     return fact.withColumns({c: nan_to_null(c) for c in columns})
 
 
+# Write options of the stored fact: row groups without a wanted pitcher or batter are skipped.
+PLAYER_FILTERS = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("pitcher_id", "batter_id")}
+
+
 def write_star_schema(ws: Warehouse, out_dir: str) -> DataFrame:
     """Write dictionaries, team, pitcher, the fact, batter and game (with is_valid and game_type_id).
 
@@ -348,8 +352,8 @@ def write_star_schema(ws: Warehouse, out_dir: str) -> DataFrame:
     spark = ws.raw.sparkSession
     written: dict[str, str] = {}
 
-    def put(name: str, df: DataFrame) -> None:
-        df.write.parquet(f"{out_dir}/{name}")
+    def put(name: str, df: DataFrame, **options: str) -> None:
+        df.write.options(**options).parquet(f"{out_dir}/{name}")
         written[name] = f"{out_dir}/{name}"
 
     for dim, _ in CODE_DIMENSIONS:
@@ -359,7 +363,8 @@ def write_star_schema(ws: Warehouse, out_dir: str) -> DataFrame:
     put("pitcher", ws.pitcher)
     # Sorted within each file by the pitch key, so row-group statistics let a
     # game or at-bat lookup skip most of the fact; no extra shuffle is added.
-    put("pitch", ws.fact.sortWithinPartitions(*FACT_KEY))
+    # A player's pitches lie in many places, where Bloom filters help instead.
+    put("pitch", ws.fact.sortWithinPartitions(*FACT_KEY), **PLAYER_FILTERS)
     fact = spark.read.parquet(written["pitch"])
     put("batter", build_batter(fact, ws.player_names))
     valid = flag_valid_games(ws.game, fact)

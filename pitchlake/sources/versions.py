@@ -44,7 +44,8 @@ class PublishedTable:
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The newest complete version of the table at `folder`."""
     path, fs = _file_system(spark, folder)
-    versions = sorted((str(f.getPath()) for f in fs.listStatus(path(folder)) if f.isDirectory()), reverse=True)
+    listed = fs.listStatus(path(folder)) if fs.exists(path(folder)) else []
+    versions = sorted((str(f.getPath()) for f in listed if f.isDirectory()), reverse=True)
     for version in versions:
         if fs.exists(path(f"{version}/_SUCCESS")):
             return spark.read.parquet(version)

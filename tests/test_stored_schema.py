@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake import jobs
-from pitchlake.plans import analysis, stored_schema
+from pitchlake.plans import analysis, stored_schema, warehouse
 from pitchlake.plans.staging import passing_rows
 
 
@@ -68,3 +68,29 @@ def test_second_load_of_a_batch_adds_nothing(spark, data_root, scratch):
         grown = schema.dictionary(name).collect()
         assert stored <= set(map(tuple, grown)) and sorted(r["id"] for r in grown) == list(range(1, len(grown) + 1))
     assert schema.fact.count() == days.select("game_pk", "at_bat_number", "pitch_number").distinct().count()
+
+
+@pytest.mark.parametrize("name", [
+    "outcome_frequencies", "count_typed_pitches", "count_at_bats", "run_expectancy", "pitch_sequence", "pitcher_pitch_sequences",
+    "team_rest_travel", "games_per_season", "flag_valid_games", "audit_missing_pitcher_names", "orphan_catchers"])
+def test_analyses_give_the_same_from_a_stored_schema(spark, data_root, folder, name):
+    job, source = getattr(jobs, name), f"{data_root}/sf0.001"
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(job(spark, source)) == rows(job(spark, source, schema_dir=folder))
+
+
+def test_a_pitcher_lookup_skips_most_of_the_fact(spark, folder, scratch):
+    """Bloom filters tell which row groups hold a pitcher, although ids are spread over their whole range everywhere."""
+    pitches = spark.range(200_000).selectExpr("cast(id as int) as game_id", "cast(id div 1000 + (id % 7) * 1000 as int) as pitcher_id")
+    options = warehouse.PLAYER_FILTERS | {"parquet.block.size": "65536", "parquet.block.size.row.check.min": "100", "parquet.page.size.row.check.min": "100"}
+    pitches.coalesce(1).sortWithinPartitions("game_id").write.options(**options).parquet(scratch)
+
+    def rows_read(pitcher):
+        found = spark.read.parquet(scratch).where(F.col("pitcher_id") == pitcher)
+        n = len(found.collect())
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+        return n, scan.metrics().get("numOutputRows").get().value()
+
+    n, read = rows_read(3055)
+    assert n > 100 and read < 40_000
+    assert rows_read(6999) == (0, 0)
