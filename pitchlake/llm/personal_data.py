@@ -6,15 +6,19 @@ matches that fail a check are further candidates. Four labelers vote on each
 candidate or abstain: the exact pattern, a checksum or limits, a gazetteer, and
 cue words before it. Expectation-maximisation estimates how often each labeler
 is right per kind, and so how likely each candidate is personal data. A naive
-Bayes classifier over the candidate's votes, shape and cue then is trained on
+Bayes classifier over the candidate's votes and shape then is trained on
 these likelihoods and adds the candidates that it accepts to the base spans.
 
-Everything is a DataFrame expression; texts are read once and never shuffled.
-NULL and empty texts have no spans. Positions are code points, the end exclusive.
+Everything is a DataFrame expression; texts are read once and never shuffled, and
+the work grows in proportion to a text's length and matches. NULL and empty texts
+have no spans, repeated rows have the same ones, and an empty table gives no rows.
+Positions are code points, the end exclusive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,24 +48,51 @@ CUES = {
 }
 COUNTER_CUES = r"version|order|isbn|section|figure|page|serial|invoice|build|part no"
 VOTES = ["pattern", "limits", "gazetteer", "context"]
+#: Feature slots of each kind, and one more for how common the kind's real candidates are.
 FEATURE_SLOTS = 512
-SPAN = "struct<start: int, stop: int, text: string, before: string>"
+#: Running values are worked out in blocks of this many items.
+BLOCK = 256
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], first: int) -> Column:
+    """For each item of an integer array, all items before it combined.
+
+    An array can only grow by being copied. So items are combined in blocks, and only a block's results are copied.
+    """
+    def scan(start: Column, places: Column, value: Callable[[Column], Column]) -> Column:
+        state = F.struct(start.alias("so_far"), F.array().cast("array<int>").alias("out"))
+        add = lambda s, i: F.struct(combine(s["so_far"], value(i)).alias("so_far"), F.concat(s["out"], F.array(s["so_far"])).alias("out"))
+        return F.aggregate(places, state, add, lambda s: s["out"])
+
+    def in_blocks(v: Column) -> Column:
+        places = lambda b: F.sequence(b * BLOCK, F.least(b * BLOCK + BLOCK, F.size(v)) - 1)
+        blocks = F.sequence(F.lit(0), F.floor((F.size(v) - 1) / BLOCK).cast("int"))
+        totals = F.transform(blocks, lambda b: F.aggregate(places(b), F.lit(first), lambda s, i: combine(s, F.get(v, i))))
+        starts = scan(F.lit(first), totals, lambda total: total)
+        return _let(starts, lambda at: F.flatten(F.transform(blocks, lambda b: scan(F.get(at, b), places(b), lambda i: F.get(v, i)))))
+
+    return _let(values, lambda v: F.when(F.size(v) > 0, in_blocks(v)).otherwise(F.array().cast("array<int>")))
 
 
-def locate(text: Column, pattern: str) -> Column:
-    """All matches in order as structs of start, stop, the match and the 24 characters before it."""
+def locate(text: Column, pattern: str, shortest: int = 1) -> Column:
+    """All matches of `shortest` characters or more, in order, as structs of start, stop, the match and the 24 characters before it."""
     gaps, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.zip_with(gaps, matches, lambda gap, found: F.struct(
-        F.char_length(gap).alias("gap"), F.lower(F.substring(gap, -24, 24)).alias("before"), found.alias("text")))
+        F.char_length(gap).alias("gap"), F.coalesce(F.char_length(found), F.lit(0)).alias("size"),
+        F.lower(F.substring(gap, -24, 24)).alias("before"), found.alias("text")))
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + piece["gap"]
-        stop = start + F.char_length(piece["text"])
-        span = F.struct(start.alias("start"), stop.alias("stop"), piece["text"].alias("text"), piece["before"].alias("before"))
-        return F.struct(stop.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def spans(pieces: Column) -> Column:
+        before = running(F.transform(pieces, lambda p: p["gap"] + p["size"]), lambda a, b: a + b, 0)
+        placed = F.zip_with(pieces, before, lambda p, at: F.struct(
+            (at + p["gap"]).alias("start"), (at + p["gap"] + p["size"]).alias("stop"), p["text"].alias("text"), p["before"].alias("before")))
+        return F.filter(placed, lambda s: s["stop"] - s["start"] >= shortest)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.aggregate(F.filter(pieces, lambda p: p["text"].isNotNull()), start, add, lambda state: state["spans"])
+    return _let(pieces, spans)
 
 
 def luhn(digits: Column) -> Column:
@@ -80,7 +111,7 @@ def _digits(text: Column) -> Column:
 
 
 def _limits(kind: str, text: Column) -> Column:
-    """The check that a match of the base pattern must pass."""
+    """The check that a match of the base pattern must pass; NULL if the pattern says it all."""
     digits = _digits(text)
     if kind == "ip":
         return text.rlike(r"^0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])){3}$")
@@ -88,7 +119,7 @@ def _limits(kind: str, text: Column) -> Column:
         return F.when(F.char_length(digits).between(12, 19), luhn(digits)).otherwise(False)
     if kind == "phone":
         return F.char_length(digits).between(9, 15)
-    return F.lit(True)
+    return F.lit(None).cast("boolean")
 
 
 def _gazetteer(kind: str, text: Column) -> Column:
@@ -106,30 +137,48 @@ def _candidates(kind: str, spans: Column, exact: bool) -> Column:
     def describe(span: Column) -> Column:
         passes = _limits(kind, span["text"])
         cue = F.when(span["before"].rlike(CUES[kind]), 1).when(span["before"].rlike(COUNTER_CUES), 0).otherwise(-1)
-        votes = F.array((passes if exact else F.lit(False)).cast("int"), passes.cast("int"), _gazetteer(kind, span["text"]), cue)
-        shape = F.regexp_replace(F.regexp_replace(F.substring(span["text"], 1, 64), "[A-Za-z]+", "a"), "[0-9]", "9")
-        return F.struct(F.lit(KINDS.index(kind)).alias("kind"), span["start"].alias("start"), span["stop"].alias("stop"),
-                        votes.alias("votes"), shape.alias("shape"))
+        votes = F.array(F.lit(int(exact)), F.coalesce(passes.cast("int"), F.lit(-1)), _gazetteer(kind, span["text"]), cue)
+        shape = F.xxhash64(F.regexp_replace(F.regexp_replace(span["text"], "[A-Za-z]+", "a"), "[0-9]", "9"))
+        base = F.coalesce(passes, F.lit(True)) if exact else F.lit(False)
+        return F.struct(span["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), span["stop"].alias("stop"),
+                        base.alias("base"), votes.alias("votes"), shape.alias("shape"))
 
     described = F.transform(spans, describe)
-    return described if exact else F.filter(described, lambda c: c["votes"][1] == 1)
+    return described if exact else F.filter(described, lambda c: c["votes"][1] != 0)
+
+
+def _without_overlaps(candidates: Column) -> Column:
+    """Base spans and the candidates that overlap none of them, in the order of their starts."""
+
+    def free(c: Column) -> Column:
+        stops = running(F.transform(c, lambda x: F.when(x["base"], x["stop"]).otherwise(0)), F.greatest, 0)
+        last = (1 << 31) - 1
+        starts = F.reverse(running(F.reverse(F.transform(c, lambda x: F.when(x["base"], x["start"]).otherwise(last))), F.least, last))
+        limits = F.arrays_zip(c.alias("c"), stops.alias("stop"), starts.alias("start"))
+        clear = F.filter(limits, lambda x: x["c"]["base"] | ((x["stop"] <= x["c"]["start"]) & (x["start"] >= x["c"]["stop"])))
+        return F.transform(clear, lambda x: x["c"])
+
+    return _let(F.array_sort(candidates), free)
 
 
 def find_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(doc_id, candidates): every span that might be personal data, with the labelers' votes."""
+    """(doc_id, candidates): every span that might be personal data, with the labelers' votes.
+
+    Base spans are marked; other candidates that overlap one are left out.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    none = F.array().cast("array<struct<kind: int, start: int, stop: int, votes: array<int>, shape: string>>")
+    none = F.array().cast("array<struct<start: int, kind: int, stop: int, base: boolean, votes: array<int>, shape: bigint>>")
     digits, parts = F.col("_digits"), []
     for kind, pattern in PATTERNS.items():
         possible = F.contains(F.col("_text"), F.lit(GUARDS[kind])) if kind in GUARDS else digits
-        parts.append(F.when(possible, _candidates(kind, locate(F.col("_text"), pattern), True)).otherwise(none))
+        # most numbers match the card pattern, but none of fewer than 12 characters can be a card
+        found = locate(F.col("_text"), pattern, shortest=12 if kind == "card" else 1)
+        parts.append(F.when(possible, _candidates(kind, found, True)).otherwise(none))
     marks = F.lower("_text").rlike(r"[(\[]at[)\]]")
     parts.append(F.when(marks, _candidates("email", locate(F.col("_text"), LOOSE["email"]), False)).otherwise(none))
     parts.append(F.when(digits, _candidates("phone", locate(F.col("_text"), LOOSE["phone"]), False)).otherwise(none))
     read = docs.select("doc_id", text.alias("_text")).select("*", F.col("_text").rlike("[0-9]").alias("_digits"))
-    # single digits and short numbers match the card pattern but can't be one
-    long_enough = F.filter(F.concat(*parts), lambda c: (c["kind"] != 2) | (c["stop"] - c["start"] >= 12))
-    return read.select("doc_id", long_enough.alias("candidates"))
+    return read.select("doc_id", _without_overlaps(F.concat(*parts)).alias("candidates"))
 
 
 def _sum(items: Column, value) -> Column:
@@ -175,20 +224,29 @@ def labeler_reliability(candidates: DataFrame, steps: int = 12) -> DataFrame:
 
 
 def _features(c: Column | None = None) -> Column:
-    """Hashed features of a candidate: each labeler's vote and the shape, together with the kind."""
+    """A candidate's slots: its kind's own, then one for each labeler's vote and one for the shape."""
     get = (lambda name: F.col(name)) if c is None else (lambda name: c[name])
-    slots = [F.pmod(F.xxhash64(get("kind"), F.lit(i), get("votes")[i]), F.lit(FEATURE_SLOTS)) for i in range(len(VOTES))]
-    return F.array(*slots, F.pmod(F.xxhash64(get("kind"), get("shape")), F.lit(FEATURE_SLOTS)))
+    first = get("kind") * (FEATURE_SLOTS + 1)
+    slot = lambda *seen: first + 1 + F.pmod(F.xxhash64(*seen), F.lit(FEATURE_SLOTS)).cast("int")
+    return F.array(first, *[slot(F.lit(i), get("votes")[i]) for i in range(len(VOTES))], slot(F.lit(len(VOTES)), get("shape")))
 
 
 def train_span_classifier(candidates: DataFrame) -> DataFrame:
-    """(slot, weight): naive Bayes log-odds per feature slot, learnt from the labelers' combined votes."""
+    """(slot, weight) of a naive Bayes classifier, learnt from the labelers' combined votes.
+
+    A kind's own slot has the logarithm of the odds that a candidate is real. Each other slot has that of how
+    much more often real candidates have it than others, so the odds count once and every feature once.
+    """
     reliability = F.broadcast(labeler_reliability(candidates))
     likely = candidates.join(reliability, "kind").select(
-        _likelihood(F.col("votes"), F.col("rates"), F.col("prior")).alias("real"), _features().alias("slots"))
-    sums = likely.select("real", F.explode("slots").alias("slot")).groupBy("slot").agg(
-        F.sum("real").alias("yes"), F.sum(1 - F.col("real")).alias("no"))
-    return sums.select("slot", F.log((F.col("yes") + 0.5) / (F.col("no") + 0.5)).alias("weight"))
+        "kind", _likelihood(F.col("votes"), F.col("rates"), F.col("prior")).alias("real"), _features().alias("slots"))
+    sums = likely.select("kind", "real", F.explode("slots").alias("slot")).groupBy("kind", "slot").agg(
+        (F.sum("real") + 0.5).alias("yes"), (F.sum(1 - F.col("real")) + 0.5).alias("no"))
+    own = F.col("slot") == F.col("kind") * (FEATURE_SLOTS + 1)
+    of_kind = sums.where(own).select("kind", F.log(F.col("yes") / F.col("no")).alias("odds"))
+    # one row per kind
+    both = sums.join(F.broadcast(of_kind), "kind")
+    return both.select("slot", F.when(own, F.col("odds")).otherwise(F.log(F.col("yes") / F.col("no")) - F.col("odds")).alias("weight"))
 
 
 def _join_spans(spans: Column) -> Column:
@@ -206,10 +264,10 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     flat = found.select(F.explode("candidates").alias("c")).select("c.*")
     weights = train_span_classifier(flat).agg(F.map_from_entries(F.collect_list(F.struct("slot", "weight"))).alias("w")).scalar()
     score = lambda c: F.aggregate(_features(c), F.lit(0.0), lambda total, slot: total + F.coalesce(F.element_at(F.col("_weights"), slot), F.lit(0.0)))
-    base = F.filter("candidates", lambda c: c["votes"][0] == 1)
-    apart = lambda c: ~F.exists("_base", lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"]))
+    base = F.filter("candidates", lambda c: c["base"])
     split = found.select("doc_id", "candidates", base.alias("_base"), F.when(F.size("candidates") > F.size(base), weights).alias("_weights"))
-    added = F.filter("candidates", lambda c: (c["votes"][0] == 0) & apart(c) & (score(c) > 0))
+    # a failed checksum or limit rules a candidate out
+    added = F.filter("candidates", lambda c: ~c["base"] & (c["votes"][1] != 0) & (score(c) > 0))
     both = split.select("doc_id", "_base", F.when(F.col("_weights").isNotNull(), added).otherwise(F.slice("candidates", 1, 0)).alias("_added"))
     of_kind = lambda kind: F.filter("_base", lambda c: c["kind"] == kind)
     counts = [F.size(of_kind(k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]

@@ -242,6 +242,26 @@ def test_personal_data(spark, data_root):
             assert [sum(s.startswith(k) for s in base) for k in personal_data.KINDS] == [mine[f"n_{k}"] for k in personal_data.KINDS]
 
 
+def test_added_spans_are_the_likely_ones(spark):
+    """Numbers and addresses are made up. Cue words prove reliable on exact spans, and then decide on looser ones."""
+    texts = [f"please call +1 (988) 555-{2000 + i}, or pay by card 4111 1111 1111 1111, mail joe{i}@example.com" for i in range(60)]
+    texts += [f"order +1 988 555 {i} 12345678 done" for i in range(30)]
+    added = {"call (988) 555-2485 now": "phone:5:19", "phone 555-867-5309.": "phone:6:18"}
+    left_alone = ["order 555-123-4567 shipped", "serial 555-867-5309", "card 4111 1111 1111 1112", "call 12-34", "section 4 (at) noon"]
+    docs = documents(spark, texts + list(added) + left_alone)
+    found = by_id(personal_data.find_personal_data(docs))
+    assert [found[len(texts) + i]["spans"] for i in range(len(added) + len(left_alone))] == [*added.values(), *[""] * len(left_alone)]
+    assert all(found[i]["n_added"] == 0 for i in range(len(texts)))
+
+
+def test_personal_data_in_long_lists(spark):
+    """Made-up lists: the time must not grow with the square of the number of matches."""
+    texts = ["12 34, " * 500_000, "a@b.org 4111 1111 1111 1111; " * 30_000]
+    found = by_id(personal_data.find_personal_data(documents(spark, texts)))
+    assert [(r["n_email"], r["n_card"]) for r in (found[0], found[1])] == [(0, 0), (30_000, 30_000)]
+    assert found[1]["base_spans"].endswith(f"email:{29 * 29_999}:{29 * 29_999 + 7},card:{29 * 29_999 + 8}:{29 * 29_999 + 27}")
+
+
 def test_mix_comes_near_targets(docs):
     rows = source_mixing.mix_sources(docs).collect()
     texts = {r["doc_id"]: (r["text"], r["source"]) for r in docs.collect()}
