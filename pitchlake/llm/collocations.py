@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.llm.ngrams import Marks, character_table, count_sequences
+from pitchlake.llm.ngrams import Accept, Marks, character_table, count_sequences
 from pitchlake.operators.relational import materialize, top_k_per_group
 
 CHARACTERS = character_table(spaces=b"\t", breaks=b".,;:!?\n\x0b\x0c\r")
@@ -93,11 +93,11 @@ def _grow(texts: DataFrame, phrases: DataFrame, words: DataFrame, least: DataFra
         grown = starts.value.has(without_last) | ends.value.has(without_first)
         return grown & frequent.value.has(without_last) & frequent.value.has(without_first) if frequent else grown
 
-    return _frequent(count_sequences(texts, size, CHARACTERS, accept), size, min_count)
+    return _count(texts, size, min_count, accept)
 
 
-def _frequent(counted: DataFrame, size: int, min_count: int) -> DataFrame:
-    return materialize(counted.where(F.col("n") >= min_count).withColumn("size", F.lit(size)))
+def _count(texts: DataFrame, size: int, min_count: int, accept: Accept) -> DataFrame:
+    return materialize(count_sequences(texts, size, CHARACTERS, min_count, accept).withColumn("size", F.lit(size)))
 
 
 def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 4, min_count: int = 30,
@@ -113,7 +113,7 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     words = all_words.where(F.col("n") >= min_count).withColumn("size", F.lit(1))
     known = docs.sparkSession.sparkContext.broadcast(Marks(words))
     both = lambda without_last, without_first: known.value.has(without_last) & known.value.has(without_first)
-    pairs = _frequent(count_sequences(texts, 2, CHARACTERS, both), 2, min_count)
+    pairs = _count(texts, 2, min_count, both)
 
     scored_pairs = materialize(score_phrases(pairs, words))
     settled, wanted = None, 4 * keep

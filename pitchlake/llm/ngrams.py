@@ -20,9 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.operators.relational import materialize
+
 #: The token that ends a text or a piece of it. No word contains it.
 BREAK = b"\n"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 SMALLEST_BITMAP, LARGEST_BITMAP = 16, 27
 COUNTED = "family string, phrase string, n long, code long"
 
@@ -116,46 +118,52 @@ class Tokens:
         return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.binary()).cast(pa.string())
 
 
-def chunks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
-    """The texts in lists of about `CHUNK_BYTES`, so that few words are in memory at once."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= CHUNK_BYTES:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts, NULL ones as empty, in lists of about `CHUNK_BYTES`, so that few words are in memory at once."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
+        yield [t or b"" for t in texts.slice(start, stop - start).to_pylist()]
+        start = stop
 
 
-def count_sequences(texts: DataFrame, length: int, characters: bytes, accept: Accept | None = None,
+def count_sequences(texts: DataFrame, length: int, characters: bytes, min_count: int = 1, accept: Accept | None = None,
                     last_may_break: bool = False) -> DataFrame:
     """(family, phrase, n, code): how often each sequence of `length` words occurs in the texts of a family.
 
     `texts` has the columns family and text. `accept` gets the codes of a sequence without its last word and
     without its first, as arrays, and tells which to count. With `last_may_break`, the end of a text counts as a word.
+
+    Most sequences of a corpus are rare. With a `min_count`, codes alone are counted first, which are small. The words
+    of a sequence then are only shuffled if its code is frequent, and are counted by themselves, whatever their code.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            families: dict[str, list[bytes]] = {}
-            for family, text in zip(batch["family"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-                families.setdefault(family, []).append(text or b"")
-            for family, members in families.items():
-                for part in chunks(members):
-                    tokens = Tokens(part, characters, family.encode())
-                    starts = tokens.positions(length, accept, last_may_break)
-                    chosen, counts = tokens.group(starts, length)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([family] * len(chosen), pa.string()),
-                        tokens.phrases(chosen, length),
-                        pa.array(counts.astype(np.int64)),
-                        pa.array(tokens.sequence_codes(length)[chosen].view(np.int64)),
-                    ], names=["family", "phrase", "n", "code"])
-
-    found = texts.select("family", "text").mapInArrow(count, COUNTED)
-    return found.groupBy("family", "phrase").agg(F.sum("n").alias("n"), F.min("code").alias("code"))
+    def counter(likely=None, columns=("family", "phrase", "n", "code")):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for family in pc.unique(batch["family"]).to_pylist():
+                    members = batch["text"].filter(pc.equal(batch["family"], family)).cast(pa.binary())
+                    for part in chunks(members):
+                        tokens = Tokens(part, characters, family.encode())
+                        starts, codes = tokens.positions(length, accept, last_may_break), tokens.sequence_codes(length)
+                        if likely is not None:
+                            starts = starts[likely.value.has(codes[starts])]
+                        chosen, counts = tokens.group(starts, length)
+                        made = {"n": pa.array(counts.astype(np.int64)), "code": pa.array(codes[chosen].view(np.int64))}
+                        if "phrase" in columns:
+                            made |= {"family": pa.array([family] * len(chosen), pa.string()), "phrase": tokens.phrases(chosen, length)}
+                        yield pa.RecordBatch.from_arrays([made[c] for c in columns], names=list(columns))
+        return count
+
+    rows, likely = texts.select("family", "text"), None
+    if min_count > 1:
+        codes = rows.mapInArrow(counter(columns=("code", "n")), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+        likely = texts.sparkSession.sparkContext.broadcast(Marks(materialize(codes.where(F.col("n") >= min_count).select("code"))))
+    found = rows.mapInArrow(counter(likely), COUNTED)
+    counted = found.groupBy("family", "phrase").agg(F.sum("n").alias("n"), F.min("code").alias("code"))
+    return counted.where(F.col("n") >= min_count)
 
 
 class Marks:
@@ -163,7 +171,7 @@ class Marks:
 
     def __init__(self, codes: DataFrame):
         rows = codes.count()
-        self.width = min(LARGEST_BITMAP, max(SMALLEST_BITMAP, (8 * rows).bit_length()))
+        self.width = min(LARGEST_BITMAP, max(SMALLEST_BITMAP, (16 * rows).bit_length()))
         slot = F.shiftrightunsigned("code", 64 - self.width) + 1
         parts = codes.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()

@@ -57,8 +57,8 @@ def count_tree_sequences(texts: DataFrame, longest: int, min_count: int) -> tupl
     for size in range(2, longest + 2):
         marks = texts.sparkSession.sparkContext.broadcast(Marks(known))
         both = lambda start, end, marks=marks: marks.value.has(start) & marks.value.has(end)
-        counted = count_sequences(texts, size, CHARACTERS, both, last_may_break=True)
-        known = materialize(counted.where(F.col("n") >= min_count).withColumn("size", F.lit(size)))
+        counted = count_sequences(texts, size, CHARACTERS, min_count, both, last_may_break=True)
+        known = materialize(counted.withColumn("size", F.lit(size)))
         found.append(known)
     longer = found[0]
     for more in found[1:]:
@@ -166,7 +166,7 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
         frequent, marks = shared.value
         for batch in batches:
             at = 0
-            for part in chunks(t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()):
+            for part in chunks(batch["text"].cast(pa.binary())):
                 columns = [batch["id"].slice(at, len(part)), *_score_part(part, frequent, marks, longest)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "known", "base", "gain", "rare"])
                 at += len(part)
