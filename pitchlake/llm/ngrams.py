@@ -70,7 +70,8 @@ class Tokens:
         words, self.is_break = _split(stream)
         words = words.dictionary_encode()
         self.distinct, self.ids = words.dictionary, words.indices.to_numpy().astype(np.int64)
-        self.codes = _word_codes(self.distinct, zlib.crc32(family))[self.ids]
+        self.distinct_codes = _word_codes(self.distinct, zlib.crc32(family))
+        self.codes = self.distinct_codes[self.ids]
 
     def sequence_codes(self, length: int) -> np.ndarray:
         """A 64-bit code of the `length` tokens from each position on."""

@@ -35,7 +35,7 @@ from pitchlake.operators.relational import materialize
 
 CHARACTERS = character_table(spaces=b"\t\n\x0b\x0c\r")
 #: Sequences whose values all tasks hold.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 20
 SCORED = "n_tokens long, known long, base double, gain double, rare array<string>"
 
 
@@ -110,20 +110,29 @@ class FrequentSequences:
         levels = model.groupBy(level.alias("level")).agg(F.count("*").alias("sequences")).withColumn("above", above)
         least = levels.where(F.col("above") <= most).agg(F.min("level")).first()[0]
         rows = model.where(level >= (least if least is not None else 1 << 20)).toArrow()
+        rows = rows.take(pa.array(np.argsort(rows["code"].to_numpy().view(np.uint64))))
+        self.codes = rows["code"].to_numpy().view(np.uint64)
         self.phrases = rows["phrase"].combine_chunks()
         self.base = np.log10(rows["c"].to_numpy() + 0.5)
         self.value = rows["value"].to_numpy()
 
-    def find(self, phrases: pa.Array) -> np.ndarray:
+    def find(self, phrases: pa.Array, codes: np.ndarray) -> np.ndarray:
         """The place of each phrase, or -1."""
-        return pc.fill_null(pc.index_in(phrases, value_set=self.phrases.cast(phrases.type)), -1).to_numpy(zero_copy_only=False)
+        if not len(self.codes):
+            return np.full(len(codes), -1)
+        place = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        likely = np.flatnonzero(self.codes[place] == codes)
+        same = pc.equal(self.phrases.take(pa.array(place[likely])), phrases.take(pa.array(likely)))
+        found = np.full(len(codes), -1)
+        found[likely] = np.where(same.to_numpy(zero_copy_only=False), place[likely], -1)
+        return found
 
 
 def _score_part(texts: list[bytes], frequent: FrequentSequences, marks: Marks, longest: int) -> list[pa.Array]:
     """Per text the columns of `SCORED`: sums over frequent words and sequences, and the others that may count."""
     tokens = Tokens(texts, CHARACTERS)
     text_of = np.cumsum(tokens.is_break) - tokens.is_break
-    place = frequent.find(tokens.distinct.cast(pa.binary()).cast(pa.string()))[tokens.ids]
+    place = frequent.find(tokens.distinct.cast(pa.binary()).cast(pa.string()), tokens.distinct_codes)[tokens.ids]
     found = place >= 0
     add_up = lambda at, weights=None: np.bincount(at, weights, minlength=len(texts)).astype(float)
     known, base = add_up(text_of[found]), add_up(text_of[found], frequent.base[place[found]])
@@ -131,9 +140,10 @@ def _score_part(texts: list[bytes], frequent: FrequentSequences, marks: Marks, l
     rare, rare_of = [tokens.phrases(np.flatnonzero(~found), 1)], [text_of[~found]]
     for size in range(2, longest + 2):
         starts = tokens.positions(size, None, last_may_break=True)
-        starts = starts[marks.has(tokens.sequence_codes(size)[starts])]
+        codes = tokens.sequence_codes(size)
+        starts = starts[marks.has(codes[starts])]
         phrases = tokens.phrases(starts, size)
-        place = frequent.find(phrases)
+        place = frequent.find(phrases, codes[starts])
         found = place >= 0
         gain += add_up(text_of[starts[found]], frequent.value[place[found]])
         rare.append(phrases.filter(pa.array(~found)))
