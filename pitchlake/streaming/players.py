@@ -50,7 +50,9 @@ def start_player_stream(
     known = feeds.join(known_games, "game_pk", "left_semi")
     players = F.from_json("game_data", GAME_DATA_SCHEMA)["players"]
     fetches = known.select("game_pk", "fetched_at", F.struct(players.alias("players")).alias("doc"))
-    kept = fetches.groupBy("game_pk").agg(F.min("fetched_at").alias("fetched_at"), F.min_by("doc", "fetched_at").alias("doc"))
+    # Within a struct, an unknown time orders first, as in the batch; by itself it would be passed over.
+    time = F.struct("fetched_at")
+    kept = fetches.groupBy("game_pk").agg(F.min(time)["fetched_at"].alias("fetched_at"), F.min_by("doc", time).alias("doc"))
     games = kept.select(F.col("game_pk").alias("game_id"), "fetched_at", "doc")
 
     table = PublishedTable(out_dir)
