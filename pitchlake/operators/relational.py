@@ -84,14 +84,27 @@ def assign_surrogate_keys(
     return existing.select(id_col, value_col).unionByName(numbered)
 
 
-def insert_if_absent(
-    target: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
-) -> DataFrame:
-    """Stored rows win; of the new rows, the first per key (by `order`) is added when its key is absent."""
+def append_rows(folder: str, rows: DataFrame, **options: str) -> int:
+    """Add `rows` to the Parquet table at `folder` and return how many they are; without any, nothing is written.
+
+    `rows` may be computed from the same table. They are stored first, so they are counted without computing them twice.
+    """
+    new = materialize(rows)
+    added = new.count()
+    if added:
+        new.write.mode("append").options(**options).parquet(folder)
+    return added
+
+
+def insert_if_absent(folder: str, new: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> int:
+    """Append to the table at `folder` the first new row per key (by `order`) whose key isn't stored; return how many.
+
+    Stored rows always win and their files are only read, so inserting the same rows again changes nothing.
+    """
     keys = list(keys)
-    candidates = first_per_key(new, keys, order).select(*target.columns)
-    fresh = candidates.join(target.select(*keys), keys, "left_anti")
-    return target.unionByName(fresh)
+    stored = new.sparkSession.read.parquet(folder)
+    candidates = first_per_key(new, keys, order).select(*stored.columns)
+    return append_rows(folder, candidates.join(stored.select(*keys), keys, "left_anti").select(*stored.columns))
 
 
 def update_from(

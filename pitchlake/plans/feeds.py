@@ -2,8 +2,8 @@
 
 Each document is exploded once; the first sighting of a player or venue (the
 lowest game id) wins, chosen by a partial-and-final `min_by` aggregate so a
-player seen in thousands of games is combined map-side. Upserts keep every
-stored row and add only unseen keys, so applying the same feeds twice
+player seen in thousands of games is combined map-side. Upserts append only
+unseen keys to the stored tables, so applying the same feeds twice
 changes nothing.
 """
 
@@ -126,20 +126,20 @@ def extract_feed_weather(docs: DataFrame) -> DataFrame:
     )
 
 
-def upsert_players(stored: DataFrame, new_docs: DataFrame) -> DataFrame:
-    """Stored players unchanged plus players from the new feeds whose id is not stored."""
-    return insert_if_absent(stored.select(*PLAYER_COLUMNS), extract_players(new_docs), ["player_id"], ["player_id"])
+def upsert_players(folder: str, new_docs: DataFrame) -> int:
+    """Append players of the new feeds whose id isn't in the player table at `folder`; return how many."""
+    return insert_if_absent(folder, extract_players(new_docs), ["player_id"], ["player_id"])
 
 
-def upsert_stadiums(stored: DataFrame, new_docs: DataFrame) -> DataFrame:
-    """Stored venues unchanged plus unseen venues from the new feeds."""
-    return insert_if_absent(stored.select(*STADIUM_COLUMNS), extract_stadiums(new_docs), ["stadium_id"], ["stadium_id"])
+def upsert_stadiums(folder: str, new_docs: DataFrame) -> int:
+    """Append venues of the new feeds that aren't in the stadium table at `folder`; return how many."""
+    return insert_if_absent(folder, extract_stadiums(new_docs), ["stadium_id"], ["stadium_id"])
 
 
-def upsert_stadium_seasons(stored: DataFrame, new_docs: DataFrame) -> DataFrame:
-    """Stored venue seasons unchanged plus unseen (venue, season) pairs from the new feeds."""
+def upsert_stadium_seasons(folder: str, new_docs: DataFrame) -> int:
+    """Append (venue, season) pairs of the new feeds that aren't in the table at `folder`; return how many."""
     keys = ["stadium_id", "season_year"]
-    return insert_if_absent(stored.select(*STADIUM_SEASON_COLUMNS), extract_stadium_seasons(new_docs), keys, keys)
+    return insert_if_absent(folder, extract_stadium_seasons(new_docs), keys, keys)
 
 
 BATTER_SCHEMA = "batter_id int, batter_name string"

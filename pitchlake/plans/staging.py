@@ -69,14 +69,16 @@ def raw_value_domains(raw: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:
 def duplicate_pitch_keys(raw: DataFrame) -> DataFrame:
     """Pitch keys (as text) found in two or more staging rows, with copies and distinct whole rows.
 
-    Rows are compared by a 256-bit digest in which every value follows its
-    length and NULL has none, so only keys and digests are shuffled.
+    Rows of one key are told apart by two hashes (96 bits) of all values, so only
+    keys and hashes are shuffled. Hashes pass over NULLs, so which values are NULL is hashed too.
     """
-    texts = [F.col(f"`{c}`").cast("string") for c in raw.columns]
-    whole = F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
+    values = [F.col(f"`{c}`") for c in raw.columns]
+    nulls = [v.isNull() for v in values]
+    whole = F.struct(F.xxhash64(*values, *nulls), F.hash(*nulls, *values))
     return (
-        raw.groupBy(*RAW_KEY)
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(whole).alias("distinct_rows"))
+        raw.select(*RAW_KEY, whole.alias("_row"))
+        .groupBy(*RAW_KEY)
+        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("_row").alias("distinct_rows"))
         .where(F.col("copies") >= 2)
     )
 

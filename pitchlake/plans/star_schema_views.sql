@@ -104,8 +104,8 @@ game AS (
   SELECT g.game_id, g.game_date, h.team_id AS home_team_id, a.team_id AS away_team_id,
     gt.id AS game_type_id
   FROM game_first AS g
-  LEFT JOIN team_codes AS h ON h.abbrev = g.home_team
-  LEFT JOIN team_codes AS a ON a.abbrev = g.away_team
+  JOIN team_codes AS h ON h.abbrev = g.home_team
+  JOIN team_codes AS a ON a.abbrev = g.away_team
   LEFT JOIN (SELECT id, value FROM dims WHERE dimension = 'game_type') AS gt ON gt.value = g.game_type
 ),
 pitcher_dim AS (

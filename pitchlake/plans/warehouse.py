@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.cleaning import (
@@ -32,8 +32,9 @@ from pitchlake.functions.cleaning import (
 from pitchlake.operators import quality
 from pitchlake.operators.relational import (
     any_per_key,
+    append_rows,
     assign_surrogate_keys,
-    broadcast_within,
+    bounded_broadcast,
     first_per_key,
     materialize,
 )
@@ -55,6 +56,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 TEAM_CODES = "team"
 
+# Write options of the stored fact: row groups without a wanted pitcher or batter are skipped.
+PLAYER_FILTERS = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("pitcher_id", "batter_id")}
+
 
 def build_code_dimensions(raw: DataFrame, include_teams: bool = False) -> DataFrame:
     """(dimension, id, value) for the four code dictionaries, ids 1.. in ascending value order.
@@ -62,14 +66,16 @@ def build_code_dimensions(raw: DataFrame, include_teams: bool = False) -> DataFr
     One scan unpivots the source columns; the distinct values are combined
     map-side, so only each task's distinct codes are shuffled. With
     `include_teams`, team codes seen at home or away form a fifth dimension
-    named "team", numbered by the same rule as team ids.
+    named "team", numbered by the same rule as team ids. The text `NaN` is a
+    missing code in the dictionaries, but may be a team's code.
     """
     sources = list(CODE_DIMENSIONS)
     if include_teams:
         sources += [(TEAM_CODES, "home_team"), (TEAM_CODES, "away_team")]
     pairs = ", ".join(f"'{dim}', `{src}`" for dim, src in sources)
     long = raw.selectExpr(f"stack({len(sources)}, {pairs}) AS (dimension, value)")
-    values = long.where(F.col("value").isNotNull() & (F.col("value") != "NaN")).distinct()
+    named = (F.col("value") != "NaN") | (F.col("dimension") == TEAM_CODES)
+    values = long.where(F.col("value").isNotNull() & named).distinct()
     w = Window.partitionBy("dimension").orderBy("value")
     return values.select("dimension", F.row_number().over(w).cast("int").alias("id"), "value")
 
@@ -117,7 +123,8 @@ def build_game_rows(raw: DataFrame, team: DataFrame, dimensions: DataFrame) -> D
     Team codes and the game type are turned into ids on every row first
     (broadcast lookups), so the per-game choice is a hash aggregate of
     fixed-width `min_by` values on one packed order key, not a sort. Copies of
-    the first pitch key are copies of the same pitch, so any copy serves.
+    the first pitch key are copies of the same pitch, so any copy serves. Games
+    whose first row lacks a team are left out; the foreign-key checks report their pitches.
     """
     rows = passing_rows(raw).select(
         clean_int("game_pk").alias("game_id"),
@@ -134,7 +141,8 @@ def build_game_rows(raw: DataFrame, team: DataFrame, dimensions: DataFrame) -> D
     )
     ids = rows.join(home, "home_team", "left").join(away, "away_team", "left").join(types, "game_type", "left")
     payload = ["game_date", "home_team_id", "away_team_id", "game_type_id"]
-    return ids.groupBy("game_id").agg(*[F.min_by(c, "_order").alias(c) for c in payload])
+    games = ids.groupBy("game_id").agg(*[F.min_by(c, "_order").alias(c) for c in payload])
+    return games.where(F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull())
 
 
 def typed_pitch_rows(raw: DataFrame) -> DataFrame:
@@ -318,14 +326,14 @@ def unseen_pitches(new: DataFrame, stored: DataFrame, games: DataFrame) -> DataF
     return new.join(stored_keys, list(FACT_KEY), "left_anti").select(*FACT_COLUMNS)
 
 
-def merge_pitch_fact(stored: DataFrame, batch_raw: DataFrame, dimensions: DataFrame) -> DataFrame:
-    """Stored fact rows unchanged plus the batch's pitches whose key is not stored.
+def merge_pitch_fact(spark: SparkSession, folder: str, batch_raw: DataFrame, dimensions: DataFrame) -> int:
+    """Append the batch's pitches whose key isn't stored to the fact at `folder`, and return how many they are.
 
-    The batch is built with the same dictionaries and stored once. Merging the same batch twice adds nothing.
+    Stored files are only read. The batch is built with the same dictionaries; merging it twice adds nothing.
     """
-    new = materialize(build_pitch_fact(batch_raw, dimensions))
-    games = broadcast_within(materialize(new.select("game_id").distinct()), MAX_BROADCAST_ROWS)
-    return stored.select(*FACT_COLUMNS).unionByName(unseen_pitches(new, stored, games))
+    stored = spark.read.parquet(folder)
+    games = bounded_broadcast(passing_rows(batch_raw).select(clean_int("game_pk").alias("game_id")).distinct(), MAX_BROADCAST_ROWS)
+    return append_rows(folder, unseen_pitches(build_pitch_fact(batch_raw, dimensions), stored, games), **PLAYER_FILTERS)
 
 
 # Measures once read from staging without the missing-value guard.
@@ -337,10 +345,6 @@ def repair_nan_measures(fact: DataFrame, columns=NAN_PATCHED_MEASURES) -> DataFr
     return fact.withColumns({c: nan_to_null(c) for c in columns})
 
 
-# Write options of the stored fact: row groups without a wanted pitcher or batter are skipped.
-PLAYER_FILTERS = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("pitcher_id", "batter_id")}
-
-
 def write_star_schema(ws: Warehouse, out_dir: str) -> DataFrame:
     """Write dictionaries, team, pitcher, the fact, batter and game (with is_valid and game_type_id).
 

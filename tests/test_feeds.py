@@ -68,13 +68,11 @@ def test_venue_seasons_and_fence_fallback(spark):
     assert weather == [(5, "temp", "80")]
 
 
-def test_upserts_keep_stored_rows_and_are_idempotent(spark):
+def test_upserts_keep_stored_rows_and_are_idempotent(spark, scratch):
     games = spark.createDataFrame([(3,), (5,), (9,)], "game_id int")
     f = feed_frame(spark)
     old = feed_source.parse_game_feeds(f.where("game_pk < 5"), games)
+    feeds.extract_players(old).where("player_id = 1").write.parquet(scratch)
     new = feed_source.parse_game_feeds(f.where("game_pk >= 5"), games)
-    stored = feeds.extract_players(old)
-    once = feeds.upsert_players(stored, new)
-    twice = feeds.upsert_players(once, new)
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-    assert {r.player_id: r.height for r in once.collect()} == {1: 71, 4: 72}
+    assert [feeds.upsert_players(scratch, new) for _ in range(2)] == [1, 0]
+    assert {r.player_id: r.height for r in spark.read.parquet(scratch).collect()} == {1: 71, 4: 73}

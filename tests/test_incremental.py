@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from pitchlake.operators.relational import materialize
 from pitchlake.plans import feeds, warehouse
-from pitchlake.schemas import FACT_COLUMNS, FACT_KEY
+from pitchlake.schemas import FACT_KEY
 from pitchlake.sources import feeds as feed_source
 from pitchlake.sources.tables import read_table
 
@@ -19,17 +20,18 @@ def missing_from(stored, result):
     return s.join(r, cond, "left_anti").count()
 
 
-def test_merge_adds_unseen_keys_only_and_is_idempotent(spark, data_root):
+def test_merge_adds_unseen_keys_only_and_is_idempotent(spark, data_root, scratch):
     raw = read_table(spark, f"{data_root}/sf0.01", "raw_pitches")
     ws = warehouse.Warehouse(raw)
     stored = warehouse.build_pitch_fact(raw.where(F.col("game_date") < "2016-01-01"), ws.dimensions)
     batch = raw.where(F.col("game_date") >= "2015-01-01")
-    once = warehouse.merge_pitch_fact(stored, batch, ws.dimensions)
-    twice = warehouse.merge_pitch_fact(once, batch, ws.dimensions)
-    key = list(FACT_KEY)
-    assert once.count() == once.select(*key).distinct().count() == ws.fact.count()
-    assert bag(once, FACT_COLUMNS[:15]) == bag(twice, FACT_COLUMNS[:15])
-    assert missing_from(stored, once) == 0
+    stored.write.parquet(scratch)
+    stored, key = materialize(stored), list(FACT_KEY)
+    assert warehouse.merge_pitch_fact(spark, scratch, batch, ws.dimensions) == ws.fact.count() - stored.count() > 0
+    merged = spark.read.parquet(scratch)
+    assert merged.count() == merged.select(*key).distinct().count() == ws.fact.count()
+    assert missing_from(stored, merged) == 0
+    assert warehouse.merge_pitch_fact(spark, scratch, batch, ws.dimensions) == 0
 
 
 def test_extend_dictionary_keeps_ids_and_numbers_after_largest(spark, data_root):
@@ -58,18 +60,17 @@ def test_repair_nan_keeps_rows_and_other_values(spark):
     assert got[0].other == 9.5 and got[1].other != got[1].other
 
 
-def test_stadium_upsert_keeps_stored_seasons(spark, data_root):
+def test_stadium_upsert_keeps_stored_seasons(spark, data_root, scratch):
     raw = read_table(spark, f"{data_root}/sf0.01", "raw_pitches")
     feeds_table = read_table(spark, f"{data_root}/sf0.01", "game_feeds")
     games = warehouse.Warehouse(raw).game.select("game_id")
     cut = feeds_table.agg(F.percentile("game_pk", 0.5)).first()[0]
     old = feed_source.parse_game_feeds(feeds_table.where(F.col("game_pk") < cut), games)
     new = feed_source.parse_game_feeds(feeds_table.where(F.col("game_pk") >= cut), games)
-    stored = feeds.extract_stadium_seasons(old)
-    once = feeds.upsert_stadium_seasons(stored, new)
-    twice = feeds.upsert_stadium_seasons(once, new)
-    cols = stored.columns
-    assert bag(once, cols) == bag(twice, cols)
-    assert missing_from(stored, once) == 0
-    keys = ["stadium_id", "season_year"]
-    assert once.count() == once.select(*keys).distinct().count()
+    stored = materialize(feeds.extract_stadium_seasons(old))
+    stored.write.parquet(scratch)
+    added = feeds.upsert_stadium_seasons(scratch, new)
+    assert added > 0 and feeds.upsert_stadium_seasons(scratch, new) == 0
+    merged, keys = spark.read.parquet(scratch), ["stadium_id", "season_year"]
+    assert missing_from(stored, merged) == 0
+    assert merged.count() == merged.select(*keys).distinct().count() == stored.count() + added

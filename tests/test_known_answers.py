@@ -4,11 +4,12 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchlake import jobs
-from pitchlake.plans import analysis, features, warehouse
+from pitchlake.plans import analysis, features, staging, warehouse
 from pitchlake.plans.staging import passing_rows
-from pitchlake.schemas import FACT_KEY, FACT_REQUIRED
+from pitchlake.schemas import FACT_KEY, FACT_REQUIRED, REQUIRED_INT_COLUMNS
 
 
 def rows(df):
@@ -85,3 +86,20 @@ def test_every_staged_row_is_stored_or_quarantined(spark, data_root, scratch):
     loadable = passing_rows(raw)
     assert spark.read.parquet(f"{scratch}/quarantine").count() + loadable.count() == raw.count()
     assert spark.read.parquet(f"{scratch}/pitch").count() == loadable.select("game_pk", "at_bat_number", "pitch_number").distinct().count()
+
+
+def test_team_codes_are_kept_exactly(spark):
+    """A team may be spelled like a missing value; a game without a team code is left out."""
+    columns = ["game_pk", "home_team", "away_team", "game_type", "pitch_type", "events", "description"]
+    raw = spark.createDataFrame([("1", "NaN", "BOS", "R", "NaN", None, "ball"), ("2", "BOS", None, "R", "FF", "walk", "ball")], ", ".join(f"{c} string" for c in columns))
+    found = rows(warehouse.build_code_dimensions(raw, include_teams=True))
+    assert [r for r in found if r[0] in ("team", "pitch_type")] == [("pitch_type", 1, "FF"), ("team", 1, "BOS"), ("team", 2, "NaN")]
+    required = {c: F.lit("1") for c in REQUIRED_INT_COLUMNS if c != "game_pk"} | {"game_date": F.lit("2020-04-01"), "inning_topbot": F.lit("Top")}
+    games = warehouse.Warehouse(raw.withColumns(required)).game_rows.collect()
+    assert [(g["game_id"], g["home_team_id"], g["away_team_id"]) for g in games] == [(1, 2, 1)]
+
+
+def test_copies_that_differ_in_which_value_is_missing(spark):
+    raw = spark.createDataFrame([("1", "1", "1", "x", None), ("1", "1", "1", None, "x"), ("1", "1", "2", "x", None)] * 2,
+                                "game_pk string, at_bat_number string, pitch_number string, a string, b string")
+    assert rows(staging.duplicate_pitch_keys(raw)) == [("1", "1", "1", 4, 2), ("1", "1", "2", 2, 1)]

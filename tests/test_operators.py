@@ -2,6 +2,7 @@
 
 import math
 import random
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,17 +16,25 @@ from pitchlake.operators.spatial import nearest_k
 from pitchlake.operators.windows import running_totals, sequence_positions
 
 
+def stored_files(folder):
+    """Data files with their time of writing."""
+    return {f.name: f.stat().st_mtime_ns for f in Path(folder.removeprefix("file:")).glob("*.parquet")}
+
+
 def rows(df, *cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_insert_if_absent_keeps_stored_rows_and_first_new(spark):
-    stored = spark.createDataFrame([(1, "a")], "k int, v string")
+def test_insert_if_absent_appends_first_new_rows_only(spark, scratch):
+    spark.createDataFrame([(1, "a")], "k int, v string").write.parquet(scratch)
+    before = stored_files(scratch)
     new = spark.createDataFrame([(1, "b", 1), (2, "c", 2), (2, "d", 3)], "k int, v string, o int")
-    out = insert_if_absent(stored, new.select("k", "v", "o"), ["k"], ["o"])
-    assert rows(out, "k", "v") == [(1, "a"), (2, "c")]
-    again = insert_if_absent(out, new.select("k", "v", "o"), ["k"], ["o"])
-    assert rows(again, "k", "v") == [(1, "a"), (2, "c")]
+    assert insert_if_absent(scratch, new, ["k"], ["o"]) == 1
+    assert rows(spark.read.parquet(scratch), "k", "v") == [(1, "a"), (2, "c")]
+    after = stored_files(scratch)
+    assert before.items() <= after.items()
+    assert insert_if_absent(scratch, new, ["k"], ["o"]) == 0
+    assert stored_files(scratch) == after
 
 
 def test_update_from_overwrites_with_matched_null(spark):
