@@ -17,12 +17,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.cleaning import clean_int
-from pitchlake.plans import analysis, feeds, features, odds, staging, stored_schema, warehouse, weather
+from pitchlake.plans import (
+    analysis,
+    feeds,
+    features,
+    game_model,
+    odds,
+    pitching,
+    players,
+    staging,
+    stored_schema,
+    warehouse,
+    weather,
+)
 from pitchlake.sources import feeds as feed_source
 from pitchlake.sources import landing
 from pitchlake.sources.workspace import fresh_dir
 from pitchlake.operators.relational import materialize
-from pitchlake.schemas import FACT_REPORT_COLUMNS
+from pitchlake.schemas import FACT_KEY, FACT_REPORT_COLUMNS
 from pitchlake.sources.tables import read_table, spread_small_scan
 
 # The backfill range of the pitch history: days after BACKFILL_AFTER through BACKFILL_THROUGH.
@@ -80,6 +92,11 @@ def duplicate_pitch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.duplicate_pitch_keys(_raw(spark, data_dir))
 
 
+def repull_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which staging columns the source revises when a day is loaded again."""
+    return staging.repull_revisions(_raw(spark, data_dir))
+
+
 def count_pitchers(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.count_pitchers(_raw(spark, data_dir))
 
@@ -481,11 +498,15 @@ def game_time_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.game_time_weather(ws.game, stations, hours, starts)
 
 
-def game_park_wind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wind at game time along and across the field."""
+def _park_wind(spark: SparkSession, data_dir: str, at_start: DataFrame) -> DataFrame:
     docs = materialize(_docs(spark, data_dir, "venue"))
     venues = docs.select("game_id", F.col("doc.venue.id").alias("venue_id"))
-    return weather.game_park_wind(game_time_weather(spark, data_dir), venues, feeds.extract_stadiums(docs))
+    return weather.game_park_wind(at_start, venues, feeds.extract_stadiums(docs))
+
+
+def game_park_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wind at game time along and across the field."""
+    return _park_wind(spark, data_dir, game_time_weather(spark, data_dir))
 
 
 # ---- odds ----------------------------------------------------------------
@@ -516,3 +537,61 @@ def player_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitcher_game_summary(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
     return analysis.pitcher_game_summary(_warehouse(spark, data_dir, schema_dir=schema_dir).fact)
+
+
+# ---- models of pitches and games -----------------------------------------
+
+def pitch_training_set(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    """Every typed pitch with what was known before it, to train models of pitch types and outcomes."""
+    ws = _warehouse(spark, data_dir, schema_dir=schema_dir)
+    return pitching.pitch_training_set(ws.fact, ws.game, ws.pitcher, ws.dictionary("pitch_type"))
+
+
+def pitch_mix_by_count(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    """How likely each pitcher is to throw each type of pitch in each count."""
+    ws = _warehouse(spark, data_dir, schema_dir=schema_dir)
+    return pitching.pitch_mix_by_count(ws.fact, ws.game, ws.dictionary("pitch_type"))
+
+
+def starting_pitcher_form(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    """Each game's starting pitchers with their rest and recent record."""
+    ws = _warehouse(spark, data_dir, schema_dir=schema_dir)
+    return pitching.starting_pitcher_form(ws.fact, ws.game, ws.dictionary("play_event"))
+
+
+def active_players_by_month(spark: SparkSession, data_dir: str, schema_dir: str | None = None, sketch_dir: str | None = None) -> DataFrame:
+    """About how many players appeared in the year up to each month; the monthly sketches are stored for other spans."""
+    ws = _warehouse(spark, data_dir, schema_dir=schema_dir)
+    return players.active_players(_store(players.players_per_month(ws.fact_without_codes, ws.game), "monthly-players", sketch_dir))
+
+
+def player_game_context(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    """Age, birthdays and games in the town of birth for every player and game."""
+    ws = _warehouse(spark, data_dir, schema_dir=schema_dir)
+    docs = materialize(_docs(spark, data_dir, "players", "venue"))
+    venues = docs.select("game_id", F.col("doc.venue.id").alias("venue_id"))
+    return players.player_game_context(ws.fact_without_codes, ws.game, feeds.extract_players(docs), venues, feeds.extract_stadiums(docs))
+
+
+def game_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per game with its result and everything known before it."""
+    ws = _warehouse(spark, data_dir, zones=True)
+    parts = ["inning_topbot", "pitcher_id", "home_score", "away_score", "post_home_score", "post_away_score"]
+    game, fact = materialize(ws.game), materialize(ws.fact_without_codes.select(*FACT_KEY, *parts))
+    parks = weather.stadium_locations(ws.team, read_table(spark, data_dir, "stadium_sites"))
+    at_start = materialize(game_time_weather(spark, data_dir))
+    return game_model.game_model_table(
+        game, fact, pitching.starting_pitchers(fact), features.team_rest_travel(game, ws.team), features.team_miles_travelled(game, parks),
+        at_start, _park_wind(spark, data_dir, at_start), game_odds(spark, data_dir))
+
+
+def odds_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the betting odds foretold each season's games: the mark that a model has to beat."""
+    ws = _warehouse(spark, data_dir)
+    return game_model.odds_benchmark(ws.game, ws.fact_without_codes, game_odds(spark, data_dir))
+
+
+def team_win_chances(spark: SparkSession, data_dir: str, schema_dir: str | None = None) -> DataFrame:
+    """The home team's chance to win between any two teams, from how they score inning by inning."""
+    ws = _warehouse(spark, data_dir, schema_dir=schema_dir)
+    return game_model.team_win_chances(ws.fact_without_codes, ws.game)

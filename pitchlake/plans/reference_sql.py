@@ -2,12 +2,14 @@
 
 Each query's file is appended to the shared star-schema definitions, and,
 for weather, odds and feed queries, to that family's shared definitions.
+`{name}` in a file stands for another query's whole result.
 The SQL brute-forces what the Spark plans compute at scale (for example it
 ranks every park-station pair), so it is only meant for small test tables.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
@@ -22,6 +24,7 @@ FAMILIES = {
         "parse_game_feeds", "extract_players", "extract_stadiums", "extract_stadium_seasons",
         "extract_feed_weather", "games_missing_feeds", "game_park_wind",
     ),
+    "game_results_views": ("odds_benchmark", "game_model_table"),
 }
 SHARED = {PRELUDE, *FAMILIES}
 
@@ -42,4 +45,4 @@ def reference_sql(name: str) -> str:
         if name in members:
             parts.append(_read(family))
     parts.append(_read(name))
-    return "\n".join(parts)
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"({reference_sql(other[1])})", "\n".join(parts))

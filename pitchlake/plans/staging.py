@@ -83,6 +83,27 @@ def duplicate_pitch_keys(raw: DataFrame) -> DataFrame:
     )
 
 
+def repull_revisions(raw: DataFrame) -> DataFrame:
+    """Per staging column, the pitches loaded more than once whose copies disagree or of which only some hold a value.
+
+    Repeated keys are found from the key columns alone; only their rows are
+    read whole and compared, by a 64-bit hash of each value.
+    """
+    copies = raw.groupBy(*RAW_KEY).agg(F.count("*").alias("_copies")).where(F.col("_copies") >= 2)
+    same_key = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in RAW_KEY]
+    columns = [c for c in raw.columns if c not in RAW_KEY]
+    values = [F.when(~is_missing(F.col(f"r.`{c}`")), F.xxhash64(f"r.`{c}`")).alias(f"v{i}") for i, c in enumerate(columns)]
+    rows = raw.alias("r").join(copies.alias("k"), same_key).select(*[F.col(f"k.{c}") for c in RAW_KEY], "_copies", *values)
+    spread = [f(f"v{i}").alias(f"{name}{i}") for i in range(len(columns)) for name, f in (("low", F.min), ("high", F.max), ("held", F.count))]
+    pitches = rows.groupBy(*RAW_KEY, "_copies").agg(*spread)
+    found = pitches.agg(*[
+        count for i in range(len(columns)) for count in (
+            F.count_if(F.col(f"low{i}") != F.col(f"high{i}")).alias(f"revised{i}"),
+            F.count_if((F.col(f"held{i}") > 0) & (F.col(f"held{i}") < F.col("_copies"))).alias(f"partly{i}"))])
+    lines = ", ".join(f"'{c}', revised{i}, partly{i}" for i, c in enumerate(columns))
+    return found.selectExpr(f"stack({len(columns)}, {lines}) AS (column_name, revised, partly_missing)")
+
+
 def count_pitchers(raw: DataFrame) -> DataFrame:
     """Exact number of distinct non-NULL pitcher texts."""
     return raw.agg(F.count_distinct("pitcher").alias("pitchers"))

@@ -56,6 +56,11 @@ typed AS (
       WHEN 'line_drive' THEN 2 WHEN 'popup' THEN 2 END AS INTEGER) AS bb_type,
     TRY_CAST(nullif(release_speed, 'NaN') AS DOUBLE) AS release_speed,
     CAST(round(TRY_CAST(nullif(inning, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS inning,
+    CAST(round(TRY_CAST(nullif(outs_when_up, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS outs_when_up,
+    CAST(round(TRY_CAST(nullif(home_score, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS home_score,
+    CAST(round(TRY_CAST(nullif(away_score, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS away_score,
+    CAST(round(TRY_CAST(nullif(post_home_score, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS post_home_score,
+    CAST(round(TRY_CAST(nullif(post_away_score, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS post_away_score,
     CAST(round(TRY_CAST(nullif(on_1b, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS on_1b,
     CAST(round(TRY_CAST(nullif(on_2b, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS on_2b,
     CAST(round(TRY_CAST(nullif(on_3b, 'NaN') AS DECIMAL(38, 9))) AS INTEGER) AS on_3b,
@@ -72,7 +77,8 @@ fact AS (
   SELECT t.game_id, t.at_bat_number, t.pitch_number, t.pitcher_id, t.batter_id, t.inning_topbot,
     t.if_fielding_alignment, t.of_fielding_alignment, t.stand, pt.id AS pitch_type_id,
     t.pitch_outcome_type, pe.id AS play_event_id, pd.id AS play_description_id, t.bb_type,
-    t.release_speed, t.balls, t.strikes, t.fielder_2_1, t.zone, t.inning, t.on_1b, t.on_2b, t.on_3b
+    t.release_speed, t.balls, t.strikes, t.fielder_2_1, t.zone, t.inning, t.on_1b, t.on_2b, t.on_3b,
+    t.outs_when_up, t.home_score, t.away_score, t.post_home_score, t.post_away_score
   FROM (
     SELECT *, row_number() OVER (PARTITION BY game_id, at_bat_number, pitch_number) AS copy_no FROM typed
   ) AS t
