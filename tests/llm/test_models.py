@@ -3,6 +3,7 @@
 import os
 import re
 import textwrap
+import zlib
 
 import numpy as np
 import pytest
@@ -163,3 +164,20 @@ def test_tokens_across_boundaries():
     assert token_counts.attribute(lengths, boundaries, "first").tolist() == [0, 0, 2]
     assert token_counts.attribute(lengths, boundaries, "last").tolist() == [0, 2, 2]
     assert token_counts.attribute(lengths, boundaries, "most").tolist() == [0, 2, 2]
+
+
+def test_languages_equal_plain_kernel_ridge_regression(spark):
+    """With every training text a landmark, scores are those of the regression on the whole kernel matrix. Made-up languages of few letters."""
+    draw = np.random.default_rng(5)
+    letters = {f"l{i}": "abcdefghijklmnopqrstuvwxyz"[i % 13 : i % 13 + 8] for i in range(60)}
+    rows = [(8 * i + j, name, "".join(draw.choice(list(alphabet + " "), 40))) for i, (name, alphabet) in enumerate(letters.items()) for j in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    names, matrix = language_id.train_on_languages(docs)
+    train = [(lang, text) for doc_id, lang, text in rows if zlib.crc32(str(doc_id).encode()) % 5]
+    flags = np.stack([language_id.ngram_presence(t.encode()) for _, _, t in rows]).astype(float)
+    flags /= np.sqrt(flags.sum(axis=1, keepdims=True))
+    known = flags[[zlib.crc32(str(r[0]).encode()) % 5 != 0 for r in rows]]
+    target = np.array([[1.0 if lang == name else -1.0 for name in names] for lang, _ in train])
+    plain = flags @ known.T @ np.linalg.solve(known @ known.T + 1e-3 * len(known) * np.eye(len(known)), target)
+    assert names == sorted({lang for lang, _ in train})
+    assert np.abs(flags @ matrix - plain).max() < 1e-3
