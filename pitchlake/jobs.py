@@ -412,38 +412,52 @@ def _game_ids(raw: DataFrame) -> DataFrame:
     return staging.passing_rows(raw).select(clean_int("game_pk").alias("game_id")).distinct()
 
 
-def _docs(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+def _feeds(spark: SparkSession, data_dir: str, feeds_dir: str | None = None) -> DataFrame:
+    """The landed feeds, or those stored at `feeds_dir` by `store_game_feeds`."""
+    return read_table(spark, data_dir, "game_feeds") if feeds_dir is None else spark.read.parquet(feeds_dir)
+
+
+def _docs(spark: SparkSession, data_dir: str, *parts: str, feeds_dir: str | None = None) -> DataFrame:
     """One document per known game with the named parts, or all."""
     parts = parts or tuple(feed_source.GAME_DATA_SCHEMA.names)
-    return feed_source.parse_game_feeds(read_table(spark, data_dir, "game_feeds"), _game_ids(_raw(spark, data_dir)), parts)
+    return feed_source.parse_game_feeds(_feeds(spark, data_dir, feeds_dir), _game_ids(_raw(spark, data_dir)), parts)
+
+
+def store_game_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Parse all landed feeds once for the jobs that take `feeds_dir`, and return the folder they are stored in."""
+    target = out_dir or fresh_dir(spark, "game-feeds")
+    feed_source.store_feeds(read_table(spark, data_dir, "game_feeds"), target)
+    return target
 
 
-def parse_game_feeds(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+def parse_game_feeds(spark: SparkSession, data_dir: str, rejects_dir: str | None = None, feeds_dir: str | None = None) -> DataFrame:
     """A summary of each kept feed document; unreadable rows are written to a rejects table."""
-    _store(feed_rejects(spark, data_dir), "feed-rejects", rejects_dir)
-    return feed_source.feed_summary(_docs(spark, data_dir))
+    feeds_dir = feeds_dir or store_game_feeds(spark, data_dir)
+    _store(feed_source.feed_rejects(_feeds(spark, data_dir, feeds_dir)), "feed-rejects", rejects_dir)
+    return feed_source.feed_summary(_docs(spark, data_dir, feeds_dir=feeds_dir))
 
 
-def extract_players(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+def extract_players(spark: SparkSession, data_dir: str, rejects_dir: str | None = None, feeds_dir: str | None = None) -> DataFrame:
     """One row per player; sightings that can't become players are written to a rejects table."""
-    _store(player_rejects(spark, data_dir), "player-rejects", rejects_dir)
-    return feeds.extract_players(_docs(spark, data_dir, "players"))
+    docs = materialize(_docs(spark, data_dir, "players", feeds_dir=feeds_dir))
+    _store(feeds.player_rejects(docs), "player-rejects", rejects_dir)
+    return feeds.extract_players(docs)
 
 
-def extract_stadiums(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.extract_stadiums(_docs(spark, data_dir, "venue"))
+def extract_stadiums(spark: SparkSession, data_dir: str, feeds_dir: str | None = None) -> DataFrame:
+    return feeds.extract_stadiums(_docs(spark, data_dir, "venue", feeds_dir=feeds_dir))
 
 
-def extract_stadium_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.extract_stadium_seasons(_docs(spark, data_dir, "venue"))
+def extract_stadium_seasons(spark: SparkSession, data_dir: str, feeds_dir: str | None = None) -> DataFrame:
+    return feeds.extract_stadium_seasons(_docs(spark, data_dir, "venue", feeds_dir=feeds_dir))
 
 
-def extract_feed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.extract_feed_weather(_docs(spark, data_dir, "weather"))
+def extract_feed_weather(spark: SparkSession, data_dir: str, feeds_dir: str | None = None) -> DataFrame:
+    return feeds.extract_feed_weather(_docs(spark, data_dir, "weather", feeds_dir=feeds_dir))
 
 
-def games_missing_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    readable = feed_source.readable_feeds(read_table(spark, data_dir, "game_feeds"))
+def games_missing_feeds(spark: SparkSession, data_dir: str, feeds_dir: str | None = None) -> DataFrame:
+    readable = feed_source.readable_feeds(_feeds(spark, data_dir, feeds_dir))
     return feeds.games_missing_feeds(_game_ids(_raw(spark, data_dir)), readable)
 
 

@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+import pytest
+
+from pitchlake import jobs
 from pitchlake.plans import feeds
 from pitchlake.sources import feeds as feed_source
 
@@ -76,3 +79,29 @@ def test_upserts_keep_stored_rows_and_are_idempotent(spark, scratch):
     new = feed_source.parse_game_feeds(f.where("game_pk >= 5"), games)
     assert [feeds.upsert_players(scratch, new) for _ in range(2)] == [1, 0]
     assert {r.player_id: r.height for r in spark.read.parquet(scratch).collect()} == {1: 71, 4: 73}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_feeds_give_equal_results(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    stored = jobs.store_game_feeds(spark, data_dir)
+    for job in (jobs.extract_players, jobs.extract_stadiums, jobs.extract_stadium_seasons, jobs.extract_feed_weather, jobs.games_missing_feeds):
+        landed, parsed = job(spark, data_dir), job(spark, data_dir, feeds_dir=stored)
+        assert landed.schema.simpleString() == parsed.schema.simpleString()
+        assert sorted(map(str, landed.collect())) == sorted(map(str, parsed.collect())), job.__name__
+
+
+def test_stored_feeds_keep_types_and_reasons(spark, scratch):
+    """Made-up documents: numbers written as texts aren't numbers, and a field named twice can't be stored."""
+    v = {"id": "7", "season": 2019}
+    twice = '{"gamePk": 7, "gameData": {"venue": {"id": 1, "id": 2}}}'
+    t = dt.datetime(2020, 1, 1)
+    more = spark.createDataFrame([(2, t, doc(2, [player(1, "6' 2\"", weight="200", strikeZoneTop=3)], v)), (7, t, twice)], feed_frame(spark).schema)
+    landed = feed_frame(spark).unionByName(more)
+    stored = feed_source.store_feeds(landed, scratch)
+    rejects = {(r.game_pk, r.reason) for r in feed_source.feed_rejects(stored).collect()}
+    assert rejects == {(r.game_pk, r.reason) for r in feed_source.feed_rejects(landed).collect()} | {(7, "repeated_field")}
+    games = spark.createDataFrame([(2,), (3,), (5,), (9,)], "game_id int")
+    results = [[sorted(map(str, f(feed_source.parse_game_feeds(rows, games)).collect())) for f in (feeds.extract_players, feeds.extract_stadiums, feed_source.feed_summary)]
+               for rows in (landed, stored)]
+    assert results[0] == results[1]
