@@ -37,3 +37,13 @@ def test_stadiums_shuffle_no_document_text(spark, data_root):
     plan = jobs.extract_stadiums(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     aggregates = [line for line in plan.splitlines() if "Aggregate(" in line]
     assert aggregates and not any("game_data" in line.partition("functions=")[2] for line in aggregates)
+
+
+def test_revisions_shuffle_no_whole_rows(spark, data_root):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # so a small table is planned like a large one
+    try:
+        plan = physical_plan(jobs.repull_revisions(spark, f"{data_root}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
