@@ -150,7 +150,7 @@ def load_batch(folder: str, label: int, batch: DataFrame, team_zones: DataFrame,
     games = materialize(warehouse.build_game_rows(batch, stored.team_ids, stored.dimensions))
     batters = batch.select(clean_int("batter").alias("batter_id")).join(stored.batter, "batter_id", "left_anti")
     new = {
-        "pitch": lambda: warehouse.unseen_pitches(warehouse.build_pitch_fact(batch, stored.dimensions), stored.fact, games),
+        "pitch": lambda: warehouse.unseen_pitches(batch, stored.dimensions, stored.fact, games),
         "pitcher": lambda: warehouse.build_pitcher(batch).join(stored.pitcher, "pitcher_id", "left_anti"),
         "batter": lambda: warehouse.build_batter(batters, player_names),
     }

@@ -35,6 +35,7 @@ from pitchlake.operators.relational import (
     append_rows,
     assign_surrogate_keys,
     bounded_broadcast,
+    broadcast_within,
     first_per_key,
     materialize,
 )
@@ -48,11 +49,14 @@ from pitchlake.schemas import (
     FACT_REQUIRED,
     FACT_SPEC,
     GAME_REQUIRED,
+    RAW_KEY,
     TIME_ZONE_CODES,
 )
 
 # Largest dictionary or team table that is broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
+# Most repeated pitch keys (one long each) that are; with more, all rows are shuffled for the de-duplication.
+MAX_REPEATED_KEYS = 4_000_000
 
 TEAM_CODES = "team"
 
@@ -169,15 +173,38 @@ def build_pitch_fact(raw: DataFrame, dimensions: DataFrame | None) -> DataFrame:
     the pitch key, which keeps one whole copy of each key. Every column is
     numeric by then, so the de-duplication is a hash aggregate, not a sort.
     """
+    return any_per_key(_fact_rows(raw, dimensions), FACT_KEY)
+
+
+def _fact_rows(raw: DataFrame, dimensions: DataFrame | None) -> DataFrame:
+    """A fact row for each loadable staged row, repeated keys included."""
     rows = typed_pitch_rows(raw)
     if dimensions is None:
-        return any_per_key(rows.select(*[c for c in FACT_COLUMNS if c not in FACT_DICTIONARIES]), FACT_KEY)
+        return rows.select(*[c for c in FACT_COLUMNS if c not in FACT_DICTIONARIES])
     for fact_col, dim in FACT_DICTIONARIES.items():
         lookup = dimensions.where(F.col("dimension") == dim).select(
             F.col("value").alias(f"_text_{fact_col}"), F.col("id").alias(fact_col)
         )
         rows = rows.join(lookup, f"_text_{fact_col}", "left")
-    return any_per_key(rows.select(*FACT_COLUMNS), FACT_KEY)
+    return rows.select(*FACT_COLUMNS)
+
+
+def build_whole_fact(raw: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """The rows of `build_pitch_fact`, for jobs that store all columns: only copies of repeated keys are shuffled.
+
+    A first pass over the key columns finds the keys that occur more than once.
+    Keys are compared by hash there, so the copies set aside are de-duplicated by the key itself.
+    """
+    keyed = raw.withColumn("_key", F.xxhash64(*[clean_int(c) for c in RAW_KEY]))
+    repeated = materialize(keyed.groupBy("_key").count().where("count > 1").select("_key"))
+    found = repeated.count()
+    if found > MAX_REPEATED_KEYS:
+        return build_pitch_fact(raw, dimensions)
+    if not found:
+        return _fact_rows(raw, dimensions)
+    copies = materialize(keyed.join(F.broadcast(repeated), "_key", "left_semi").drop("_key"))
+    single = keyed.join(F.broadcast(repeated), "_key", "left_anti").drop("_key")
+    return _fact_rows(single, dimensions).unionByName(build_pitch_fact(copies, dimensions))
 
 
 def build_batter(fact: DataFrame, player_names: DataFrame) -> DataFrame:
@@ -304,6 +331,11 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return build_pitch_fact(self.raw, self.dimensions)
 
+    @cached_property
+    def whole_fact(self) -> DataFrame:
+        """The fact for jobs that store all its columns."""
+        return build_whole_fact(self.raw, self.dimensions)
+
     @cached_property
     def fact_without_codes(self) -> DataFrame:
         """The fact for questions that need no dictionary id, so no dictionary is built."""
@@ -316,14 +348,20 @@ class Warehouse:
         return build_batter(self.fact_without_codes, self.player_names)
 
 
-def unseen_pitches(new: DataFrame, stored: DataFrame, games: DataFrame) -> DataFrame:
-    """Rows of `new` whose pitch key is not stored.
+def unseen_pitches(batch: DataFrame, dimensions: DataFrame, stored: DataFrame, games: DataFrame) -> DataFrame:
+    """Fact rows of a staging batch whose pitch key is not stored; `games` holds the batch's game ids.
 
-    The stored keys are narrowed to `games`, the games of the new rows, before
-    the anti-join, so it shuffles the keys of those games and not every stored key.
+    Only pitches of games that have stored pitches are compared with them. Those of all other games need no join.
     """
-    stored_keys = stored.select(*FACT_KEY).join(games.select("game_id"), "game_id", "left_semi")
-    return new.join(stored_keys, list(FACT_KEY), "left_anti").select(*FACT_COLUMNS)
+    known = materialize(stored.select("game_id").distinct().join(games.select("game_id"), "game_id", "left_semi"))
+    if known.isEmpty():
+        return build_whole_fact(batch, dimensions)
+    known = broadcast_within(known, MAX_BROADCAST_ROWS)
+    of_game = batch.withColumn("game_id", clean_int("game_pk"))
+    loaded_again = build_pitch_fact(of_game.join(known, "game_id", "left_semi").drop("game_id"), dimensions)
+    stored_keys = stored.select(*FACT_KEY).join(known, "game_id", "left_semi")
+    unseen = loaded_again.join(stored_keys, list(FACT_KEY), "left_anti").select(*FACT_COLUMNS)
+    return build_whole_fact(of_game.join(known, "game_id", "left_anti").drop("game_id"), dimensions).unionByName(unseen)
 
 
 def merge_pitch_fact(spark: SparkSession, folder: str, batch_raw: DataFrame, dimensions: DataFrame) -> int:
@@ -333,7 +371,7 @@ def merge_pitch_fact(spark: SparkSession, folder: str, batch_raw: DataFrame, dim
     """
     stored = spark.read.parquet(folder)
     games = bounded_broadcast(passing_rows(batch_raw).select(clean_int("game_pk").alias("game_id")).distinct(), MAX_BROADCAST_ROWS)
-    return append_rows(folder, unseen_pitches(build_pitch_fact(batch_raw, dimensions), stored, games), **PLAYER_FILTERS)
+    return append_rows(folder, unseen_pitches(batch_raw, dimensions, stored, games), **PLAYER_FILTERS)
 
 
 # Measures once read from staging without the missing-value guard.
@@ -368,7 +406,7 @@ def write_star_schema(ws: Warehouse, out_dir: str) -> DataFrame:
     # Sorted within each file by the pitch key, so row-group statistics let a
     # game or at-bat lookup skip most of the fact; no extra shuffle is added.
     # A player's pitches lie in many places, where Bloom filters help instead.
-    put("pitch", ws.fact.sortWithinPartitions(*FACT_KEY), **PLAYER_FILTERS)
+    put("pitch", ws.whole_fact.sortWithinPartitions(*FACT_KEY), **PLAYER_FILTERS)
     fact = spark.read.parquet(written["pitch"])
     put("batter", build_batter(fact, ws.player_names))
     valid = flag_valid_games(ws.game, fact)

@@ -1,8 +1,12 @@
 """Plan shape of the fact-level jobs: no Python UDF, no cross join, no single-partition window."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchlake import jobs
+from pitchlake.plans import warehouse
+from pitchlake.schemas import RAW_KEY
+from pitchlake.sources.tables import read_table
 
 FACT_JOBS = [
     "build_pitch_fact", "pitcher_pitch_sequences", "pitch_running_average", "outcome_frequencies",
@@ -47,3 +51,15 @@ def test_revisions_shuffle_no_whole_rows(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_pitches_loaded_once_are_stored_without_a_shuffle(spark, data_root):
+    raw = read_table(spark, f"{data_root}/sf0.01", "raw_pitches")
+    once = raw.dropDuplicates(list(RAW_KEY)).localCheckpoint()
+    dimensions = warehouse.Warehouse(raw).dimensions
+    later, earlier = F.col("game_date") >= "2016-01-01", F.col("game_date") < "2016-01-01"
+    stored = warehouse.build_whole_fact(once.where(earlier), dimensions)
+    games = once.where(later).select(F.col("game_pk").cast("int").alias("game_id")).distinct()
+    unseen = warehouse.unseen_pitches(once.where(later), dimensions, stored, games)
+    assert "Exchange hashpartitioning" not in physical_plan(stored) + physical_plan(unseen)
+    assert stored.count() + unseen.count() == warehouse.build_whole_fact(raw, dimensions).count()
