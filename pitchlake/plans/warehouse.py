@@ -336,6 +336,12 @@ class Warehouse:
         """The fact for jobs that store all its columns."""
         return build_whole_fact(self.raw, self.dimensions)
 
+    @cached_property
+    def dated_fact(self) -> DataFrame:
+        """The whole fact with the date and season of each pitch's game."""
+        dates = bounded_broadcast(self.game.select("game_id", "game_date"), MAX_BROADCAST_ROWS)
+        return self.whole_fact.join(dates, "game_id").withColumn("season", F.year("game_date"))
+
     @cached_property
     def fact_without_codes(self) -> DataFrame:
         """The fact for questions that need no dictionary id, so no dictionary is built."""

@@ -63,3 +63,13 @@ def test_pitches_loaded_once_are_stored_without_a_shuffle(spark, data_root):
     unseen = warehouse.unseen_pitches(once.where(later), dimensions, stored, games)
     assert "Exchange hashpartitioning" not in physical_plan(stored) + physical_plan(unseen)
     assert stored.count() + unseen.count() == warehouse.build_whole_fact(raw, dimensions).count()
+
+
+def test_pitches_get_their_date_without_a_shuffle_join(spark, data_root):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # so a small table is planned like a large one
+    try:
+        plan = physical_plan(warehouse.Warehouse(read_table(spark, f"{data_root}/sf0.01", "raw_pitches")).dated_fact)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
