@@ -24,6 +24,10 @@ CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
+# The same for one row as a text of its own; `multiLine` keeps line breaks within values as they are.
+LINE_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "header"} | {"multiLine": "true"}
+# Reading such a row back. Spark takes texts equal to `nullValue` for NULL, so it is one that no text holds: an empty text then stays apart from NULL.
+LINE_READ_OPTIONS = LINE_OPTIONS | {"nullValue": "\uffff", "emptyValue": ""}
 # The text of a row whose number of fields isn't its header's; NULL for all other rows.
 MISFIT = "_misfit"
 

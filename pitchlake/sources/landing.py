@@ -19,7 +19,7 @@ from pitchlake.functions.cleaning import parse_iso_date
 from pitchlake.functions.csvtext import csv_fields
 from pitchlake.operators.relational import materialize
 from pitchlake.schemas import RAW_COLUMNS
-from pitchlake.sources.csv_folder import CSV_OPTIONS, MISFIT, file_headers, list_csv_files, read_files_with_header
+from pitchlake.sources.csv_folder import CSV_OPTIONS, LINE_OPTIONS, LINE_READ_OPTIONS, MISFIT, file_headers, list_csv_files, read_files_with_header
 
 
 def write_daily_csv(raw: DataFrame, out_dir: str, after: dt.date, through: dt.date) -> DataFrame:
@@ -34,14 +34,23 @@ def write_daily_csv(raw: DataFrame, out_dir: str, after: dt.date, through: dt.da
     """
     spark = raw.sparkSession
     day = parse_iso_date("game_date")
-    days = raw.where((day > F.lit(after)) & (day <= F.lit(through))).select(*[F.col(f"`{c}`") for c in RAW_COLUMNS], F.col("game_date").alias("day"))
-    writer = days.repartition("day").write.mode("overwrite").partitionBy("day").options(**CSV_OPTIONS)
+    days = raw.where((day > F.lit(after)) & (day <= F.lit(through))).withColumn("day", day)
+    writer = gather_days(days).write.mode("overwrite").partitionBy("day").options(**CSV_OPTIONS)
     writer.option("partitionOverwriteMode", "dynamic").csv(out_dir)
     files = [(path.rpartition("/day=")[2].partition("/")[0], path) for path in list_csv_files(spark, out_dir)]
     rows = days.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
-    return rows.join(spark.createDataFrame(files, "day string, file string"), "day").select(
-        F.to_date("day").alias("game_date"), "rows", "file"
-    )
+    written = spark.createDataFrame(files, "day string, file string").withColumn("day", F.to_date("day"))
+    return rows.join(written, "day").select(F.col("day").alias("game_date"), "rows", "file")
+
+
+def gather_days(rows: DataFrame) -> DataFrame:
+    """Staging rows with their `day`, each day in one partition.
+
+    Rows are shuffled and sorted as one line of text each, which takes less than half the room of 82 separate texts.
+    """
+    line = F.to_csv(F.struct(*[F.col(f"`{c}`") for c in RAW_COLUMNS]), LINE_OPTIONS).alias("line")
+    fields = F.from_csv("line", ", ".join(f"`{c}` string" for c in RAW_COLUMNS), LINE_READ_OPTIONS).alias("fields")
+    return rows.select("day", line).repartition("day").sortWithinPartitions("day").select("day", fields).select("day", "fields.*")
 
 
 def read_landing_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.schemas import RAW_COLUMNS
 from pitchlake.sources import landing
+from pitchlake.sources.csv_folder import LINE_READ_OPTIONS
 from pitchlake.sources.tables import read_table
 
 
@@ -146,3 +147,22 @@ def test_the_stream_loads_files_filled_after_their_first_sighting(spark, data_ro
         (tmp_path / late).write_bytes(content)
     assert set(seen().values()) == {sample.count()}
     assert landing.read_staging(spark, folders[1]).count() == 4 * sample.count()
+
+
+def test_days_are_gathered_as_lines(spark, data_root):
+    raw = read_table(spark, f"{data_root}/sf0.01", "raw_pitches").withColumn("day", F.to_date("game_date"))
+    plan = landing.gather_days(raw)._jdf.queryExecution().executedPlan()
+    while "Exchange" not in plan.nodeName():
+        plan = plan.children().apply(0) if plan.children().size() else plan.inputPlan()
+    assert plan.output().size() == 2  # the day and a line, not 82 texts
+
+
+def test_daily_files_keep_odd_texts(spark, scratch):
+    # Texts made up for the test: all that CSV could mistake for something else.
+    odd = [None, "", "NaN", '"', '""', "a,b", " padded ", "\t", "#", "\\", '\\"', "x\ny", "x\r\ny", "\r", "é ", "'", "null"]
+    rows = [tuple("2020-04-01" if c == "game_date" else odd[(i + k) % len(odd)] for k, c in enumerate(RAW_COLUMNS)) for i in range(len(odd))]
+    raw = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in RAW_COLUMNS))
+    day = dt.date(2020, 4, 1)
+    assert landing.write_daily_csv(raw, scratch, day - dt.timedelta(days=1), day).first()["rows"] == len(rows)
+    stored = spark.read.options(**LINE_READ_OPTIONS, header="true").schema(raw.schema).csv(landing.csv_files(spark, scratch))
+    assert as_bag(stored) == as_bag(raw)
