@@ -32,21 +32,36 @@ LINE_READ_OPTIONS = LINE_OPTIONS | {"nullValue": "\uffff", "emptyValue": ""}
 MISFIT = "_misfit"
 
 
+def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """Path and size of every file in a folder and its subfolders.
+
+    Folders are listed one by one: the file system's recursive listing also asks for each file's permissions,
+    which takes milliseconds a file on some systems.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def entries(parent) -> list[tuple]:
+        return [(s.getPath(), s.isDirectory(), s.getLen()) for s in fs.listStatus(parent)]
+
+    found, level = [], [root]
+    with ThreadPoolExecutor(16) as pool:
+        while level:
+            listed = [entry for below in pool.map(entries, level) for entry in below]
+            found += [(path.toString(), size) for path, is_folder, size in listed if not is_folder]
+            level = [path for path, is_folder, _ in listed if is_folder]
+    return sorted(found)
+
+
 def list_csv_files(spark: SparkSession, folder: str, empty: bool = True) -> list[str]:
     """Paths of the *.csv files in a folder and its subfolders, those without content only if `empty`.
 
     Names that start with a dot or an underscore, and all below them, are not data.
     """
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix, found = fs.makeQualified(root).toString().rstrip("/") + "/", []
-    files = fs.listFiles(root, True)
-    while files.hasNext():
-        status = files.next()
-        path = status.getPath().toString()
-        if (empty or status.getLen() > 0) and path.endswith(".csv") and not any(part[0] in "._" for part in path[len(prefix):].split("/")):
-            found.append(path)
-    return sorted(found)
+    start = len(root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/")) + 1
+    is_data = lambda path: path.endswith(".csv") and not any(part[0] in "._" for part in path[start:].split("/"))
+    return [path for path, size in list_files(spark, folder) if (empty or size > 0) and is_data(path)]
 
 
 def file_of_row() -> Column:

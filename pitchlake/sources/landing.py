@@ -11,15 +11,18 @@ Single rows with too few or too many fields go to a table of rejects.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.cleaning import parse_iso_date
 from pitchlake.functions.csvtext import csv_fields
 from pitchlake.operators.relational import materialize
 from pitchlake.schemas import RAW_COLUMNS
-from pitchlake.sources.csv_folder import CSV_OPTIONS, LINE_OPTIONS, LINE_READ_OPTIONS, MISFIT, file_headers, list_csv_files, read_files_with_header
+from pitchlake.sources.csv_folder import CSV_OPTIONS, LINE_OPTIONS, MISFIT, file_headers, list_csv_files, list_files, read_files_with_header
 
 
 def write_daily_csv(raw: DataFrame, out_dir: str, after: dt.date, through: dt.date) -> DataFrame:
@@ -34,34 +37,45 @@ def write_daily_csv(raw: DataFrame, out_dir: str, after: dt.date, through: dt.da
     """
     spark = raw.sparkSession
     day = parse_iso_date("game_date")
-    days = raw.where((day > F.lit(after)) & (day <= F.lit(through))).withColumn("day", day)
-    writer = gather_days(days).write.mode("overwrite").partitionBy("day").options(**CSV_OPTIONS)
-    writer.option("partitionOverwriteMode", "dynamic").csv(out_dir)
-    files = [(path.rpartition("/day=")[2].partition("/")[0], path) for path in list_csv_files(spark, out_dir)]
+    # Valid dates order like their texts, by which Parquet can skip rows of other days.
+    near = raw.where((F.col("game_date") > after.isoformat()) & (F.col("game_date") <= through.isoformat()))
+    days = near.where((day > F.lit(after)) & (day <= F.lit(through))).withColumn("day", day)
+    writer = gather_days(days).write.mode("overwrite").partitionBy("day")
+    writer.option("partitionOverwriteMode", "dynamic").text(out_dir)
+    files = [(path.rpartition("/day=")[2].partition("/")[0], path) for path in _name_as_csv(spark, out_dir)]
     rows = days.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
     written = spark.createDataFrame(files, "day string, file string").withColumn("day", F.to_date("day"))
     return rows.join(written, "day").select(F.col("day").alias("game_date"), "rows", "file")
 
 
 def gather_days(rows: DataFrame) -> DataFrame:
-    """Staging rows with their `day`, each day in one partition.
+    """The lines of each day's CSV file, its header first: (day, line), each day in one partition.
 
-    Rows are shuffled and sorted as one line of text each, which takes less than half the room of 82 separate texts.
+    Rows become lines before they are shuffled. That takes less than half the room of 82 separate texts, and the
+    lines are what is written.
     """
+    header = F.lit(",".join(RAW_COLUMNS))
     line = F.to_csv(F.struct(*[F.col(f"`{c}`") for c in RAW_COLUMNS]), LINE_OPTIONS).alias("line")
-    fields = F.from_csv("line", ", ".join(f"`{c}` string" for c in RAW_COLUMNS), LINE_READ_OPTIONS).alias("fields")
-    return rows.select("day", line).repartition("day").sortWithinPartitions("day").select("day", fields).select("day", "fields.*")
+    lines = rows.select("day", line).unionByName(rows.select("day").distinct().select("day", header.alias("line")))
+    return lines.repartition("day").sortWithinPartitions("day", F.col("line") != header)
 
 
-def read_landing_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Read landing CSV files as staging text; each file is parsed once and the result stored.
+def _name_as_csv(spark: SparkSession, folder: str) -> list[str]:
+    """Give the text files that Spark has written for days the ending .csv; returns the folder's CSV files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    Returns (rows, rejects, status). `rows` are staging rows with their `file`. `rejects`
-    are rows that don't have a field for each column: file, their number of fields and
-    their text. `status` has one row per file: file, rows (all data rows read), accepted,
-    too_short and too_long. Files whose header is not exactly the staging column set
-    are not accepted and load nothing.
-    """
+    def rename(name: str) -> None:
+        if not fs.rename(path(name), path(name.removesuffix(".txt") + ".csv")):
+            raise OSError(f"cannot rename {name}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(rename, [name for name, _ in list_files(spark, folder) if re.search(r"/day=[^/]+/part-[^/]+\.txt$", name)]))
+    return list_csv_files(spark, folder)
+
+
+def _parse(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, set[str]]:
+    """The rows of all files with a staging header, with their `file` and `MISFIT`; and those files."""
     orders: dict[tuple[str, ...], list[str]] = {}
     for path, header in file_headers(spark, paths).items():
         if sorted(header) == sorted(RAW_COLUMNS):
@@ -69,19 +83,58 @@ def read_landing_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame
     parsed = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in (*RAW_COLUMNS, MISFIT, "file")))
     for header, members in orders.items():
         parsed = parsed.unionByName(read_files_with_header(spark, members, header))
-    parsed = materialize(parsed)
-    rows = parsed.where(F.col(MISFIT).isNull()).drop(MISFIT)
-    rejects = parsed.where(F.col(MISFIT).isNotNull()).select("file", F.size(csv_fields(F.col(MISFIT))).alias("fields"), F.col(MISFIT).alias("text"))
+    return parsed, {path for members in orders.values() for path in members}
+
+
+def _rejects(parsed: DataFrame) -> DataFrame:
+    misfits = parsed.where(F.col(MISFIT).isNotNull())
+    return misfits.select("file", F.size(csv_fields(F.col(MISFIT))).alias("fields"), F.col(MISFIT).alias("text"))
+
 
-    accepted = {path for members in orders.values() for path in members}
+def _status(spark: SparkSession, paths: list[str], accepted: set[str], rows: DataFrame, rejects: DataFrame) -> DataFrame:
+    """One row per file: file, rows (all data rows read), accepted, too_short and too_long."""
     listed = spark.createDataFrame([(p, p in accepted) for p in paths], "file string, accepted boolean")
-    read = parsed.groupBy("file").agg(F.count("*").alias("rows"))
+    fitting = rows.groupBy("file").agg(F.count("*").alias("fitting"))
     misfits = rejects.groupBy("file").agg(
-        F.count_if(F.col("fields") < len(RAW_COLUMNS)).alias("too_short"), F.count_if(F.col("fields") > len(RAW_COLUMNS)).alias("too_long"))
-    count = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
-    status = listed.join(read, "file", "left").join(misfits, "file", "left").select(
-        "file", count("rows"), "accepted", count("too_short"), count("too_long"))
-    return rows, rejects, status
+        F.count_if(F.col("fields") < len(RAW_COLUMNS)).alias("too_short"), F.count_if(F.col("fields") > len(RAW_COLUMNS)).alias("too_long"),
+        F.count("*").alias("misfits"))
+    count = lambda name: F.coalesce(name, F.lit(0).cast("long"))
+    return listed.join(fitting, "file", "left").join(misfits, "file", "left").select(
+        "file", (count("fitting") + count("misfits")).alias("rows"), "accepted",
+        count("too_short").alias("too_short"), count("too_long").alias("too_long"))
+
+
+def read_landing_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Read landing CSV files as staging text; each file is parsed once and the result stored.
+
+    Returns (rows, rejects, status). `rows` are staging rows with their `file`. `rejects`
+    are rows that don't have a field for each column: file, their number of fields and
+    their text. `status` has one row per file: file, rows (all data rows read), accepted,
+    too_short and too_long. Files whose header is not exactly the staging column set
+    are not accepted and load nothing.
+    """
+    parsed, accepted = _parse(spark, paths)
+    parsed = materialize(parsed)
+    rows, rejects = parsed.where(F.col(MISFIT).isNull()).drop(MISFIT), _rejects(parsed)
+    return rows, rejects, _status(spark, paths, accepted, rows, rejects)
+
+
+def store_landing_files(spark: SparkSession, paths: list[str], staging_dir: str, rejects_dir: str, mode: str, rejects_mode: str = "append") -> DataFrame:
+    """Write the files' rows to staging and their misfits to the rejects; returns the status as `read_landing_files` does.
+
+    Rows go from the files straight to staging, with their `file` and a `load` that tells this call's rows from others.
+    Only if some row doesn't fit its header are the files read once more, for the rejects.
+    """
+    parsed, accepted = _parse(spark, paths)
+    load, seen = uuid.uuid4().hex, Observation()
+    watched = parsed.observe(seen, F.count_if(F.col(MISFIT).isNotNull()).alias("misfits"))
+    watched.where(F.col(MISFIT).isNull()).drop(MISFIT).withColumn("load", F.lit(load)).write.mode(mode).parquet(staging_dir)
+    # Spark reads the text of misfits only together with a column of the file.
+    misfits = parsed.select(f"`{RAW_COLUMNS[0]}`", MISFIT, "file").where(F.col(MISFIT).isNotNull())
+    rejects = _rejects(materialize(misfits if seen.get["misfits"] else misfits.limit(0)))
+    rejects.write.mode(rejects_mode).parquet(rejects_dir)
+    rows = spark.read.schema("file string, load string").parquet(staging_dir).where(F.col("load") == load)
+    return _status(spark, paths, accepted, rows, rejects)
 
 
 def csv_files(spark: SparkSession, folder: str) -> list[str]:
@@ -100,10 +153,8 @@ def load_landing_files(spark: SparkSession, folder: str, staging_dir: str, mode:
     """
     if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
-    rows, rejects, status = read_landing_files(spark, csv_files(spark, folder))
-    rows.drop("file").write.mode("append" if mode == "append" else "overwrite").parquet(staging_dir)
-    rejects.write.mode("append").parquet(rejects_dir or rejects_path(staging_dir))
-    return status
+    write_mode = "append" if mode == "append" else "overwrite"
+    return store_landing_files(spark, csv_files(spark, folder), staging_dir, rejects_dir or rejects_path(staging_dir), write_mode)
 
 
 def rejects_path(staging_dir: str) -> str:

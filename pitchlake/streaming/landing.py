@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlake.operators.relational import materialize
-from pitchlake.sources.csv_folder import list_csv_files
-from pitchlake.sources.landing import read_landing_files, rejects_path
+from pitchlake.sources.csv_folder import list_csv_files, list_files
+from pitchlake.sources.landing import rejects_path, store_landing_files
 from pitchlake.sources.tables import read_or_empty
 
 IDLE_POLL = "5 seconds"
@@ -57,8 +57,8 @@ class _Archive:
     """Where an inbox file goes in the archive folder (its path below the inbox is kept)."""
 
     def __init__(self, spark: SparkSession, inbox: str, archive_dir: str):
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         root = self._path(inbox)
         self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._prefix = self._fs.makeQualified(root).toString().rstrip("/") + "/"
@@ -79,13 +79,7 @@ class _Archive:
 
     def empty_csv_files(self) -> list[str]:
         """Zero-byte *.csv files under the inbox; Spark's file scans never deliver them."""
-        found = []
-        files = self._fs.listFiles(self._path(self._prefix), True)
-        while files.hasNext():
-            status = files.next()
-            if status.getLen() == 0 and status.getPath().getName().endswith(".csv"):
-                found.append(self._fs.makeQualified(status.getPath()).toString())
-        return found
+        return [path for path, size in list_files(self._spark, self._prefix) if size == 0 and path.endswith(".csv")]
 
     def return_grown_files(self) -> None:
         """Move archived zero-byte files that have content by now back to the inbox, below `filled`.
@@ -95,13 +89,12 @@ class _Archive:
         root = self._path(f"{self._archive}/{ZERO_BYTE}")
         if not self._fs.exists(root):
             return
-        prefix, files = self._fs.makeQualified(root).toString().rstrip("/") + "/", self._fs.listFiles(root, True)
-        while files.hasNext():
-            status = files.next()
-            back = self._path(self._prefix + FILLED + status.getPath().toString()[len(prefix):])
-            if status.getLen() > 0 and not self._fs.exists(back):
+        prefix = self._fs.makeQualified(root).toString().rstrip("/") + "/"
+        for path, size in list_files(self._spark, prefix):
+            back = self._path(self._prefix + FILLED + path[len(prefix):])
+            if size > 0 and not self._fs.exists(back):
                 self._fs.mkdirs(back.getParent())
-                self._fs.rename(status.getPath(), back)
+                self._fs.rename(self._path(path), back)
 
     def move(self, path: str, folder: str = "") -> bool:
         src, target = self._path(path), self.target(path, folder)
@@ -162,9 +155,8 @@ def load_files(spark: SparkSession, paths: list[str], staging_dir: str, log_dir:
     if not paths:
         return
     located = {archive.current(p) if archive else p: p for p in paths}
-    rows, rejects, status = read_landing_files(spark, list(located))
-    rows.drop("file").write.mode("overwrite").parquet(f"{staging_dir}/batch={batch_id}")
-    rejects.write.mode("overwrite").parquet(f"{rejects_path(staging_dir)}/batch={batch_id}")
+    status = store_landing_files(
+        spark, list(located), f"{staging_dir}/batch={batch_id}", f"{rejects_path(staging_dir)}/batch={batch_id}", "overwrite", "overwrite")
     # Store the status before any file moves away from the inbox.
     names = spark.createDataFrame(list(located.items()), "file string, _inbox_file string")
     loaded = F.col("rows") - F.col("too_short") - F.col("too_long")

@@ -166,3 +166,22 @@ def test_daily_files_keep_odd_texts(spark, scratch):
     assert landing.write_daily_csv(raw, scratch, day - dt.timedelta(days=1), day).first()["rows"] == len(rows)
     stored = spark.read.options(**LINE_READ_OPTIONS, header="true").schema(raw.schema).csv(landing.csv_files(spark, scratch))
     assert as_bag(stored) == as_bag(raw)
+
+
+def test_each_day_is_gathered_as_the_text_of_its_file(spark, data_root):
+    sample, days = staging_sample(spark, data_root)
+    gathered = landing.gather_days(sample.withColumn("day", F.to_date("game_date"))).collect()
+    firsts = {r["day"].isoformat(): r["line"] for r in reversed(gathered)}
+    assert firsts == {day: ",".join(RAW_COLUMNS) for day in days}
+    assert len(gathered) == sample.count() + len(days)
+
+
+def test_rows_go_to_staging_once_with_their_file(spark, data_root, scratch):
+    sample, days = staging_sample(spark, data_root)
+    first = dt.date.fromisoformat(days[0]) - dt.timedelta(days=1)
+    landing.write_daily_csv(sample, f"{scratch}/inbox", first, dt.date.fromisoformat(days[-1]))
+    for load in (1, 2):
+        status = landing.load_landing_files(spark, f"{scratch}/inbox", f"{scratch}/staging").collect()
+        staged = {r["file"]: r["count"] for r in spark.read.parquet(f"{scratch}/staging").groupBy("file").count().collect()}
+        # an earlier load of the same files doesn't count for a later one
+        assert staged == {r["file"]: load * r["rows"] for r in status} and sum(r["rows"] for r in status) == sample.count()
