@@ -32,13 +32,13 @@ def test_names_change_only_in_parts_with_a_correction(spark, scratch):
 
 def test_late_games_change_their_teams_only(spark, scratch):
     day = lambda n: dt.date(2020, 4, 1) + dt.timedelta(days=n)
-    rows = [(i, day(i), 1 + i % 2, 3 + i % 2) for i in range(40)] + [(100 + i, day(3 * i), 8, 9) for i in range(10)]
+    rows = [(i, day(i), 1 + i % 2, 3 + i % 2) for i in range(40)] + [(100 + i, day(3 * i), 8, 7) for i in range(10)]
     games = spark.createDataFrame(rows, "game_id int, game_date date, home_team_id int, away_team_id int")
     team = spark.createDataFrame([(t, f"T{t}", t % 4) for t in range(1, 10)], "team_id int, abbrev string, time_zone int")
     is_late = F.col("game_id").isin(4, 20)
     stored = KeyedTable(spark, scratch, REST_TRAVEL_SCHEMA, ["game_id", "team_id"], ["team_id"])
     stored.put(team_rest_travel(games.where(~is_late), team))
-    of_others = lambda: {r[0] for r in stored.read().where("team_id in (8, 9)").select(F.input_file_name()).distinct().collect()}
+    of_others = lambda: {r[0] for r in stored.read().where("team_id in (7, 8)").select(F.input_file_name()).distinct().collect()}
     before = of_others()
     changed = add_late_games(stored, games.where(~is_late), games.where(is_late), team).collect()
     # both teams of each late game, and the next game of each
