@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.plans import staging, warehouse
 from pitchlake.functions.cleaning import clean_int
-from pitchlake.schemas import FACT_KEY
+from pitchlake.schemas import FACT_KEY, RAW_COLUMNS, RAW_SCHEMA
 from pitchlake.sources.tables import read_table
 
 
@@ -26,3 +26,11 @@ def test_fact_row_is_one_of_its_copies(spark, data_root):
     cond = [fact[c].eqNullSafe(candidates[c]) for c in fact.columns]
     unmatched = fact.join(candidates, cond, "left_anti")
     assert unmatched.count() == 0
+
+
+def test_parsing_code_is_short_enough_to_be_compiled(spark):
+    raw = spark.createDataFrame([("1",) * len(RAW_COLUMNS)], RAW_SCHEMA)
+    stages = warehouse.typed_pitch_rows(raw)._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    # The JVM leaves longer methods to its interpreter.
+    assert 0 < max(sizes) <= 8000
