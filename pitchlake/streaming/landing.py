@@ -22,6 +22,8 @@ back to the inbox's `filled` folder, a path the stream hasn't seen, and is loade
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,8 @@ IDLE_POLL = "5 seconds"
 MAX_FILES_PER_BATCH = 1000
 ZERO_BYTE = "zero_byte/"
 FILLED = "filled/"
+# Files looked up or moved at a time; each takes several calls to the file system, which mostly wait.
+FILE_CALLS = 16
 
 # The fixed schema of the binaryFile source; only `path` is ever read.
 BINARY_FILE_SCHEMA = T.StructType([
@@ -70,6 +74,16 @@ class _Archive:
         relative = qualified[len(self._prefix):] if qualified.startswith(self._prefix) else src.getName()
         return self._path(f"{self._archive}/{folder}{relative}")
 
+    def current_paths(self, paths: list[str]) -> list[str]:
+        """Where each file is now, in the order of `paths`."""
+        with ThreadPoolExecutor(FILE_CALLS) as pool:
+            return list(pool.map(self.current, paths))
+
+    def move_all(self, paths: list[str], folder: str = "") -> list[tuple[str, bool]]:
+        """Move all files to the archive; returns each path and whether its file is there."""
+        with ThreadPoolExecutor(FILE_CALLS) as pool:
+            return list(zip(paths, pool.map(lambda path: self.move(path, folder), paths)))
+
     def current(self, path: str) -> str:
         """The file's present location: the inbox, or the archive when a replayed batch already moved it."""
         if self._fs.exists(self._path(path)):
@@ -154,7 +168,7 @@ def load_files(spark: SparkSession, paths: list[str], staging_dir: str, log_dir:
     """Write the files' rows, rejects and log as one batch, replacing what an earlier attempt at it wrote."""
     if not paths:
         return
-    located = {archive.current(p) if archive else p: p for p in paths}
+    located = dict(zip(archive.current_paths(paths) if archive else paths, paths))
     status = store_landing_files(
         spark, list(located), f"{staging_dir}/batch={batch_id}", f"{rejects_path(staging_dir)}/batch={batch_id}", "overwrite", "overwrite")
     # Store the status before any file moves away from the inbox.
@@ -162,7 +176,7 @@ def load_files(spark: SparkSession, paths: list[str], staging_dir: str, log_dir:
     loaded = F.col("rows") - F.col("too_short") - F.col("too_long")
     log = materialize(status.join(names, "file").select(F.col("_inbox_file").alias("file"), loaded.alias("rows"), "accepted"))
     if archive is not None:
-        flags = spark.createDataFrame([(p, archive.move(p)) for p in paths], "file string, archived boolean")
+        flags = spark.createDataFrame(archive.move_all(paths), "file string, archived boolean")
         log = log.join(flags, "file", "left").select(*LOG_SCHEMA.fieldNames()).unionByName(sweep_empty_files(spark, archive))
     else:
         log = log.withColumn("archived", F.lit(False))
@@ -175,7 +189,7 @@ def sweep_empty_files(spark: SparkSession, archive: _Archive) -> DataFrame:
     Those moved earlier that have been filled since go back to the inbox first.
     """
     archive.return_grown_files()
-    moved = [(p, 0, False, archive.move(p, ZERO_BYTE)) for p in archive.empty_csv_files()]
+    moved = [(path, 0, False, done) for path, done in archive.move_all(archive.empty_csv_files(), ZERO_BYTE)]
     return spark.createDataFrame(moved, LOG_SCHEMA)
 
 

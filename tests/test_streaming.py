@@ -1,6 +1,7 @@
 """Streams equal their batch results across stops, restarts and out-of-order arrival."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -108,3 +109,14 @@ def test_ingest_lists_every_file(spark, data_root, scratch, tmp_path):
     (tmp_path / "one row.csv").write_text(",".join(RAW_COLUMNS) + "\n" + ",".join("x" for _ in RAW_COLUMNS) + "\n")
     found = stream_ingest_landing_files(spark, str(tmp_path), f"{scratch}/staging", f"{scratch}/work").collect()
     assert {r.file.rpartition("/")[2]: r.rows for r in found} == {"header only.csv": 0, "zero.csv": 0, "one row.csv": 1}
+
+
+def test_files_move_to_the_archive_together(spark, tmp_path):
+    inbox, archive = tmp_path / "inbox", tmp_path / "archive"
+    paths = [f"{inbox}/day={n}/rows.csv" for n in range(40)]
+    for path in paths[:-1]:
+        os.makedirs(os.path.dirname(path))
+        open(path, "w").close()
+    mover = landing_stream._Archive(spark, str(inbox), str(archive))
+    assert mover.move_all(paths) == [(path, path != paths[-1]) for path in paths]
+    assert [p.removeprefix("file:") for p in mover.current_paths(paths)] == [p.replace("/inbox/", "/archive/") for p in paths[:-1]] + paths[-1:]
