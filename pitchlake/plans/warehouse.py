@@ -420,8 +420,10 @@ def write_star_schema(ws: Warehouse, out_dir: str) -> DataFrame:
     put("pitch", ws.whole_fact.sortWithinPartitions(*FACT_KEY), **PLAYER_FILTERS)
     fact = spark.read.parquet(written["pitch"])
     put("batter", build_batter(fact, ws.player_names))
-    valid = flag_valid_games(ws.game, fact)
-    put("game", ws.game_typed.join(valid, "game_id", "left").select(
+    # Stored first, since games are read from staging and used twice.
+    games = materialize(ws.game_typed)
+    valid = flag_valid_games(games, fact)
+    put("game", games.join(valid, "game_id", "left").select(
         "game_id", "game_date", "home_team_id", "away_team_id", "is_valid", "game_type_id"
     ))
     violations = star_schema_violations(
