@@ -26,6 +26,10 @@ from pitchlake.schemas import CODE_DIMENSIONS, FACT_KEY, FACT_SPEC
 from pitchlake.sources.tables import read_or_empty
 from pitchlake.sources.versions import PublishedTable
 
+# Bytes of a row group in the seasons' parts of staging. A row group is read by one task, so with Spark's default of
+# 128 MB a few tasks would parse a whole season.
+SEASON_ROW_GROUP = 4 << 20
+
 DICTIONARIES = {dim: (f"{dim}_id", "code" if dim == "pitch_type" else "description") for dim, _ in CODE_DIMENSIONS}
 TABLES = {
     "pitch": ", ".join(f"{name} {'double' if rule == 'double' else 'int'}" for name, _, rule in FACT_SPEC),
@@ -162,6 +166,12 @@ def load_batch(folder: str, label: int, batch: DataFrame, team_zones: DataFrame,
     append("game", games.join(stored.game, "game_id", "left_anti").join(valid, "game_id"))
 
 
+def split_by_season(raw: DataFrame) -> DataFrame:
+    """Loadable staging rows with their season, stored so that each season can be read by itself and by many tasks."""
+    rows = passing_rows(raw).withColumn("season", F.year(parse_iso_date("game_date")))
+    return materialize(rows, partition_by="season", **{"parquet.block.size": str(SEASON_ROW_GROUP)})
+
+
 def load_by_season(raw: DataFrame, folder: str, team_zones: DataFrame, player_names: DataFrame) -> DataFrame:
     """Load staging season by season into the schema at `folder` and report what each season added.
 
@@ -172,7 +182,7 @@ def load_by_season(raw: DataFrame, folder: str, team_zones: DataFrame, player_na
     spark = raw.sparkSession
     run = int(time.time())
     PublishedTable(f"{folder}/quarantine").publish(quarantine_bad_raw_rows(raw), run)
-    batches = materialize(passing_rows(raw).withColumn("season", F.year(parse_iso_date("game_date"))), partition_by="season")
+    batches = split_by_season(raw)
     seasons = sorted(r["season"] for r in batches.select("season").distinct().collect())
     for season in seasons:
         load_batch(folder, season, batches.where(F.col("season") == season).drop("season"), team_zones, player_names)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pitchlake import jobs
 from pitchlake.plans import analysis, stored_schema, warehouse
 from pitchlake.plans.staging import passing_rows
+from pitchlake.schemas import RAW_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +95,13 @@ def test_a_pitcher_lookup_skips_most_of_the_fact(spark, folder, scratch):
     n, read = rows_read(3055)
     assert n > 100 and read < 40_000
     assert rows_read(6999) == (0, 0)
+
+
+def test_many_tasks_share_the_rows_of_a_season(spark):
+    # Made up for the test: long texts, so that few pitches take the room of a large season.
+    text = F.concat(*[F.sha2(F.concat("id", F.lit(f"/{k}")), 512) for k in range(4)])
+    values = {"game_date": F.lit("2016-05-01"), "inning_topbot": F.lit("Top"), "game_pk": F.lit("1"), "at_bat_number": F.col("id").cast("string"), "des": text}
+    raw = spark.range(0, 40_000, 1, 1).select(*[values.get(c, F.lit("1")).alias(c) for c in RAW_COLUMNS])
+    season = stored_schema.split_by_season(raw).where("season = 2016")
+    assert season.count() == 40_000
+    assert season.select(F.spark_partition_id()).distinct().count() > 1
